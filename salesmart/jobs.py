@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import reports
+from salesmart.operators import metrics, reports, windows
 from salesmart.plans.models import Models
 from salesmart.sources.scan import source_scan as _source_scan
 
@@ -115,3 +115,166 @@ def customer_balance_segments(spark: SparkSession, location: str) -> DataFrame:
 
 def supplier_balance_segments(spark: SparkSession, location: str) -> DataFrame:
     return reports.supplier_balance_segments(_models(spark, location).dim_suppliers)
+
+
+# Metrics by time and dimension -----------------------------------------------
+
+def _metric(spark, location, names, grain="day", dimensions=(), time_dimension=None):
+    return metrics.metric_frame(_models(spark, location), names, grain, dimensions, time_dimension)
+
+
+def total_expense(spark: SparkSession, location: str) -> DataFrame:
+    return _metric(spark, location, ["total_expense"])
+
+
+def total_supplier_revenue(spark: SparkSession, location: str) -> DataFrame:
+    return _metric(spark, location, ["total_supplier_revenue"])
+
+
+def total_supplier_gross_revenue(spark: SparkSession, location: str) -> DataFrame:
+    return _metric(spark, location, ["total_supplier_gross_revenue"])
+
+
+def total_items_sold(spark: SparkSession, location: str) -> DataFrame:
+    return _metric(spark, location, ["total_items_sold"])
+
+
+def total_gross_sales(spark: SparkSession, location: str) -> DataFrame:
+    return _metric(spark, location, ["total_gross_sales"])
+
+
+def average_gross_sales(spark: SparkSession, location: str) -> DataFrame:
+    return _metric(spark, location, ["average_gross_sales"])
+
+
+def average_items_per_sale(spark: SparkSession, location: str) -> DataFrame:
+    return _metric(spark, location, ["average_items_per_sale"])
+
+
+def total_revenue(spark: SparkSession, location: str) -> DataFrame:
+    return _metric(spark, location, ["total_revenue"])
+
+
+def total_customers(spark: SparkSession, location: str) -> DataFrame:
+    return _metric(spark, location, ["total_customers"])
+
+
+def total_revenue_1(spark: SparkSession, location: str) -> DataFrame:
+    return _metric(spark, location, ["total_revenue_1"])
+
+
+def total_customers_1(spark: SparkSession, location: str) -> DataFrame:
+    return _metric(spark, location, ["total_customers_1"])
+
+
+def average_revenue_per_customer(spark: SparkSession, location: str) -> DataFrame:
+    return _metric(spark, location, ["average_revenue_per_customer"])
+
+
+def total_profit(spark: SparkSession, location: str) -> DataFrame:
+    return _metric(spark, location, ["total_revenue", "total_expense", "total_profit"])
+
+
+def order_metrics_by_hour(spark: SparkSession, location: str) -> DataFrame:
+    return _metric(spark, location, ["total_revenue", "total_customers"], "hour")
+
+
+def revenue_by_customer_region_month(spark: SparkSession, location: str) -> DataFrame:
+    return _metric(spark, location, ["total_revenue", "total_customers"], "month",
+                   ["customer__customer_region"])
+
+
+def supplier_revenue_by_nation(spark: SparkSession, location: str) -> DataFrame:
+    return _metric(spark, location, ["total_supplier_revenue", "total_expense"], "month",
+                   ["supplier__supplier_nation", "supplier__supplier_region"])
+
+
+def gross_sales_by_market_segment(spark: SparkSession, location: str) -> DataFrame:
+    return _metric(spark, location, ["total_gross_sales", "total_items_sold"], "year",
+                   ["customer__customer_market_segment"])
+
+
+def revenue_by_balance_segment(spark: SparkSession, location: str) -> DataFrame:
+    return _metric(spark, location,
+                   ["total_revenue", "total_customers", "average_revenue_per_customer"], "month",
+                   ["customer__customer_balance_segment"])
+
+
+def supplier_revenue_by_balance_band(spark: SparkSession, location: str) -> DataFrame:
+    return _metric(spark, location, ["total_supplier_revenue", "total_expense"], "quarter",
+                   ["supplier__supplier_account_balance"])
+
+
+def line_metrics_by_order_priority(spark: SparkSession, location: str) -> DataFrame:
+    return _metric(spark, location, ["total_items_sold", "total_gross_sales"], "month",
+                   ["customer_order__order_status_code", "customer_order__order_priority_code"])
+
+
+def revenue_by_clerk_month(spark: SparkSession, location: str) -> DataFrame:
+    return _metric(spark, location, ["total_revenue", "order_count"], "month",
+                   ["customer_order__clerk_on_order"], time_dimension="order_month")
+
+
+def sales_kpis_by_region_month(spark: SparkSession, location: str) -> DataFrame:
+    return _metric(spark, location,
+                   ["total_revenue", "total_expense", "total_supplier_revenue", "total_profit"],
+                   "month", ["customer__customer_region"])
+
+
+def metrics_by_dimension(spark: SparkSession, location: str) -> DataFrame:
+    """Line sales and supplier cost by buyer region, supplier region and order priority."""
+    return _metric(spark, location, ["total_gross_sales", "total_expense", "average_gross_sales"],
+                   None, ["customer__customer_region", "supplier__supplier_region",
+                          "customer_order__order_priority_code"])
+
+
+def metrics_by_time(spark: SparkSession, location: str) -> DataFrame:
+    """Order revenue, buyers and revenue per buyer by week (weeks start on Monday)."""
+    return _metric(spark, location,
+                   ["total_revenue", "total_customers", "average_revenue_per_customer"], "week")
+
+
+def metrics_across_facts(spark: SparkSession, location: str) -> DataFrame:
+    """Order revenue beside line sales, cost and profit by month and buyer market segment."""
+    return _metric(spark, location,
+                   ["total_revenue", "total_gross_sales", "total_expense", "total_profit"],
+                   "month", ["customer__customer_market_segment"])
+
+
+# Running, trailing and year-over-year metrics ----------------------------------
+
+def cumulative_revenue_total(spark: SparkSession, location: str) -> DataFrame:
+    return windows.cumulative_revenue_total(_models(spark, location), "day")
+
+
+def cumulative_revenue_ttm(spark: SparkSession, location: str) -> DataFrame:
+    return windows.cumulative_revenue_ttm(_models(spark, location), "day")
+
+
+def cumulative_revenue_ttm_by_region(spark: SparkSession, location: str) -> DataFrame:
+    return windows.cumulative_revenue_ttm(_models(spark, location), "day",
+                                          ["customer__customer_region"])
+
+
+def weekly_customers(spark: SparkSession, location: str) -> DataFrame:
+    return windows.weekly_customers(_models(spark, location), "day")
+
+
+def monthly_customers(spark: SparkSession, location: str) -> DataFrame:
+    return windows.monthly_customers(_models(spark, location), "day")
+
+
+def approx_weekly_customers(spark: SparkSession, location: str) -> DataFrame:
+    return windows.approx_weekly_customers(_models(spark, location))
+
+
+def approx_total_customers_by_month(spark: SparkSession, location: str) -> DataFrame:
+    return windows.approx_total_customers_by_month(_models(spark, location))
+
+
+def total_profit_yoy_difference(spark: SparkSession, location: str) -> DataFrame:
+    return windows.total_profit_yoy_difference(_models(spark, location), "month")
+
+
+def total_profit_yoy_pct_change(spark: SparkSession, location: str) -> DataFrame:
+    return windows.total_profit_yoy_pct_change(_models(spark, location), "month")
