@@ -7,10 +7,16 @@ These are the entry points a scheduler calls; the work itself lives in
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators import metrics, reports, windows
+from salesmart.operators import metrics, quality, reports, windows
+from salesmart.plans import data_tests, exports, refresh
 from salesmart.plans.models import Models
+from salesmart.session import fresh_folder, job_folder
+from salesmart.sources import sinks
 from salesmart.sources.scan import source_scan as _source_scan
 
 
@@ -278,3 +284,102 @@ def total_profit_yoy_difference(spark: SparkSession, location: str) -> DataFrame
 
 def total_profit_yoy_pct_change(spark: SparkSession, location: str) -> DataFrame:
     return windows.total_profit_yoy_pct_change(_models(spark, location), "month")
+
+
+# Data tests -------------------------------------------------------------------
+
+def check_unique(spark: SparkSession, location: str) -> DataFrame:
+    """Duplicated line keys among staged order lines (a declared error-level test)."""
+    return quality.check_unique(_models(spark, location).stg_line_items, "order_item_key")
+
+
+def check_not_null(spark: SparkSession, location: str) -> DataFrame:
+    """Staged orders without an order key."""
+    return quality.check_not_null(_models(spark, location).stg_orders, "order_key")
+
+
+def check_accepted_values(spark: SparkSession, location: str) -> DataFrame:
+    """Decoded return flags other than 'returned' and 'accepted'."""
+    return quality.check_accepted_values(_models(spark, location).stg_line_items, "return_flag",
+                                         ["returned", "accepted"])
+
+
+def check_relationships(spark: SparkSession, location: str) -> DataFrame:
+    """Staged orders whose buyer key names no staged buyer."""
+    m = _models(spark, location)
+    return quality.check_relationships(m.stg_orders, "customer_key", m.stg_customers,
+                                       "customer_key")
+
+
+def assert_positive_order_price(spark: SparkSession, location: str) -> DataFrame:
+    return quality.assert_positive_order_price(_models(spark, location).stg_orders)
+
+
+def returned_orders_threshold(spark: SparkSession, location: str) -> DataFrame:
+    return quality.returned_orders_threshold(_models(spark, location).agg_returned_orders_by_month)
+
+
+def enforce_customer_contract(spark: SparkSession, location: str) -> DataFrame:
+    """Contract violations of the buyer dimension; with none, the dimension is published
+    as table dim_customers_contracted in the declared column order and types."""
+    dim = _models(spark, location).dim_customers
+    broken = quality.contract_violations(dim)
+    if broken.isEmpty():
+        sinks.materialize_table(quality.conform_to_contract(dim), "dim_customers_contracted",
+                                job_folder(spark, "contracted", "dim_customers"))
+    return broken
+
+
+# A fixed 'now' for freshness, so results repeat: the calendar's end.
+FRESHNESS_NOW = dt.datetime(2027, 1, 1)
+
+
+def source_freshness(spark: SparkSession, location: str) -> DataFrame:
+    """Age of the newest loaded order line at a fixed time, warning past 12 hours."""
+    lines = _source_scan(spark, location, "order_lines")
+    return quality.source_freshness(lines, "order_lines", "loaded_at", 12.0, FRESHNESS_NOW)
+
+
+def data_test_report(spark: SparkSession, location: str) -> DataFrame:
+    """Run and grade all 61 declared tests, store the report, return it."""
+    m = _models(spark, location)
+    report = data_tests.data_test_report(m.get)
+    return sinks.materialize_table(report, "data_test_report",
+                                   fresh_folder(spark, "reports", "data_test_report"))
+
+
+# Builds, exports and published tables -------------------------------------------
+
+def refresh_marts(spark: SparkSession, location: str) -> DataFrame:
+    """The whole build into a new run folder; returns the per-model status table."""
+    run = fresh_folder(spark, "refresh")
+    return refresh.refresh_marts(spark, location, run, external_parts_path=f"{run}/external")
+
+
+def refresh_marts_restart(spark: SparkSession, location: str) -> DataFrame:
+    """The whole build in a run folder tied to ``location``: an interrupted earlier run
+    resumes where it stopped, and a finished one is returned as it is."""
+    digest = hashlib.sha256(location.encode()).hexdigest()[:16]
+    run = job_folder(spark, "refresh-resumable", digest)
+    return refresh.refresh_marts(spark, location, run, external_parts_path=f"{run}/external")
+
+
+def publish_dim_parts_external(spark: SparkSession, location: str) -> DataFrame:
+    """Store the part dimension as an external Parquet table and read it back."""
+    dim = _models(spark, location).dim_parts
+    return sinks.materialize_external_table(dim, "dim_parts_external",
+                                            job_folder(spark, "external", "dim_parts"))
+
+
+def export_sales_metrics_by_region(spark: SparkSession, location: str) -> DataFrame:
+    return exports.export_sales_metrics_by_region(_models(spark, location),
+                                                  job_folder(spark, "exports"))
+
+
+def export_cumulative_revenue(spark: SparkSession, location: str) -> DataFrame:
+    return exports.export_cumulative_revenue(_models(spark, location), job_folder(spark, "exports"))
+
+
+def export_profit_yoy_by_month(spark: SparkSession, location: str) -> DataFrame:
+    return exports.export_profit_yoy_by_month(_models(spark, location),
+                                              job_folder(spark, "exports"))
