@@ -13,11 +13,13 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import metrics, quality, reports, windows
-from salesmart.plans import data_tests, exports, refresh
+from salesmart.plans import data_tests, exports, incremental, refresh
 from salesmart.plans.models import Models
 from salesmart.session import fresh_folder, job_folder
 from salesmart.sources import sinks
+from salesmart.sources.scan import read_sources
 from salesmart.sources.scan import source_scan as _source_scan
+from salesmart.streaming import lines as line_streams
 
 
 def _models(spark: SparkSession, location: str) -> Models:
@@ -383,3 +385,35 @@ def export_cumulative_revenue(spark: SparkSession, location: str) -> DataFrame:
 def export_profit_yoy_by_month(spark: SparkSession, location: str) -> DataFrame:
     return exports.export_profit_yoy_by_month(_models(spark, location),
                                               job_folder(spark, "exports"))
+
+
+# Streams and incremental merges ---------------------------------------------------
+
+def _stable_folder(spark: SparkSession, job: str, location: str) -> str:
+    """A job folder tied to the input ``location``, kept across runs for progress."""
+    return job_folder(spark, job, hashlib.sha256(location.encode()).hexdigest()[:16])
+
+
+def streaming_line_ingest(spark: SparkSession, location: str) -> DataFrame:
+    """Stream the order-line files of ``location`` into the staged line table."""
+    folder = _stable_folder(spark, "streaming-line-ingest", location)
+    table = f"{folder}/table"
+    line_streams.ingest_staged_lines(spark, location, table, f"{folder}/checkpoint",
+                                     file_pattern="order_lines*.parquet")
+    return spark.read.parquet(table)
+
+
+def streaming_monthly_gross_revenue(spark: SparkSession, location: str) -> DataFrame:
+    """Stream the order-line files of ``location`` into monthly gross line revenue."""
+    folder = _stable_folder(spark, "streaming-monthly-gross-revenue", location)
+    sources = read_sources(spark, location)
+    line_streams.stream_monthly_gross_revenue(spark, sources, location, f"{folder}/result",
+                                              f"{folder}/checkpoint",
+                                              file_pattern="order_lines*.parquet")
+    return line_streams.latest_result(spark, f"{folder}/result")
+
+
+def incremental_fct_order_items(spark: SparkSession, location: str) -> DataFrame:
+    """Merge newly loaded rows of ``location`` into the stored line fact and return it."""
+    folder = _stable_folder(spark, "incremental-fct-order-items", location)
+    return incremental.merge_fct_order_items(spark, read_sources(spark, location), folder)
