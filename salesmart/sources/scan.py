@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ByteType, DataType, DateType, DecimalType, DoubleType, FloatType,
@@ -84,30 +82,42 @@ def source_scan(spark: SparkSession, location: str, table: str = "order_lines")
     return conform(spark.read.parquet(source_path(location, table)), table)
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The eight raw sources, each conformed to its declared schema."""
+    """The eight raw sources, each conformed to its declared schema.
+
+    A source is opened on first use, so a job reads the footers and lists the
+    files of only the tables its plan needs.  ``frames`` supplies ready
+    DataFrames instead (for tests, or inputs prepared by another job).
+    """
 
-    geo_regions: DataFrame
-    geo_nations: DataFrame
-    buyer_accounts: DataFrame
-    supplier_firms: DataFrame
-    catalog_parts: DataFrame
-    supply_offers: DataFrame
-    order_headers: DataFrame
-    order_lines: DataFrame
+    def __init__(self, spark: SparkSession | None = None, static_location: str | None = None,
+                 loaded_location: str | None = None, frames: dict[str, DataFrame] | None = None):
+        self._spark = spark
+        self._static = static_location
+        self._loaded = loaded_location or static_location
+        self._frames: dict[str, DataFrame] = dict(frames or {})
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in SOURCE_SCHEMAS:
+            raise KeyError(f"unknown source {name!r}")
+        if name not in self._frames:
+            if self._spark is None:
+                raise KeyError(f"source {name!r} was not supplied")
+            location = self._loaded if name in LOADED_SOURCES else self._static
+            self._frames[name] = source_scan(self._spark, location, name)
+        return self._frames[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        try:
+            return self.table(name)
+        except KeyError as err:
+            raise AttributeError(name) from err
 
 
 def read_sources(spark: SparkSession, static_location: str,
                  loaded_location: str | None = None) -> Sources:
-    """Read all eight sources: the static group from ``static_location`` and the
-    loaded order group from ``loaded_location`` (the same folder when omitted)."""
-    loaded_location = loaded_location or static_location
-    frames = {
-        name: source_scan(spark, loaded_location if name in LOADED_SOURCES else static_location, name)
-        for name in SOURCE_SCHEMAS
-    }
-    return Sources(**frames)
+    """The eight sources: the static group in ``static_location`` and the loaded
+    order group in ``loaded_location`` (the same folder when omitted)."""
+    return Sources(spark, static_location, loaded_location)
