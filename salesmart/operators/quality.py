@@ -14,8 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (DecimalType, IntegralType, LongType, StringType, StructField,
-                               StructType)
+from pyspark.sql.types import LongType, NumericType, StringType, StructField, StructType
 
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
@@ -93,10 +92,9 @@ VIOLATION_SCHEMA = StructType([StructField("column_name", StringType()),
 
 
 def _family_ok(dtype, family: str) -> bool:
-    if family == "integer":
-        return isinstance(dtype, IntegralType) or (isinstance(dtype, DecimalType) and dtype.scale == 0)
-    if family == "number":
-        return isinstance(dtype, (IntegralType, DecimalType))
+    """Whether a column's type is in the declared family (numbers are rounded on publish)."""
+    if family in ("integer", "number"):
+        return isinstance(dtype, NumericType)
     return isinstance(dtype, StringType)
 
 
