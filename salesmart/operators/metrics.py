@@ -323,9 +323,20 @@ def metric_frame(source: MetricSource, metrics, grain: str | None = None,
 
 
 def full_join_on_groups(left: DataFrame, right: DataFrame, group_names: list[str]) -> DataFrame:
-    """Full outer join on group columns, NULL matching NULL, keys coalesced."""
+    """Full outer join on group columns, NULL matching NULL, keys coalesced.
+
+    Without group columns both sides are single-row totals; they are stacked and
+    folded into one row by an aggregate, so no join is planned.
+    """
     if not group_names:
-        return left.crossJoin(right)
+        types = {f.name: f.dataType for f in left.schema.fields + right.schema.fields}
+        names = left.columns + [c for c in right.columns if c not in left.columns]
+
+        def padded(df):
+            return df.select(*[F.col(c) if c in df.columns else F.lit(None).cast(types[c]).alias(c)
+                               for c in names])
+        stacked = padded(left).unionByName(padded(right))
+        return stacked.agg(*[F.max(c).alias(c) for c in names])
     lhs = left.select(*[F.col(c).alias(f"_l_{c}") if c in group_names else F.col(c)
                         for c in left.columns])
     rhs = right.select(*[F.col(c).alias(f"_r_{c}") if c in group_names else F.col(c)
