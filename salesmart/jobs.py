@@ -342,9 +342,20 @@ def source_freshness(spark: SparkSession, location: str) -> DataFrame:
     return quality.source_freshness(lines, "order_lines", "loaded_at", 12.0, FRESHNESS_NOW)
 
 
+# Models that several tests read; they are materialized once before testing.
+SHARED_MODELS = ("order_items", "part_suppliers", "fct_order_items", "fct_orders", "dim_customers")
+
+
 def data_test_report(spark: SparkSession, location: str) -> DataFrame:
-    """Run and grade all 61 declared tests, store the report, return it."""
+    """Run and grade all 61 declared tests, store the report, return it.
+
+    The joins that several tests read are written once to the session's
+    checkpoint folder, which also cuts their lineage, instead of being
+    recomputed by each test.
+    """
     m = _models(spark, location)
+    for name in SHARED_MODELS:
+        m = Models(spark, m.sources, overrides={**m.overrides, name: m.get(name).checkpoint()})
     report = data_tests.data_test_report(m.get)
     return sinks.materialize_table(report, "data_test_report",
                                    fresh_folder(spark, "reports", "data_test_report"))

@@ -136,7 +136,11 @@ def _entity_table(source: MetricSource, entity: str) -> tuple[DataFrame, dict[st
     if entity == "supplier":
         d = source.dim_suppliers
         return d, _supplier_dims(d)
-    d = source.fct_orders
+    # Order attributes for lines come from the order header: every line in the line
+    # fact has its order there, so this equals the order fact without re-aggregating lines.
+    d = getattr(source, "stg_orders", None)
+    if d is None:
+        d = source.fct_orders
     return d, _order_dims(d)
 
 

@@ -72,6 +72,10 @@ class Models:
                       loaded_location: str | None = None) -> Models:
         return cls(spark, read_sources(spark, static_location, loaded_location))
 
+    @property
+    def overrides(self) -> dict[str, DataFrame]:
+        return dict(self._overrides)
+
     def _pick(self, name: str, build) -> DataFrame:
         return self._overrides[name] if name in self._overrides else build()
 
