@@ -172,3 +172,18 @@ def source_freshness(df: DataFrame, table_name: str, loaded_at: str | Column = "
         F.lit(table_name).alias("table_name"), "max_loaded_at", age.alias("age_hours"),
         F.when(F.col("max_loaded_at").isNull() | (age > warn_after_hours), "warn")
         .otherwise("pass").alias("status"))
+
+
+def check_rows_equal(actual: DataFrame, expected: DataFrame) -> DataFrame:
+    """Rows that differ between two tables, compared on the expected columns only.
+
+    Output: the expected columns plus ``diff``: 'missing' for expected rows absent
+    from ``actual`` and 'surplus' for rows of ``actual`` not expected, counted
+    as bags (a row expected twice but present once is missing once).  No rows
+    means the tables agree.
+    """
+    cols = expected.columns
+    got = actual.select(*cols)
+    missing = expected.exceptAll(got).withColumn("diff", F.lit("missing"))
+    surplus = got.exceptAll(expected.select(*cols)).withColumn("diff", F.lit("surplus"))
+    return missing.unionByName(surplus)

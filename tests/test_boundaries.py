@@ -179,3 +179,20 @@ def test_freshness_at_fixed_now(spark):
     empty = spark.createDataFrame([(None,)], "loaded_at timestamp_ntz")
     (r,) = quality.source_freshness(empty, "t", "loaded_at", 12, dt.datetime(2020, 1, 2)).collect()
     assert r.status == "warn" and r.age_hours is None
+
+
+def test_tier_unit_example_as_table_diff(spark):
+    # The four buyers and single orders of the tier example, with the expected tiers.
+    cases = [(629, 163443, "tier1"), (4, 4134568, "tier2"), (1, 1428872, "tier3"),
+             (26, 418512, "tier4")]
+    m = make_models(spark, **base_tables(
+        buyer_accounts=[buyer(k) for k, _, _ in cases],
+        order_headers=[order(i, k, "2020-01-01 10:00:00", price=v)
+                       for i, (k, v, _) in enumerate(cases)]))
+    expected = spark.createDataFrame([(k, t) for k, _, t in cases],
+                                     "customer_key bigint, tier_name string")
+    assert quality.check_rows_equal(m.customer_tier, expected).count() == 0
+    wrong = spark.createDataFrame([(629, "tier2"), (629, "tier2")], "customer_key bigint, tier_name string")
+    diff = sorted(tuple(r) for r in quality.check_rows_equal(m.customer_tier, wrong).collect())
+    assert [d for d in diff if d[2] == "missing"] == [(629, "tier2", "missing")] * 2
+    assert sorted(d[0] for d in diff if d[2] == "surplus") == [1, 4, 26, 629]
