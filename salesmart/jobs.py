@@ -428,3 +428,17 @@ def incremental_fct_order_items(spark: SparkSession, location: str) -> DataFrame
     """Merge newly loaded rows of ``location`` into the stored line fact and return it."""
     folder = _stable_folder(spark, "incremental-fct-order-items", location)
     return incremental.merge_fct_order_items(spark, read_sources(spark, location), folder)
+
+
+# Further slices of the running and rolling metrics ----------------------------------
+
+def cumulative_revenue_total_by_region(spark: SparkSession, location: str) -> DataFrame:
+    """All-time running gross order revenue per day and buyer region."""
+    return windows.cumulative_revenue_total(_models(spark, location), "day",
+                                            ["customer__customer_region"])
+
+
+def monthly_customers_by_segment(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct buyers in the trailing calendar month per day and buyer market segment."""
+    return windows.monthly_customers(_models(spark, location), "day",
+                                     ["customer__customer_market_segment"])
