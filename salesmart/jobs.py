@@ -342,23 +342,26 @@ def source_freshness(spark: SparkSession, location: str) -> DataFrame:
     return quality.source_freshness(lines, "order_lines", "loaded_at", 12.0, FRESHNESS_NOW)
 
 
-# Models that several tests read; they are materialized once before testing.
-SHARED_MODELS = ("order_items", "part_suppliers", "fct_order_items", "fct_orders", "dim_customers")
+# The line-grain joins that several tests and later models read, in lineage order.  They
+# grow with the order lines, so they are stored once instead of recomputed per test; the
+# smaller order- and offer-grain models are recomputed.
+SHARED_MODELS = ("order_items", "fct_order_items")
 
 
 def data_test_report(spark: SparkSession, location: str) -> DataFrame:
     """Run and grade all 61 declared tests, store the report, return it.
 
-    The joins that several tests read are written once to the session's
-    checkpoint folder, which also cuts their lineage, instead of being
-    recomputed by each test.
+    The joins that several tests read are written once, in lineage order, as
+    Parquet tables in a fresh shared folder; the tests and later models read
+    those (pruned to the columns each needs) instead of recomputing the joins.
     """
     m = _models(spark, location)
+    folder = fresh_folder(spark, "reports")
     for name in SHARED_MODELS:
-        m = Models(spark, m.sources, overrides={**m.overrides, name: m.get(name).checkpoint()})
+        path = sinks.write_version(m.get(name), f"{folder}/{name}")
+        m = Models(spark, m.sources, overrides={**m.overrides, name: spark.read.parquet(path)})
     report = data_tests.data_test_report(m.get)
-    return sinks.materialize_table(report, "data_test_report",
-                                   fresh_folder(spark, "reports", "data_test_report"))
+    return sinks.materialize_table(report, "data_test_report", f"{folder}/data_test_report")
 
 
 # Builds, exports and published tables -------------------------------------------
