@@ -72,14 +72,31 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the session has cores.
+
+    A source stored as one unsplittable piece (a single Parquet row group) would
+    run all per-row work before the first shuffle in one task; a round-robin
+    spread lets every core share it.  Scans that already split into enough
+    tasks, as any large source does, are returned unchanged.  Filters and
+    column pruning still reach the scan below the spread.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def source_scan(spark: SparkSession, location: str, table: str = "order_lines") -> DataFrame:
     """Read one raw source from ``location`` with its declared columns and types.
 
     Every stored row is returned: repeats, NULLs and untrimmed text are kept.
     Columns the files hold beyond the declared ones (such as ``loaded_at``)
-    follow the declared columns.
+    follow the declared columns.  The loaded order tables, which grow without
+    bound, are spread across cores when stored in too few pieces.
     """
-    return conform(spark.read.parquet(source_path(location, table)), table)
+    df = conform(spark.read.parquet(source_path(location, table)), table)
+    return spread(df) if table in LOADED_SOURCES else df
 
 
 class Sources:
