@@ -1,6 +1,6 @@
 """Core star schema: buyer, part and supplier dimensions, an order fact and a line fact.
 
-Nations and regions are tiny fixed reference tables; the planner broadcasts them
+Nations and regions are tiny fixed lookup tables; the planner broadcasts them
 on its own size statistics, while the buyer, supplier, offer and fact tables,
 which grow with the business, are joined by shuffling on their keys.
 """

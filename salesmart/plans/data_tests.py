@@ -36,7 +36,7 @@ def _key_tests(table: str, column: str, severity: str = "error") -> list[DataTes
 REGION_NAMES = ("AFRICA", "MIDDLE EAST", "ASIA", "EUROPE", "AMERICA")
 
 DATA_TESTS: tuple[DataTest, ...] = tuple(
-    # Raw reference sources: key tests at warn level.
+    # Raw static sources: key tests at warn level.
     _key_tests("buyer_accounts", "c_custkey", "warn")
     + _key_tests("geo_nations", "n_nationkey", "warn")
     + [DataTest("geo_nations", "n_regionkey", "relationships", parent=("geo_regions", "r_regionkey"))]

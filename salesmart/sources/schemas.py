@@ -1,9 +1,10 @@
 """Declared schemas of the eight raw sources.
 
-Names are the raw source names.  Keys are bigint (small reference keys int),
+Names are the raw source names.  Keys are bigint (small lookup keys int),
 money, rates and quantities decimal(15,2), dates date and times timestamp
 without zone.  Sources fall in two groups with their own storage locations: a
-static reference group and a continuously loaded order group.
+static group (regions, nations, buyers, suppliers, parts, offers) and a
+continuously loaded order group (order headers and lines).
 """
 
 from __future__ import annotations

@@ -2,7 +2,7 @@
 
 The batch operators are reused unchanged on the streaming DataFrame: staging is
 a per-row projection, and the line-to-order and line-to-offer joins become
-stream-static joins against the reference tables.  Progress lives in each
+stream-static joins against the static tables.  Progress lives in each
 query's checkpoint folder, so a restarted query resumes with the next
 unprocessed file and never applies a file twice.
 """

@@ -67,7 +67,7 @@ def test_tiers_and_flags_at_band_edges(spark):
     assert dims[200].lifetime_value is None and dims[200].is_high_value is None
 
 
-def test_reference_tier_examples(spark):
+def test_documented_tier_examples(spark):
     cases = {629: 163443, 4: 4134568, 1: 1428872, 26: 418512}
     m = make_models(spark, **base_tables(
         buyer_accounts=[buyer(k) for k in cases],
