@@ -445,3 +445,9 @@ def monthly_customers_by_segment(spark: SparkSession, location: str) -> DataFram
     """Distinct buyers in the trailing calendar month per day and buyer market segment."""
     return windows.monthly_customers(_models(spark, location), "day",
                                      ["customer__customer_market_segment"])
+
+
+def supplier_expense_yoy_by_region(spark: SparkSession, location: str) -> DataFrame:
+    """Year-over-year change of summed supplier unit cost by month and supplier region."""
+    return windows.metric_yoy(_models(spark, location), "total_expense", "month",
+                              ["supplier__supplier_region"])

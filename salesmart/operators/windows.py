@@ -369,3 +369,21 @@ def profit_yoy(source: MetricSource, grain: str = "month", dimensions=()) -> Dat
                          (F.col("_current") - F.col("_prior")).alias("total_profit_yoy_difference"),
                          yoy_pct_change(F.col("_current"), F.col("_prior"))
                          .alias("total_profit_yoy_pct_change"))
+
+
+def metric_yoy(source: MetricSource, metric: str, grain: str = "month", dimensions=()) -> DataFrame:
+    """Any metric against the same period a year earlier: difference and percent change.
+
+    Periods without a time (orders with no order time) are left out; current
+    and prior are paired by calendar within each group, NULL matching NULL.
+    """
+    if grain not in ("month", "quarter", "year"):
+        raise MetricQueryError("year-over-year needs a month, quarter or year grain")
+    dims = list(dimensions)
+    tname = time_column_name(grain)
+    frame = metric_frame(source, [metric], grain, dims).where(F.col(tname).isNotNull())
+    paired = year_over_year(frame, tname, dims, metric)
+    return paired.select(tname, *dims,
+                         (F.col("_current") - F.col("_prior")).alias(f"{metric}_yoy_difference"),
+                         yoy_pct_change(F.col("_current"), F.col("_prior"))
+                         .alias(f"{metric}_yoy_pct_change"))
