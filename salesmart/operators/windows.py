@@ -1,10 +1,10 @@
 """Running, trailing and year-over-year metrics evaluated at calendar points.
 
-Points come from the daily calendar: for a day d the point is t = d at 00:00.
-Orders are placed at h, their order_time truncated to the hour (NULL times are
-left out), so an order counts at point t when h <= t.  Every order therefore
-first counts on D = the first midnight at or after h, and all windows are
-expressed on D:
+Points come from the calendar: for a day d the point is t = d at 00:00 (for the
+hour grain, every hour is a point).  Orders are placed at h, their order_time
+truncated to the hour (NULL times are left out), so an order counts at point t
+when h <= t.  Every order therefore first counts at D, the first point at or
+after h, and all windows are expressed on D (shown here for day points):
 
 * running total at d: orders with D <= d;
 * trailing 12 months at d: orders with add_months(d, -12) < D <= d, which is the
@@ -23,6 +23,7 @@ number of groups, never by the number of orders.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from salesmart.operators.metrics import (ENTITY_KEYS, FACT_LINKS, MetricQueryErr
                                          metric_frame, time_column_name)
 from salesmart.operators.spines import SPINE_END, SPINE_START, _as_date
 
-DAY = "_day"
+POINT = "_point"
 
 
 def _spine_bounds(spine_start, spine_end) -> tuple[dt.date, dt.date]:
@@ -41,6 +42,54 @@ def _spine_bounds(spine_start, spine_end) -> tuple[dt.date, dt.date]:
     return _as_date(spine_start), _as_date(spine_end) - dt.timedelta(days=1)
 
 
+@dataclass(frozen=True)
+class PointUnit:
+    """Calendar points at which windows are evaluated: every day at 00:00, or every hour."""
+
+    name: str  # day or hour
+
+    def point(self, hour: Column) -> Column:
+        """First point at or after an order's hour: when the order starts to count."""
+        return ceil_day(hour) if self.name == "day" else hour
+
+    def step(self, col: Column, n: int) -> Column:
+        return F.date_add(col, n) if self.name == "day" else F.timestamp_add("HOUR", F.lit(n), col)
+
+    def shift_months(self, col: Column, months: int) -> Column:
+        """Calendar months later (earlier when negative), clamped at month end."""
+        if self.name == "day":
+            return F.add_months(col, months)
+        return col + F.make_ym_interval(F.lit(0), F.lit(months))
+
+    def sequence(self, first: Column, last: Column) -> Column:
+        if self.name == "day":
+            return F.sequence(first, last)
+        return F.sequence(first, last, F.make_dt_interval(F.lit(0), F.lit(1)))
+
+    def bounds(self, spine_start, spine_end):
+        """First and last point of the calendar (its end is excluded), as literals."""
+        first, end = _as_date(spine_start), _as_date(spine_end)
+        if self.name == "day":
+            return F.lit(first), F.lit(end - dt.timedelta(days=1))
+        start_ts = dt.datetime.combine(first, dt.time())
+        last_ts = dt.datetime.combine(end, dt.time()) - dt.timedelta(hours=1)
+        return F.lit(start_ts).cast("timestamp_ntz"), F.lit(last_ts).cast("timestamp_ntz")
+
+    def literal(self, value) -> Column:
+        if self.name == "day":
+            return F.lit(_as_date(value))
+        if isinstance(value, dt.datetime):
+            return F.lit(value).cast("timestamp_ntz")
+        return F.lit(dt.datetime.combine(_as_date(value), dt.time())).cast("timestamp_ntz")
+
+
+def _unit_for(grain: str | None) -> PointUnit:
+    if grain is None:
+        raise MetricQueryError("trailing-window metrics need a grain")
+    grain_rank(grain)
+    return PointUnit("hour" if grain == "hour" else "day")
+
+
 def _attach_order_dimensions(frame: DataFrame, source: MetricSource, dimensions) -> DataFrame:
     """Join order-fact dimensions onto ``frame`` (which holds customer_key and order_key)."""
     for name in dimensions:
@@ -60,67 +109,77 @@ def _attach_order_dimensions(frame: DataFrame, source: MetricSource, dimensions)
     return frame
 
 
-def _timed_orders(source: MetricSource) -> DataFrame:
-    """Orders with an order time, with D, the first point at which each counts."""
+def _timed_orders(source: MetricSource, unit: PointUnit = PointUnit("day")) -> DataFrame:
+    """Orders with an order time, with the first point at which each counts."""
     orders = source.fct_orders.where(F.col("order_time").isNotNull())
     hour = F.date_trunc("hour", F.col("order_time")).cast("timestamp_ntz")
-    return orders.withColumn(DAY, ceil_day(hour))
+    return orders.withColumn(POINT, unit.point(hour))
+
+
+def _needs_order_key(dims) -> bool:
+    return any(_split_dimension(d)[0] == "customer_order" for d in dims)
 
 
-def _daily_sums(source: MetricSource, dimensions) -> DataFrame:
-    """Per (dimensions, D): summed gross revenue and number of orders.
+def _point_sums(source: MetricSource, dimensions, unit: PointUnit) -> DataFrame:
+    """Per (dimensions, first point): summed gross revenue and number of orders.
 
-    Orders are summed per (D, buyer) before the dimension join so the join
-    reads one row per buyer and day rather than one per order.
+    Orders are summed per (point, buyer) before the dimension join so the join
+    reads one row per buyer and point rather than one per order.
     """
     dims = list(dimensions)
-    orders = _timed_orders(source)
+    orders = _timed_orders(source, unit)
     if not dims:
-        return orders.groupBy(DAY).agg(F.sum("gross_item_sales_amount").alias("_v"),
+        return orders.groupBy(POINT).agg(F.sum("gross_item_sales_amount").alias("_v"),
                                        F.count(F.lit(1)).alias("_n"))
-    keys = [DAY, "customer_key"] + (["order_key"] if any(
-        _split_dimension(d)[0] == "customer_order" for d in dims) else [])
+    keys = [POINT, "customer_key"] + (["order_key"] if _needs_order_key(dims) else [])
     partial = orders.groupBy(*keys).agg(F.sum("gross_item_sales_amount").alias("_v"),
                                         F.count(F.lit(1)).alias("_n"))
     joined = _attach_order_dimensions(partial, source, dims)
-    return joined.groupBy(DAY, *dims).agg(F.sum("_v").alias("_v"), F.sum("_n").alias("_n"))
-
-
-def _running(daily: DataFrame, dims: list[str], last_day) -> DataFrame:
-    """Dense days per group from its first D to ``last_day`` with running sums C and N."""
-    bounds = daily.groupBy(*dims).agg(F.min(DAY).alias("_first")) if dims else \
-        daily.agg(F.min(DAY).alias("_first"))
-    grid = (bounds.where(F.col("_first") <= F.lit(last_day))
-            .select(*dims, F.explode(F.sequence(F.col("_first"), F.lit(last_day))).alias(DAY)))
-    values = daily.select(*[F.col(c).alias(f"_j_{c}") for c in dims], F.col(DAY).alias("_j_day"),
-                          "_v", "_n")
-    cond = [grid[DAY] == values["_j_day"]] + [grid[c].eqNullSafe(values[f"_j_{c}"]) for c in dims]
+    return joined.groupBy(POINT, *dims).agg(F.sum("_v").alias("_v"), F.sum("_n").alias("_n"))
+
+
+def _running(sums: DataFrame, dims: list[str], last: Column, unit: PointUnit) -> DataFrame:
+    """Dense points per group from its first point to ``last`` with running sums C and N."""
+    bounds = sums.groupBy(*dims).agg(F.min(POINT).alias("_first")) if dims else \
+        sums.agg(F.min(POINT).alias("_first"))
+    grid = (bounds.where(F.col("_first") <= last)
+            .select(*dims, F.explode(unit.sequence(F.col("_first"), last)).alias(POINT)))
+    values = sums.select(*[F.col(c).alias(f"_j_{c}") for c in dims], F.col(POINT).alias("_j_day"),
+                         "_v", "_n")
+    cond = [grid[POINT] == values["_j_day"]] + [grid[c].eqNullSafe(values[f"_j_{c}"]) for c in dims]
     filled = grid.join(values, cond, "left").select(
-        *dims, DAY, F.coalesce(F.col("_v"), F.lit(0)).alias("_v"),
+        *dims, POINT, F.coalesce(F.col("_v"), F.lit(0)).alias("_v"),
         F.coalesce(F.col("_n"), F.lit(0)).alias("_n"))
-    w = (Window.partitionBy(*dims) if dims else Window.partitionBy()).orderBy(DAY) \
+    w = (Window.partitionBy(*dims) if dims else Window.partitionBy()).orderBy(POINT) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return filled.select(*dims, DAY, F.sum("_v").over(w).alias("_c"), F.sum("_n").over(w).alias("_cn"))
+    return filled.select(*dims, POINT, F.sum("_v").over(w).alias("_c"), F.sum("_n").over(w).alias("_cn"))
 
 
 def _period_points(frame: DataFrame, grain: str) -> tuple[DataFrame, str]:
-    """Keep the first day of each period: the value of a period is its first point."""
-    if grain_rank(grain) < grain_rank("day"):
-        raise MetricQueryError("running metrics are evaluated at daily points; use day or coarser")
+    """Name the point column; for grains above day keep each period's first day only,
+    as the value of a period is its first point."""
     name = time_column_name(grain)
-    if grain == "day":
-        return frame.withColumnRenamed(DAY, name), name
-    return frame.where(time_bucket(F.col(DAY), grain) == F.col(DAY)).withColumnRenamed(DAY, name), name
+    if grain in ("hour", "day"):
+        return frame.withColumnRenamed(POINT, name), name
+    return frame.where(time_bucket(F.col(POINT), grain) == F.col(POINT)).withColumnRenamed(POINT, name), name
+
+
+def _trim(frame: DataFrame, start, end, unit: PointUnit = PointUnit("day")) -> DataFrame:
+    if start is not None:
+        frame = frame.where(F.col(POINT) >= unit.literal(start))
+    if end is not None:
+        frame = frame.where(F.col(POINT) <= unit.literal(end))
+    return frame
 
 
 def cumulative_revenue_total(source: MetricSource, grain: str | None = "day", dimensions=(),
                              start=None, end=None, spine_start=SPINE_START,
                              spine_end=SPINE_END) -> DataFrame:
-    """All-time running gross order revenue at each calendar day.
+    """All-time running gross order revenue at each calendar point.
 
-    One row per calendar day from the first day holding an order to the
-    calendar's last day.  Without a grain: one row, the revenue of all orders.
-    ``start`` and ``end`` trim output rows only.
+    One row per point (day, or hour for the hour grain) from the first point
+    holding an order to the calendar's last point.  Without a grain: one row,
+    the revenue of all orders.  ``start`` and ``end`` trim output rows only.
     """
     dims = list(dimensions)
     value_type = "decimal(35,2)"
@@ -128,125 +187,133 @@ def cumulative_revenue_total(source: MetricSource, grain: str | None = "day", di
         frame = metric_frame(source, ["total_revenue_1"], None, dims)
         return frame.select(*dims, F.col("total_revenue_1").cast(value_type)
                             .alias("cumulative_revenue_total"))
-    first, last = _spine_bounds(spine_start, spine_end)
-    running = _running(_daily_sums(source, dims), dims, last)
-    out = running.where(F.col(DAY) >= F.lit(first))
-    out = _trim(out, start, end)
+    unit = _unit_for(grain)
+    first, last = unit.bounds(spine_start, spine_end)
+    running = _running(_point_sums(source, dims, unit), dims, last, unit)
+    out = _trim(running.where(F.col(POINT) >= first), start, end, unit)
     out, tname = _period_points(out, grain)
     return out.select(tname, *dims, F.col("_c").cast(value_type).alias("cumulative_revenue_total"))
 
 
-def _trim(frame: DataFrame, start, end) -> DataFrame:
-    if start is not None:
-        frame = frame.where(F.col(DAY) >= F.lit(_as_date(start)))
-    if end is not None:
-        frame = frame.where(F.col(DAY) <= F.lit(_as_date(end)))
-    return frame
-
-
 def cumulative_revenue_ttm(source: MetricSource, grain: str = "day", dimensions=(), start=None,
                            end=None, spine_start=SPINE_START, spine_end=SPINE_END,
                            months: int = 12) -> DataFrame:
-    """Trailing ``months`` calendar months of gross order revenue at each day.
+    """Trailing ``months`` calendar months of gross order revenue at each point.
 
-    Window at day d: add_months(d, -months) < D <= d.  One row per calendar day
-    (per group) whose window holds an order, continuing after the last order
-    until the window empties.
+    Window at point t: t shifted back ``months`` months < first point <= t,
+    which is the running total at t minus the running total at the shifted
+    point.  One row per point (per group) whose window holds an order,
+    continuing after the last order until the window empties.
     """
-    if grain is None:
-        raise MetricQueryError("trailing-window metrics need a grain")
+    unit = _unit_for(grain)
     dims = list(dimensions)
-    first, last = _spine_bounds(spine_start, spine_end)
-    running = _running(_daily_sums(source, dims), dims, last)
+    first, last = unit.bounds(spine_start, spine_end)
+    running = _running(_point_sums(source, dims, unit), dims, last, unit)
     back = running.select(*[F.col(c).alias(f"_b_{c}") for c in dims],
-                          F.col(DAY).alias("_b_day"), F.col("_c").alias("_bc"),
+                          F.col(POINT).alias("_b_day"), F.col("_c").alias("_bc"),
                           F.col("_cn").alias("_bn"))
     cond = [running[c].eqNullSafe(back[f"_b_{c}"]) for c in dims]
-    cond.append(F.add_months(running[DAY], -months) == back["_b_day"])
+    cond.append(unit.shift_months(running[POINT], -months) == back["_b_day"])
     joined = running.join(back, cond, "left")
     in_window = F.col("_cn") - F.coalesce(F.col("_bn"), F.lit(0))
     value = (F.col("_c") - F.coalesce(F.col("_bc"), F.lit(0))).cast("decimal(35,2)")
-    out = (joined.where((in_window > 0) & (F.col(DAY) >= F.lit(first)))
-           .select(*dims, DAY, value.alias("cumulative_revenue_ttm")))
-    out = _trim(out, start, end)
+    out = (joined.where((in_window > 0) & (F.col(POINT) >= first))
+           .select(*dims, POINT, value.alias("cumulative_revenue_ttm")))
+    out = _trim(out, start, end, unit)
     out, tname = _period_points(out, grain)
     return out.select(tname, *dims, "cumulative_revenue_ttm")
 
 
-def _window_end(day: Column, window: str) -> Column:
-    """Last point d at which an order first counting on ``day`` is still in the window."""
+def _month_end_day(day: Column) -> Column:
+    """Last day d with add_months(d, -1) < ``day``."""
+    candidate = F.add_months(day, 1)
+    return F.when(F.add_months(candidate, -1) < day, candidate).otherwise(F.date_sub(candidate, 1))
+
+
+def _window_end(point: Column, window: str, unit: PointUnit = PointUnit("day")) -> Column:
+    """Last point at which an order first counting at ``point`` is still in the window."""
     if window == "week":
-        return F.date_add(day, 6)
-    if window == "month":
-        # The last d with add_months(d, -1) < day.
-        candidate = F.add_months(day, 1)
-        return F.when(F.add_months(candidate, -1) < day, candidate).otherwise(F.date_sub(candidate, 1))
-    raise MetricQueryError(f"unknown rolling window {window!r}")
+        return unit.step(point, 6 if unit.name == "day" else 7 * 24 - 1)
+    if window != "month":
+        raise MetricQueryError(f"unknown rolling window {window!r}")
+    if unit.name == "day":
+        return _month_end_day(point)
+    # Hour points: t counts while (t minus one month) < point.  Whole days up to
+    # the day-level end qualify; days whose shifted date is the point's own day
+    # (several when the shift clamps at month end) qualify for hours before the
+    # point's hour, so the last of them ends one hour before that hour.
+    day, hour = point.cast("date"), F.hour(point)
+    whole = _month_end_day(day)
+    partial = _month_end_day(F.date_add(day, 1))
+
+    def at(d: Column, h: Column) -> Column:
+        return F.timestamp_add("HOUR", h, d.cast("timestamp_ntz"))
+
+    return F.when((hour > 0) & (partial > whole), at(partial, hour - 1)).otherwise(at(whole, F.lit(23)))
 
 
 def _coverage_changes(pairs: DataFrame, owner: list[str], dims: list[str], window: str,
-                      weight: str) -> DataFrame:
-    """+1/-1 changes of how many owners cover each day.
+                      weight: str, unit: PointUnit = PointUnit("day")) -> DataFrame:
+    """+1/-1 changes of how many owners cover each point.
 
-    ``pairs`` holds distinct (owner..., D).  Each owner covers the union of
-    [D, end(D)] over its D values.  As end() never decreases with D, the part
-    of each interval not already covered by the previous one is
-    [max(D, previous end + 1), end(D)].
+    ``pairs`` holds distinct (owner..., first point P).  Each owner covers the
+    union of [P, end(P)] over its P values.  As end() never decreases with P,
+    the part of each interval not already covered by the previous one is
+    [max(P, previous end + 1), end(P)].
     """
-    w = Window.partitionBy(*dims, *owner).orderBy(DAY)
-    ends = pairs.withColumn("_end", _window_end(F.col(DAY), window))
+    w = Window.partitionBy(*dims, *owner).orderBy(POINT)
+    ends = pairs.withColumn("_end", _window_end(F.col(POINT), window, unit))
     ends = ends.withColumn("_prev_end", F.lag("_end").over(w))
-    start = F.when(F.col("_prev_end").isNull(), F.col(DAY)) \
-        .otherwise(F.greatest(F.col(DAY), F.date_add(F.col("_prev_end"), 1)))
+    start = F.when(F.col("_prev_end").isNull(), F.col(POINT)) \
+        .otherwise(F.greatest(F.col(POINT), unit.step(F.col("_prev_end"), 1)))
     pieces = ends.select(*dims, start.alias("_s"), "_end").where(F.col("_s") <= F.col("_end"))
-    plus = pieces.select(*dims, F.col("_s").alias(DAY), F.lit(1).alias(weight))
-    minus = pieces.select(*dims, F.date_add(F.col("_end"), 1).alias(DAY), F.lit(-1).alias(weight))
+    plus = pieces.select(*dims, F.col("_s").alias(POINT), F.lit(1).alias(weight))
+    minus = pieces.select(*dims, unit.step(F.col("_end"), 1).alias(POINT), F.lit(-1).alias(weight))
     return plus.unionByName(minus)
 
 
-def _distinct_pairs(source: MetricSource, dims: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(dims, customer_key, D) for buyers with a key, and (dims, D) for every order."""
-    orders = _timed_orders(source)
-    needs_order = any(_split_dimension(d)[0] == "customer_order" for d in dims)
-    keys = [DAY, "customer_key"] + (["order_key"] if needs_order else [])
+def _distinct_pairs(source: MetricSource, dims: list[str],
+                    unit: PointUnit = PointUnit("day")) -> tuple[DataFrame, DataFrame]:
+    """(dims, customer_key, P) for buyers with a key, and (dims, P) for every order."""
+    orders = _timed_orders(source, unit)
+    keys = [POINT, "customer_key"] + (["order_key"] if _needs_order_key(dims) else [])
     base = orders.select(*keys).distinct()
     if dims:
         base = _attach_order_dimensions(base, source, dims)
-    tagged = base.select(*dims, "customer_key", DAY)
+    tagged = base.select(*dims, "customer_key", POINT)
     buyers = tagged.where(F.col("customer_key").isNotNull()).distinct()
-    present = tagged.select(*dims, DAY).distinct()
+    present = tagged.select(*dims, POINT).distinct()
     return buyers, present
 
 
 def rolling_distinct_customers(source: MetricSource, window: str, name: str,
                                grain: str = "day", dimensions=(), start=None, end=None,
                                spine_start=SPINE_START, spine_end=SPINE_END) -> DataFrame:
-    """Exact distinct ordering buyers in a trailing week or calendar month, per day.
+    """Exact distinct ordering buyers in a trailing week or calendar month, per point.
 
-    One row per calendar day (per group) whose window holds an order; orders
-    without a buyer key make the row exist but add no buyer.
+    One row per point (per group) whose window holds an order; orders without
+    a buyer key make the row exist but add no buyer.
     """
-    if grain is None:
-        raise MetricQueryError("trailing-window metrics need a grain")
+    unit = _unit_for(grain)
     dims = list(dimensions)
-    first, last = _spine_bounds(spine_start, spine_end)
-    buyers, present = _distinct_pairs(source, dims)
-    changes = (_coverage_changes(buyers, ["customer_key"], dims, window, "_dc")
+    first, last = unit.bounds(spine_start, spine_end)
+    buyers, present = _distinct_pairs(source, dims, unit)
+    changes = (_coverage_changes(buyers, ["customer_key"], dims, window, "_dc", unit)
                .withColumn("_dp", F.lit(0))
-               .unionByName(_coverage_changes(present, [], dims, window, "_dp")
+               .unionByName(_coverage_changes(present, [], dims, window, "_dp", unit)
                             .withColumn("_dc", F.lit(0))))
-    per_day = changes.groupBy(*dims, DAY).agg(F.sum("_dc").alias("_dc"), F.sum("_dp").alias("_dp"))
-    w = (Window.partitionBy(*dims) if dims else Window.partitionBy()).orderBy(DAY)
+    per_point = changes.groupBy(*dims, POINT).agg(F.sum("_dc").alias("_dc"), F.sum("_dp").alias("_dp"))
+    w = (Window.partitionBy(*dims) if dims else Window.partitionBy()).orderBy(POINT)
     acc = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    levels = per_day.select(*dims, DAY, F.sum("_dc").over(acc).alias("_count"),
-                            F.sum("_dp").over(acc).alias("_present"),
-                            F.lead(DAY).over(w).alias("_next"))
+    levels = per_point.select(*dims, POINT, F.sum("_dc").over(acc).alias("_count"),
+                              F.sum("_dp").over(acc).alias("_present"),
+                              F.lead(POINT).over(w).alias("_next"))
     segments = levels.where((F.col("_present") > 0) & F.col("_next").isNotNull())
-    days = segments.select(*dims, "_count",
-                           F.explode(F.sequence(F.col(DAY), F.date_sub(F.col("_next"), 1))).alias(DAY))
-    days = days.where((F.col(DAY) >= F.lit(first)) & (F.col(DAY) <= F.lit(last)))
-    days = _trim(days, start, end)
-    out, tname = _period_points(days, grain)
+    points = segments.select(*dims, "_count", F.explode(
+        unit.sequence(F.col(POINT), unit.step(F.col("_next"), -1))).alias(POINT))
+    points = points.where((F.col(POINT) >= first) & (F.col(POINT) <= last))
+    points = _trim(points, start, end, unit)
+    out, tname = _period_points(points, grain)
     return out.select(tname, *dims, F.col("_count").cast("bigint").alias(name))
 
 
@@ -277,20 +344,20 @@ def approx_weekly_customers(source: MetricSource, dimensions=(), spine_start=SPI
     orders = _timed_orders(source)
     if dims:
         needs_order = any(_split_dimension(d)[0] == "customer_order" for d in dims)
-        keys = [DAY, "customer_key"] + (["order_key"] if needs_order else [])
+        keys = [POINT, "customer_key"] + (["order_key"] if needs_order else [])
         base = orders.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
         base = _attach_order_dimensions(base, source, dims)
     else:
-        base = orders.select(DAY, "customer_key", F.lit(1).alias("_n"))
-    daily = base.groupBy(*dims, DAY).agg(
+        base = orders.select(POINT, "customer_key", F.lit(1).alias("_n"))
+    daily = base.groupBy(*dims, POINT).agg(
         F.hll_sketch_agg("customer_key", lg_config_k).alias("_sketch"),
         F.sum("_n").alias("_n"))
     spread = daily.select(*dims, "_sketch", "_n",
-                          F.explode(F.sequence(F.col(DAY), F.date_add(F.col(DAY), 6))).alias(DAY))
-    merged = spread.groupBy(*dims, DAY).agg(F.hll_union_agg("_sketch", True).alias("_sketch"),
+                          F.explode(F.sequence(F.col(POINT), F.date_add(F.col(POINT), 6))).alias(POINT))
+    merged = spread.groupBy(*dims, POINT).agg(F.hll_union_agg("_sketch", True).alias("_sketch"),
                                             F.sum("_n").alias("_n"))
-    out = merged.where((F.col("_n") > 0) & (F.col(DAY) >= F.lit(first)) & (F.col(DAY) <= F.lit(last)))
-    return out.select(F.col(DAY).alias("metric_time__day"), *dims,
+    out = merged.where((F.col("_n") > 0) & (F.col(POINT) >= F.lit(first)) & (F.col(POINT) <= F.lit(last)))
+    return out.select(F.col(POINT).alias("metric_time__day"), *dims,
                       F.hll_sketch_estimate("_sketch").cast("double").alias("approx_weekly_customers"))
 
 

@@ -153,3 +153,45 @@ def test_year_over_year_cases(spark):
     assert got[d(2021, 1, 1)] == (None, None)
     assert got[d(2019, 1, 1)] == (None, None)
     assert len(got) == 11
+
+
+def _shift_months(t: dt.datetime, months: int) -> dt.datetime:
+    return dt.datetime.combine(_add_months(t.date(), months), t.time())
+
+
+def test_hour_points_against_brute_force(spark):
+    rng = random.Random(7)
+    base = dt.datetime(2000, 1, 25)
+    orders = [order(i + 1, rng.choice([None, 1, 2, 3, 3, 3]),
+                    base + dt.timedelta(hours=rng.randrange(0, 24 * 70), minutes=rng.choice([0, 15])),
+                    price=rng.randrange(1, 50))
+              for i in range(60)]
+    m = models_with_orders(spark, orders)
+    lo = dt.datetime(2000, 1, 25)
+    hi = dt.datetime(2000, 4, 30)
+    hours = [lo + dt.timedelta(hours=i) for i in range(int((hi - lo).total_seconds() // 3600) + 1)]
+    timed = [(o["o_ordertime"].replace(minute=0, second=0), o) for o in orders]
+
+    def brute(inside):
+        out = {}
+        for t in hours:
+            hits = [o for h, o in timed if inside(h, t)]
+            if hits:
+                out[t] = hits
+        return out
+
+    def distinct(hits):
+        return len({o["o_custkey"] for o in hits if o["o_custkey"] is not None})
+
+    week = brute(lambda h, t: t - dt.timedelta(days=7) < h <= t)
+    month = brute(lambda h, t: _shift_months(t, -1) < h <= t)
+    ttm = brute(lambda h, t: _shift_months(t, -12) < h <= t)
+    total = brute(lambda h, t: h <= t)
+    assert days_of(windows.weekly_customers(m, "hour", end=hi), "weekly_customers") == \
+        {t: distinct(h) for t, h in week.items()}
+    assert days_of(windows.monthly_customers(m, "hour", end=hi), "monthly_customers") == \
+        {t: distinct(h) for t, h in month.items()}
+    assert days_of(windows.cumulative_revenue_ttm(m, "hour", end=hi), "cumulative_revenue_ttm") == \
+        {t: sum(D(o["o_totalprice"]) for o in h) for t, h in ttm.items()}
+    got_total = days_of(windows.cumulative_revenue_total(m, "hour", end=hi), "cumulative_revenue_total")
+    assert got_total == {t: sum(D(o["o_totalprice"]) for o in h) for t, h in total.items()}
