@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,7 +77,7 @@ def time_bucket(col: Column, grain: str) -> Column:
     """
     grain_rank(grain)
     if grain == "hour":
-        return F.date_trunc("hour", col).cast("timestamp_ntz")
+        return hour_start(col)
     day = col.cast("date")
     if grain == "day":
         return day
@@ -84,9 +86,20 @@ def time_bucket(col: Column, grain: str) -> Column:
     return F.trunc(day, grain)
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A timestamp-without-zone literal; built from text so no session zone shifts it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def hour_start(col: Column) -> Column:
+    """A timestamp without zone truncated to its hour, independent of the session zone."""
+    return F.make_timestamp_ntz(F.year(col), F.month(col), F.dayofmonth(col), F.hour(col),
+                                F.lit(0), F.lit(0))
+
+
 def month_start_ntz(col: Column) -> Column:
-    """A timestamp truncated to the first instant of its calendar month."""
-    return F.date_trunc("month", col).cast("timestamp_ntz")
+    """A timestamp without zone truncated to the first instant of its calendar month."""
+    return F.trunc(col.cast("date"), "month").cast("timestamp_ntz")
 
 
 def ceil_day(hour: Column) -> Column:

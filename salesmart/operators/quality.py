@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, NumericType, StringType, StructField, StructType
 
+from salesmart.functions.columns import ntz_literal
+
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
     """Each non-NULL value held by more than one row, with n_records."""
@@ -163,11 +165,10 @@ def source_freshness(df: DataFrame, table_name: str, loaded_at: str | Column = "
     defaults to the current time; pass a fixed value for repeatable results.
     """
     col = F.col(loaded_at) if isinstance(loaded_at, str) else loaded_at
-    now_col = (F.lit(now).cast("timestamp_ntz") if now is not None
+    now_col = (ntz_literal(now) if now is not None
                else F.current_timestamp().cast("timestamp_ntz"))
     newest = df.agg(F.max(col.cast("timestamp_ntz")).alias("max_loaded_at"))
-    age = (F.unix_micros(now_col.cast("timestamp")) -
-           F.unix_micros(F.col("max_loaded_at").cast("timestamp"))) / 3.6e9
+    age = F.timestamp_diff("MICROSECOND", F.col("max_loaded_at"), now_col) / 3.6e9
     return newest.select(
         F.lit(table_name).alias("table_name"), "max_loaded_at", age.alias("age_hours"),
         F.when(F.col("max_loaded_at").isNull() | (age > warn_after_hours), "warn")

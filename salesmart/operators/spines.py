@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.columns import ntz_literal
+
 SPINE_START = "1990-01-01"
 SPINE_END = "2027-01-01"
 
@@ -32,5 +34,5 @@ def time_spine_hourly(spark: SparkSession, start: str | dt.date = SPINE_START,
     """One row per hour from ``start`` 00:00 up to ``end`` 00:00 (excluded), column date_hour."""
     first = dt.datetime.combine(_as_date(start), dt.time())
     return (spark.range(spine_days(start, end) * 24)
-            .select(F.timestamp_add("HOUR", F.col("id"), F.lit(first).cast("timestamp_ntz"))
+            .select(F.timestamp_add("HOUR", F.col("id"), ntz_literal(first))
                     .alias("date_hour")))

@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.columns import ceil_day, grain_rank, time_bucket
+from salesmart.functions.columns import ceil_day, grain_rank, hour_start, ntz_literal, time_bucket
 from salesmart.operators.metrics import (ENTITY_KEYS, FACT_LINKS, MetricQueryError, MetricSource,
                                          _entity_table, _split_dimension, full_join_on_groups,
                                          metric_frame, time_column_name)
@@ -73,14 +73,14 @@ class PointUnit:
             return F.lit(first), F.lit(end - dt.timedelta(days=1))
         start_ts = dt.datetime.combine(first, dt.time())
         last_ts = dt.datetime.combine(end, dt.time()) - dt.timedelta(hours=1)
-        return F.lit(start_ts).cast("timestamp_ntz"), F.lit(last_ts).cast("timestamp_ntz")
+        return ntz_literal(start_ts), ntz_literal(last_ts)
 
     def literal(self, value) -> Column:
         if self.name == "day":
             return F.lit(_as_date(value))
         if isinstance(value, dt.datetime):
-            return F.lit(value).cast("timestamp_ntz")
-        return F.lit(dt.datetime.combine(_as_date(value), dt.time())).cast("timestamp_ntz")
+            return ntz_literal(value)
+        return ntz_literal(dt.datetime.combine(_as_date(value), dt.time()))
 
 
 def _unit_for(grain: str | None) -> PointUnit:
@@ -112,8 +112,7 @@ def _attach_order_dimensions(frame: DataFrame, source: MetricSource, dimensions)
 def _timed_orders(source: MetricSource, unit: PointUnit = PointUnit("day")) -> DataFrame:
     """Orders with an order time, with the first point at which each counts."""
     orders = source.fct_orders.where(F.col("order_time").isNotNull())
-    hour = F.date_trunc("hour", F.col("order_time")).cast("timestamp_ntz")
-    return orders.withColumn(POINT, unit.point(hour))
+    return orders.withColumn(POINT, unit.point(hour_start(F.col("order_time"))))
 
 
 def _needs_order_key(dims) -> bool:

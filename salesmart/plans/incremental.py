@@ -24,6 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.columns import ntz_literal
 from salesmart.operators import intermediate, marts, staging
 from salesmart.sources import sinks
 from salesmart.sources.scan import Sources
@@ -80,7 +81,7 @@ def merge_fct_order_items(spark: SparkSession, sources: Sources, location: str)
         batches: list[str] = []
         run = 1
     else:
-        mark = F.lit(commit.watermark).cast("timestamp_ntz")
+        mark = ntz_literal(commit.watermark)
         new_lines, old_lines = lines.where(F.col("loaded_at") > mark), lines.where(F.col("loaded_at") <= mark)
         new_orders, old_orders = orders.where(F.col("loaded_at") > mark), orders.where(F.col("loaded_at") <= mark)
         offers_before = spark.read.parquet(commit.offers)

@@ -195,3 +195,21 @@ def test_hour_points_against_brute_force(spark):
         {t: sum(D(o["o_totalprice"]) for o in h) for t, h in ttm.items()}
     got_total = days_of(windows.cumulative_revenue_total(m, "hour", end=hi), "cumulative_revenue_total")
     assert got_total == {t: sum(D(o["o_totalprice"]) for o in h) for t, h in total.items()}
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
+    from salesmart import jobs
+    from salesmart.plans.models import Models
+    names = ["order_metrics_by_hour", "weekly_customers", "fct_orders", "source_freshness",
+             "revenue_by_clerk_month", "cumulative_revenue_ttm", "stg_orders"]
+    expected = {n: sorted(map(tuple, getattr(jobs, n)(spark, sf0001).collect()), key=repr) for n in names}
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        for n in names:
+            got = sorted(map(tuple, getattr(jobs, n)(spark, sf0001).collect()), key=repr)
+            assert got == expected[n], n
+        hourly = windows.cumulative_revenue_total(
+            Models.from_location(spark, sf0001), "hour", start="2020-01-01", end="2020-01-02")
+        assert [r[0].hour for r in hourly.orderBy(hourly.columns[0]).limit(3).collect()] == [0, 1, 2]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
