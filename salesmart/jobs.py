@@ -419,9 +419,8 @@ def streaming_line_ingest(spark: SparkSession, location: str) -> DataFrame:
 
 def streaming_monthly_gross_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Stream the order-line files of ``location`` into monthly gross line revenue."""
-    folder = _stable_folder(spark, "streaming-monthly-gross-revenue", location)
-    sources = read_sources(spark, location)
-    line_streams.stream_monthly_gross_revenue(spark, sources, location, f"{folder}/result",
+    folder = _stable_folder(spark, "streaming-monthly-gross-revenue-v2", location)
+    line_streams.stream_monthly_gross_revenue(spark, location, location, f"{folder}/result",
                                               f"{folder}/checkpoint",
                                               file_pattern="order_lines*.parquet")
     return line_streams.latest_result(spark, f"{folder}/result")

@@ -41,17 +41,22 @@ def _latest_commit(spark: SparkSession, location: str):
     return rows[0] if rows else None
 
 
-def _enriched_offers(sources: Sources) -> DataFrame:
+def enriched_offers(sources: Sources) -> DataFrame:
     return intermediate.part_suppliers(staging.stg_parts(sources.catalog_parts),
                                        staging.stg_part_suppliers(sources.supply_offers),
                                        staging.stg_suppliers(sources.supplier_firms))
 
 
-def _facts(lines: DataFrame, orders: DataFrame, offers: DataFrame) -> DataFrame:
-    items = intermediate.order_items(staging.stg_orders(orders), staging.stg_line_items(lines))
+def facts_from_staged(staged_lines: DataFrame, orders: DataFrame, offers: DataFrame) -> DataFrame:
+    """Line-fact rows of already staged lines, raw order headers and enriched offers."""
+    items = intermediate.order_items(staging.stg_orders(orders), staged_lines)
     return marts.fct_order_items(items, offers)
 
 
+def _facts(lines: DataFrame, orders: DataFrame, offers: DataFrame) -> DataFrame:
+    return facts_from_staged(staging.stg_line_items(lines), orders, offers)
+
+
 def _reached(sources: Sources):
     """Greatest load time over orders and lines, as a one-row frame."""
     return (sources.order_headers.select("loaded_at")
@@ -73,7 +78,7 @@ def merge_fct_order_items(spark: SparkSession, sources: Sources, location: str)
     The first run builds it in full.  Returns the stored fact after the merge.
     """
     commit = _latest_commit(spark, location)
-    offers_now = _enriched_offers(sources)
+    offers_now = enriched_offers(sources)
     watermark = _reached(sources).first().watermark
     lines, orders = sources.order_lines, sources.order_headers
     if commit is None:

@@ -1,22 +1,26 @@
 """Order lines as a stream of arriving Parquet files.
 
-The batch operators are reused unchanged on the streaming DataFrame: staging is
-a per-row projection, and the line-to-order and line-to-offer joins become
-stream-static joins against the static tables.  Progress lives in each
-query's checkpoint folder, so a restarted query resumes with the next
-unprocessed file and never applies a file twice.
+The batch operators are reused on the streaming DataFrame: staging is a per-row
+projection applied to the stream, and each micro-batch is priced and joined with
+the batch operators.  Progress lives in each query's checkpoint folder and in
+commit records, so a restarted query resumes with the next unprocessed file
+and never applies a file twice.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
-from salesmart.operators import intermediate, marts, staging
+from salesmart.functions.columns import ntz_literal
+from salesmart.operators import staging
+from salesmart.plans import incremental
 from salesmart.sources import sinks
-from salesmart.sources.scan import Sources, conform
+from salesmart.sources.scan import conform, read_sources
 from salesmart.sources.schemas import LOAD_TIME_COLUMN, SOURCE_SCHEMAS
 
 LINE_FILE_SCHEMA = StructType(SOURCE_SCHEMAS["order_lines"].fields
@@ -54,68 +58,120 @@ def ingest_staged_lines(spark: SparkSession, landing_location: str, table_path:
     return query
 
 
-COMMIT_SCHEMA = "batch_id bigint, path string"
+COMMIT_SCHEMA = ("batch_id bigint, totals string, lines array<string>, "
+                 "orders_reached timestamp_ntz, offers string, offers_files string")
 
 
-def latest_result(spark: SparkSession, table_location: str) -> DataFrame | None:
-    """The result table as of the latest committed micro-batch, or None before the first."""
+def _latest_commit(spark: SparkSession, table_location: str, before: int | None = None):
+    """The newest committed state, or the newest one of a micro-batch before ``before``."""
     try:
         commits = (spark.read.schema(COMMIT_SCHEMA).option("recursiveFileLookup", "true")
-                   .parquet(f"{table_location}/_commits")
-                   .orderBy(F.col("batch_id").desc(), F.col("path").desc()).limit(1).collect())
+                   .parquet(f"{table_location}/_commits"))
     except AnalysisException:
         return None
-    return spark.read.parquet(commits[0].path) if commits else None
+    if before is not None:
+        commits = commits.where(F.col("batch_id") < before)
+    rows = commits.orderBy(F.col("batch_id").desc(), F.col("totals").desc()).limit(1).collect()
+    return rows[0] if rows else None
 
 
-def _merge_months(table_location: str):
-    """foreachBatch sink: replace the months a micro-batch updated, keep the others.
+def latest_result(spark: SparkSession, table_location: str) -> DataFrame | None:
+    """Monthly gross revenue as of the latest committed micro-batch, or None before the first."""
+    commit = _latest_commit(spark, table_location)
+    return spark.read.parquet(commit.totals) if commit else None
 
-    The streaming aggregate emits absolute monthly totals, so replaying a batch
-    after a failure writes the same values again; the merge is idempotent.  A
-    new version of the table is written, then a one-file commit record points
-    at it, so readers never see a half-merged table.
-    """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        updated = batch.select("order_month", "gross_revenue")
-        current = latest_result(spark, table_location)
-        if current is not None:
-            kept = current.join(updated.select("order_month"), "order_month", "left_anti")
-            merged = kept.unionByName(updated)
-        else:
-            merged = updated
-        path = sinks.write_version(merged.coalesce(1), table_location, sort_by=("order_month",))
-        (spark.createDataFrame([(batch_id, path)], COMMIT_SCHEMA).coalesce(1).write
-         .mode("errorifexists").parquet(sinks.new_version_path(f"{table_location}/_commits")))
+def _files_digest(frames) -> str:
+    names = sorted(f for df in frames for f in df.inputFiles())
+    return hashlib.sha256("\n".join(names).encode()).hexdigest()
 
-    return merge
 
+def _monthly(facts: DataFrame) -> DataFrame:
+    return facts.groupBy(F.trunc("order_date", "month").alias("order_month")).agg(
+        F.sum("gross_item_sales_amount").alias("gross_revenue"))
 
-def stream_monthly_gross_revenue(spark: SparkSession, sources: Sources, landing_location: str,
+
+def _revenue_batches(spark: SparkSession, static_location: str, orders_location: str | None,
+                     table_location: str):
+    """foreachBatch sink: add a micro-batch of staged lines to the monthly totals.
+
+    With L the lines counted so far, O the order headers and P the enriched
+    offers as of the previous batch, the batch adds
+      new lines x current headers x current offers
+      + L x headers loaded since (load time after the previous batch's) x current offers
+      + L x earlier headers x offer rows added since (bag difference with a snapshot),
+    so lines that arrived before their order or offer are counted once those
+    arrive, and the totals always equal a batch computation over everything seen.
+    The last two terms only run when headers or offer tables changed.  Each
+    batch writes new versions and then one commit record; a replayed batch
+    starts again from the commit before it, so nothing is counted twice.
+    """
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        prev = _latest_commit(spark, table_location, before=batch_id)
+        sources = read_sources(spark, static_location, orders_location)
+        orders = sources.order_headers
+        offers = incremental.enriched_offers(sources)
+        reached = orders.agg(F.max("loaded_at")).first()[0]
+        offer_files = _files_digest([sources.supply_offers, sources.catalog_parts,
+                                     sources.supplier_firms])
+        delta = incremental.facts_from_staged(batch, orders, offers)
+        lines_paths: list[str] = []
+        offers_path = prev.offers if prev else None
+        if prev is not None:
+            lines_paths = list(prev.lines)
+            earlier = spark.read.parquet(*lines_paths) if lines_paths else None
+            old_orders = orders
+            if earlier is not None and reached is not None and (
+                    prev.orders_reached is None or reached > prev.orders_reached):
+                if prev.orders_reached is None:
+                    new_orders, old_orders = orders, orders.where(F.lit(False))
+                else:
+                    mark = ntz_literal(prev.orders_reached)
+                    new_orders = orders.where(F.col("loaded_at") > mark)
+                    old_orders = orders.where(F.col("loaded_at") <= mark)
+                delta = delta.unionByName(
+                    incremental.facts_from_staged(earlier, new_orders, offers))
+            if earlier is not None and offer_files != prev.offers_files:
+                before_offers = spark.read.parquet(prev.offers)
+                added = offers.exceptAll(before_offers.select(*offers.columns))
+                delta = delta.unionByName(incremental.facts_from_staged(earlier, old_orders, added))
+        if prev is None or offer_files != prev.offers_files:
+            offers_path = sinks.write_version(offers, f"{table_location}/offers")
+        totals = _monthly(delta)
+        if prev is not None:
+            totals = (spark.read.parquet(prev.totals).unionByName(totals)
+                      .groupBy("order_month").agg(F.sum("gross_revenue").alias("gross_revenue")))
+        totals = totals.select("order_month", F.col("gross_revenue").cast("decimal(25,2)"))
+        totals_path = sinks.write_version(totals.coalesce(1), f"{table_location}/totals",
+                                          sort_by=("order_month",))
+        lines_paths.append(sinks.write_version(batch, f"{table_location}/lines"))
+        record = spark.createDataFrame(
+            [(batch_id, totals_path, lines_paths, reached, offers_path, offer_files)], COMMIT_SCHEMA)
+        record.coalesce(1).write.mode("errorifexists").parquet(
+            sinks.new_version_path(f"{table_location}/_commits"))
+
+    return add_batch
+
+
+def stream_monthly_gross_revenue(spark: SparkSession, static_location: str, landing_location: str,
                                  table_location: str, checkpoint_path: str,
+                                 orders_location: str | None = None,
                                  file_pattern: str = "*.parquet",
                                  max_files_per_trigger: int | None = None, wait: bool = True):
     """Keep monthly gross line revenue current as line files arrive.
 
-    Arriving lines are staged, joined to their orders and to the offer table,
-    priced, and summed per order month in Spark's state store (one row of state
-    per month, so no watermark is needed and late lines for old months are
-    always counted).  Each micro-batch's updated months are merged into the
-    result table stored at ``table_location`` (read it with ``latest_result``).
+    Arriving lines are staged and, per micro-batch, priced and joined to the
+    order headers (in ``orders_location``, default ``static_location``) and the
+    offer tables (in ``static_location``) as they stand at that batch; see
+    ``_revenue_batches`` for how lines that arrive before their order or offer
+    are caught up.  Late lines for old months are ordinary rows and always
+    count.  Read the result with ``latest_result(spark, table_location)``.
     """
     lines = staging.stg_line_items(
         line_stream(spark, landing_location, file_pattern, max_files_per_trigger))
-    orders = staging.stg_orders(sources.order_headers)
-    offers = intermediate.part_suppliers(staging.stg_parts(sources.catalog_parts),
-                                         staging.stg_part_suppliers(sources.supply_offers),
-                                         staging.stg_suppliers(sources.supplier_firms))
-    facts = marts.fct_order_items(intermediate.order_items(orders, lines), offers)
-    monthly = facts.groupBy(F.trunc("order_date", "month").alias("order_month")).agg(
-        F.sum("gross_item_sales_amount").alias("gross_revenue"))
-    query = (monthly.writeStream.outputMode("update")
-             .foreachBatch(_merge_months(table_location))
+    query = (lines.writeStream.outputMode("append")
+             .foreachBatch(_revenue_batches(spark, static_location, orders_location, table_location))
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())
     if wait:

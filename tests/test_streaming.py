@@ -1,7 +1,10 @@
-"""Streaming jobs: line files arriving in two waves, restarts, and the final tables."""
+"""Streaming jobs: line files arriving in two waves while the other tables are still
+loading, restarts, and the final tables."""
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from salesmart.operators import reports
 from salesmart.plans.models import Models
 from salesmart.sources.scan import read_sources
@@ -11,24 +14,40 @@ from tests.compare import assert_same_bag
 
 def test_ingest_and_monthly_revenue_over_two_waves(spark, sf001):
     landing = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    static = tempfile.mkdtemp(prefix="static-", dir="/tmp")
     work = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
-    raw = spark.read.parquet(f"{sf001}/order_lines.parquet")
+    full = read_sources(spark, sf001)
+    raw = full.order_lines
     cutoff = raw.selectExpr("percentile_approx(loaded_at, 0.5) AS c").first().c
+
+    # First wave: half the lines; headers loaded so far; some parts, offers and a supplier missing.
+    early = {
+        "order_headers": F.col("loaded_at") <= F.lit(cutoff),
+        "supply_offers": F.col("ps_partkey") % 5 != 0,
+        "catalog_parts": F.col("p_partkey") % 7 != 0,
+        "supplier_firms": F.col("s_suppkey") != 3,
+    }
+    for name in ("geo_regions", "geo_nations", "buyer_accounts", "supplier_firms", "catalog_parts",
+                 "supply_offers", "order_headers"):
+        df = full.table(name)
+        df.where(early.get(name, F.lit(True))).write.parquet(f"{static}/{name}.parquet")
     raw.where(raw.loaded_at <= cutoff).repartition(3).write.mode("append").parquet(landing)
 
     table, ckpt = f"{work}/staged", f"{work}/staged-ckpt"
     line_streams.ingest_staged_lines(spark, landing, table, ckpt, max_files_per_trigger=1)
-    sources = read_sources(spark, sf001)
-    line_streams.stream_monthly_gross_revenue(spark, sources, landing, f"{work}/monthly",
+    line_streams.stream_monthly_gross_revenue(spark, static, landing, f"{work}/monthly",
                                               f"{work}/monthly-ckpt", max_files_per_trigger=1)
     first_wave = spark.read.parquet(table).count()
     assert 0 < first_wave < raw.count()
 
-    # Later files include lines loaded long after shipping; they must all be counted.
+    # The rest arrives: later headers, the missing parts, offers and supplier, and later
+    # line files, including lines loaded long after shipping.
+    for name, cond in early.items():
+        full.table(name).where(~cond).write.mode("append").parquet(f"{static}/{name}.parquet")
     raw.where(raw.loaded_at > cutoff).repartition(2).write.mode("append").parquet(landing)
     for _ in range(2):  # a restart with nothing new changes nothing
         line_streams.ingest_staged_lines(spark, landing, table, ckpt)
-        line_streams.stream_monthly_gross_revenue(spark, sources, landing, f"{work}/monthly",
+        line_streams.stream_monthly_gross_revenue(spark, static, landing, f"{work}/monthly",
                                                   f"{work}/monthly-ckpt")
 
     models = Models.from_location(spark, sf001)
