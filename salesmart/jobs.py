@@ -8,7 +8,9 @@ These are the entry points a scheduler calls; the work itself lives in
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
+import pathlib
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -375,8 +377,7 @@ def refresh_marts(spark: SparkSession, location: str) -> DataFrame:
 def refresh_marts_restart(spark: SparkSession, location: str) -> DataFrame:
     """The whole build in a run folder tied to ``location``: an interrupted earlier run
     resumes where it stopped, and a finished one is returned as it is."""
-    digest = hashlib.sha256(location.encode()).hexdigest()[:16]
-    run = job_folder(spark, "refresh-resumable", digest)
+    run = _stable_folder(spark, "refresh-resumable", location)
     return refresh.refresh_marts(spark, location, run, external_parts_path=f"{run}/external")
 
 
@@ -403,9 +404,21 @@ def export_profit_yoy_by_month(spark: SparkSession, location: str) -> DataFrame:
 
 # Streams and incremental merges ---------------------------------------------------
 
+@functools.cache
+def _code_digest() -> str:
+    """Digest of this library's source, so state kept by another version is never reused."""
+    root = pathlib.Path(__file__).resolve().parent
+    digest = hashlib.sha256()
+    for path in sorted(root.rglob("*.py")) + sorted(root.rglob("*.sql")):
+        digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
 def _stable_folder(spark: SparkSession, job: str, location: str) -> str:
-    """A job folder tied to the input ``location``, kept across runs for progress."""
-    return job_folder(spark, job, hashlib.sha256(location.encode()).hexdigest()[:16])
+    """A job folder tied to the input ``location`` and this code version, kept across runs
+    so progress survives restarts."""
+    key = hashlib.sha256(location.encode()).hexdigest()[:16]
+    return job_folder(spark, job, f"{key}-{_code_digest()}")
 
 
 def streaming_line_ingest(spark: SparkSession, location: str) -> DataFrame:
@@ -419,7 +432,7 @@ def streaming_line_ingest(spark: SparkSession, location: str) -> DataFrame:
 
 def streaming_monthly_gross_revenue(spark: SparkSession, location: str) -> DataFrame:
     """Stream the order-line files of ``location`` into monthly gross line revenue."""
-    folder = _stable_folder(spark, "streaming-monthly-gross-revenue-v2", location)
+    folder = _stable_folder(spark, "streaming-monthly-gross-revenue", location)
     line_streams.stream_monthly_gross_revenue(spark, location, location, f"{folder}/result",
                                               f"{folder}/checkpoint",
                                               file_pattern="order_lines*.parquet")
