@@ -463,3 +463,19 @@ def supplier_expense_yoy_by_region(spark: SparkSession, location: str) -> DataFr
     """Year-over-year change of summed supplier unit cost by month and supplier region."""
     return windows.metric_yoy(_models(spark, location), "total_expense", "month",
                               ["supplier__supplier_region"])
+
+
+def weekly_customers_by_region(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct buyers in the trailing seven days per day and buyer region."""
+    return windows.weekly_customers(_models(spark, location), "day", ["customer__customer_region"])
+
+
+def cumulative_revenue_ttm_hourly(spark: SparkSession, location: str) -> DataFrame:
+    """Trailing twelve-month gross order revenue at every hour point."""
+    return windows.cumulative_revenue_ttm(_models(spark, location), "hour")
+
+
+def return_rate_by_supplier_nation(spark: SparkSession, location: str) -> DataFrame:
+    """Returned lines, keyed lines and return rate per month and supplier nation."""
+    return _metric(spark, location, ["returned_lines", "keyed_lines", "return_rate"], "month",
+                   ["supplier__supplier_nation"])

@@ -46,7 +46,7 @@ class MetricSource(Protocol):
 @dataclass(frozen=True)
 class Metric:
     name: str
-    kind: str  # sum, average, count_distinct, ratio or difference
+    kind: str  # sum, count, count_true, average, count_distinct, ratio or difference
     fact: str | None = None  # orders or lines; None for metrics built from others
     column: str | None = None
     inputs: tuple[str, ...] = ()
@@ -66,6 +66,9 @@ METRICS: dict[str, Metric] = {m.name: m for m in (
     Metric("total_customers_1", "count_distinct", "orders", "customer_key"),
     Metric("order_count", "sum", "orders", "order_count"),
     Metric("average_revenue_per_customer", "ratio", inputs=("total_revenue", "total_customers")),
+    Metric("returned_lines", "count_true", "lines", "is_return"),
+    Metric("keyed_lines", "count", "lines", "order_item_key"),
+    Metric("return_rate", "ratio", inputs=("returned_lines", "keyed_lines")),
     Metric("total_profit", "difference", inputs=("total_revenue", "total_expense")),
 )}
 
@@ -229,8 +232,10 @@ def aggregate_fact(source: MetricSource, fact: str, metrics: list[Metric], grain
     for m in metrics:
         if m.kind in ("sum", "average"):
             partial_aggs[f"_sum_{m.column}"] = F.sum(m.column)
-        if m.kind == "average":
+        if m.kind in ("average", "count"):
             partial_aggs[f"_cnt_{m.column}"] = F.count(m.column)
+        if m.kind == "count_true":
+            partial_aggs[f"_true_{m.column}"] = F.count_if(F.col(m.column))
     if not partial_aggs:
         partial_aggs["_rows"] = F.count(F.lit(1))
 
@@ -248,8 +253,10 @@ def aggregate_fact(source: MetricSource, fact: str, metrics: list[Metric], grain
         for m in metrics:
             if m.kind in ("sum", "average"):
                 final[f"_sum_{m.column}"] = F.sum(f"_sum_{m.column}")
-            if m.kind == "average":
+            if m.kind in ("average", "count"):
                 final[f"_cnt_{m.column}"] = F.sum(f"_cnt_{m.column}")
+            if m.kind == "count_true":
+                final[f"_true_{m.column}"] = F.sum(f"_true_{m.column}")
             if m.kind == "count_distinct":
                 final[f"_dst_{m.column}"] = F.count_distinct(m.column)
         if not final:
@@ -260,8 +267,10 @@ def aggregate_fact(source: MetricSource, fact: str, metrics: list[Metric], grain
         for m in metrics:
             if m.kind in ("sum", "average"):
                 direct[f"_sum_{m.column}"] = F.sum(m.column)
-            if m.kind == "average":
+            if m.kind in ("average", "count"):
                 direct[f"_cnt_{m.column}"] = F.count(m.column)
+            if m.kind == "count_true":
+                direct[f"_true_{m.column}"] = F.count_if(F.col(m.column))
             if m.kind == "count_distinct":
                 direct[f"_dst_{m.column}"] = F.count_distinct(m.column)
         keyed = ([time_col] if time_col is not None else []) + [c.alias(n) for n, c in own.items()]
@@ -277,6 +286,10 @@ def aggregate_fact(source: MetricSource, fact: str, metrics: list[Metric], grain
         elif m.kind == "average":
             values.append(_safe_ratio(F.col(f"_sum_{m.column}"), F.col(f"_cnt_{m.column}"))
                           .alias(m.name))
+        elif m.kind == "count":
+            values.append(F.col(f"_cnt_{m.column}").cast("bigint").alias(m.name))
+        elif m.kind == "count_true":
+            values.append(F.col(f"_true_{m.column}").cast("bigint").alias(m.name))
         else:
             values.append(F.col(f"_dst_{m.column}").cast("bigint").alias(m.name))
     return agg.select(*group_names, *values)
