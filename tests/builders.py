@@ -1,4 +1,4 @@
-"""Small hand-built source tables for boundary tests."""
+"""Small hand-built source tables for boundary tests; every name, key and amount is made up."""
 
 from __future__ import annotations
 
