@@ -4,6 +4,8 @@ on rows built by each test (all values are made up for the tests)."""
 import datetime as dt
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from salesmart.operators import quality, reports
 from tests.builders import buyer, line, make_models, nation, offer, order, part, region, supplier
 
@@ -196,3 +198,10 @@ def test_tier_unit_example_as_table_diff(spark):
     diff = sorted(tuple(r) for r in quality.check_rows_equal(m.customer_tier, wrong).collect())
     assert [d for d in diff if d[2] == "missing"] == [(629, "tier2", "missing")] * 2
     assert sorted(d[0] for d in diff if d[2] == "surplus") == [1, 4, 26, 629]
+
+
+def test_freshness_with_expression_load_time(spark):
+    df = spark.createDataFrame([(1,)], "k int")
+    loaded = F.current_timestamp().cast("timestamp_ntz") - F.expr("INTERVAL 6 HOURS 18 MINUTES")
+    (r,) = quality.source_freshness(df, "static", loaded, 12).collect()
+    assert r.status == "pass" and abs(r.age_hours - 6.3) < 0.01
