@@ -1,0 +1 @@
+"""Structured Streaming jobs over arriving order-line files."""
