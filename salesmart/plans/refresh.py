@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import json
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -114,6 +115,23 @@ def refresh_marts(spark: SparkSession, static_location: str, run_folder: str,
     for name, entry in done.items():
         test_results[name] = json.loads(entry["tests"])
 
+    cached: list[DataFrame] = []
+    try:
+        _build_models(spark, run_folder, done, stored, test_results, overrides, models, run_tests,
+                      record, cached)
+    finally:
+        for frame in cached:
+            frame.unpersist()
+    return _finish(spark, run_folder, done, test_results, overrides, external_parts_path, sources)
+
+
+# Views that are joins: cached while the build runs, so their row count, their tests and
+# the tables built from them read one computation (Spark matches the plans to the cache).
+CACHED_VIEWS = ("order_items", "part_suppliers")
+
+
+def _build_models(spark, run_folder, done, stored, test_results, overrides, models, run_tests,
+                  record, cached) -> None:
     for spec in MODEL_SPECS:
         if spec.name in done:
             continue
@@ -126,6 +144,9 @@ def refresh_marts(spark: SparkSession, static_location: str, run_folder: str,
         frame = getattr(models(), spec.name)
         path = None
         if not spec.stored:
+            if spec.name in CACHED_VIEWS:
+                frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+                cached.append(frame)
             sinks.materialize_view(frame, spec.name)
         else:
             if spec.name == "dim_customers":
@@ -148,8 +169,6 @@ def refresh_marts(spark: SparkSession, static_location: str, run_folder: str,
         row_count = stored[spec.name].count() if spec.stored else frame.count()
         record(spec.name, spec.layer, "built", row_count, path, results)
 
-    return _finish(spark, run_folder, done, test_results, overrides, external_parts_path, sources)
-
 
 def _finish(spark, run_folder, done, test_results, overrides, external_parts_path, sources):
     rows = [(done[s.name]["layer"], s.name, done[s.name]["status"], done[s.name]["row_count"])
