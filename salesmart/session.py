@@ -1,13 +1,12 @@
 """Session settings and shared storage folders.
 
 Jobs that store tables or keep progress write under a shared folder that every
-executor can reach.  The folder is the session's ``spark.checkpoint.dir`` when
-the cluster names one, else the SQL warehouse folder, which a cluster points at
-shared storage as well.
+executor can reach, named by the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,11 +34,16 @@ def build_session(master: str | None = None, app_name: str = "salesmart",
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for stored tables and job progress."""
+    """The shared folder for stored tables and job progress.
+
+    It is ``spark.checkpoint.dir``.  A session on one machine may leave that unset and
+    then uses its SQL warehouse folder; on a cluster a missing setting is an error,
+    since a folder that only one machine sees would lose stored tables.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        folder = spark.sparkContext.getCheckpointDir()
-    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = spark.conf.get("spark.sql.warehouse.dir")
     return folder.rstrip("/")
 
