@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -27,7 +28,7 @@ BLOCK_TAGS = frozenset("""address article aside blockquote body button caption c
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN_TAGS = frozenset("head iframe noscript object script select style svg template textarea title".split())
 # An opening tag ends open elements of its own kind, as the HTML standard lets authors omit these end tags.
-ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
+ENDS_OPEN = {"body": {"head"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
              "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _NAME = re.compile(r"[a-z]+")
 
@@ -115,13 +116,18 @@ def page_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
-def block_features(block: Block) -> list[str]:
-    """Names of the features that hold for a block."""
-    words = block.text.split(" ")
-    share = block.linked / len(block.text)
-    return [*{f"in {name}" for name in block.path}, f"tag {block.path[-1] if block.path else ''}",
-            f"words {min(7, len(words).bit_length())}", f"links {round(4 * share) if share < 1 else 'only'}",
-            f"ends {block.text[-1] if block.text[-1] in '.!?:,' else 'open'}"]
+@lru_cache(100_000)
+def path_features(path: tuple[str, ...]) -> tuple[str, ...]:
+    """What stands above a block: each tag and each word of a class, id or role, and the last of them."""
+    return (*sorted({f"in {name}" for name in path}), f"last {path[-1] if path else ''}")
+
+
+def text_features(block: Block) -> tuple[str, ...]:
+    """Length in words, share of link text and last character of a block."""
+    share = min(1.0, block.linked / len(block.text))
+    last = block.text[-1]
+    return (f"words {min(7, (block.text.count(' ') + 1).bit_length())}", f"links {round(4 * share)}",
+            f"ends {last if last in '.!?:' else 'open'}")
 
 
 @dataclass
@@ -132,23 +138,30 @@ class BlockField:
     emit: np.ndarray  # features x 2
     step: np.ndarray  # label before x label
     begin: np.ndarray
+    known: dict[tuple[str, ...], tuple[float, float]] = field(default_factory=dict)
 
-    def scores(self, blocks: list[Block]) -> np.ndarray:
-        rows = [[self.index[f] for f in block_features(b) if f in self.index] for b in blocks]
-        return np.array([self.emit[r].sum(axis=0) for r in rows]).reshape(-1, 2)
+    def score(self, features: tuple[str, ...]) -> tuple[float, float]:
+        """Summed weights of some features; the same few combinations recur on most pages."""
+        if len(self.known) > 100_000:
+            self.known.clear()
+        rows = [self.index[f] for f in features if f in self.index]
+        self.known[features] = out = tuple(self.emit[rows].sum(axis=0).tolist())
+        return out
 
     def decode(self, blocks: list[Block]) -> list[bool]:
         """The likeliest labels of a page's blocks (Viterbi)."""
         if not blocks:
             return []
-        (a, b), back = self.begin, []
+        (a, b), back = self.begin.tolist(), []
         (stay_a, to_b), (to_a, stay_b) = self.step.tolist()
-        for at, (x, y) in enumerate(self.scores(blocks).tolist()):
+        for at, block in enumerate(blocks):
+            above, own = path_features(block.path), text_features(block)
+            x, y = self.known.get(above) or self.score(above)
+            v, w = self.known.get(own) or self.score(own)
             if at:
-                from_b, from_a = b + to_a > a + stay_a, a + to_b > b + stay_b
-                back.append((int(from_b), int(not from_a)))
+                back.append((int(b + to_a > a + stay_a), int(a + to_b <= b + stay_b)))
                 a, b = max(a + stay_a, b + to_a), max(a + to_b, b + stay_b)
-            a, b = a + x, b + y
+            a, b = a + x + v, b + y + w
         labels = [int(b > a)]
         for before in reversed(back):
             labels.append(before[labels[-1]])
@@ -159,40 +172,49 @@ def train_field(pages: list[tuple[list[Block], list[bool]]], rounds: int = 60, r
                 shrink: float = 1e-3) -> BlockField:
     """Maximise the likelihood of the labels by gradient steps scaled per weight (Adagrad).
 
-    Forward and backward sums give each page's exact expected feature counts.
+    Forward and backward sums, over all pages at once, give the exact expected feature counts.
     """
-    names = sorted({f for blocks, _ in pages for b in blocks for f in block_features(b)})
-    field = BlockField({f: i for i, f in enumerate(names)}, np.zeros((len(names), 2)), np.zeros((2, 2)), np.zeros(2))
-    rows = [[[field.index[f] for f in block_features(b)] for b in blocks] for blocks, _ in pages]
-    weights = [field.emit, field.step, field.begin]
+    pages = [page for page in pages if page[0]]
+    listed = [[{*path_features(b.path), *text_features(b)} for b in blocks] for blocks, _ in pages]
+    names = sorted({f for page in listed for features in page for f in features})
+    index = {f: i for i, f in enumerate(names)}
+    longest = max(map(len, listed), default=0)
+    has = np.zeros((longest, len(pages), len(names)))
+    real = np.zeros((longest, len(pages), 1))
+    truth = np.zeros((longest, len(pages), 2))
+    for p, (page, (_, labels)) in enumerate(zip(listed, pages)):
+        for i, (features, label) in enumerate(zip(page, labels)):
+            has[i, p, [index[f] for f in features]] = 1
+            truth[i, p, int(label)] = real[i, p] = 1
+    weights = [np.zeros((len(names), 2)), np.zeros((2, 2)), np.zeros(2)]
     squares = [np.full_like(w, 1e-6) for w in weights]
-    for _ in range(rounds):
-        slopes = [-shrink * len(pages) * w for w in weights]
-        for features, (_, labels) in zip(rows, pages):
-            emit = np.array([field.emit[r].sum(axis=0) for r in features])
-            n = len(emit)
-            ahead, behind = np.zeros((n, 2)), np.zeros((n, 2))
-            ahead[0] = field.begin + emit[0]
-            for i in range(1, n):
-                ahead[i] = np.logaddexp(*(ahead[i - 1][:, None] + field.step)) + emit[i]
-            for i in range(n - 2, -1, -1):
-                behind[i] = np.logaddexp(*(field.step + emit[i + 1] + behind[i + 1]).T)
-            total = np.logaddexp(*ahead[-1])
-            wrong = np.eye(2)[np.array(labels, dtype=int)] - np.exp(ahead + behind - total)
-            for r, w in zip(features, wrong):
-                slopes[0][r] += w
-            slopes[2] += wrong[0]
-            for i in range(1, n):
-                slopes[1] -= np.exp(ahead[i - 1][:, None] + field.step + emit[i] + behind[i] - total)
-                slopes[1][int(labels[i - 1]), int(labels[i])] += 1
+    flat = has.reshape(-1, len(names))
+    for _ in range(rounds if pages else 0):
+        emit_weights, step, begin = weights
+        emit = (flat @ emit_weights).reshape(longest, len(pages), 2)
+        ahead, behind = emit.copy(), np.zeros_like(emit)
+        ahead[0] += begin
+        for i in range(1, longest):
+            moved = np.logaddexp.reduce(ahead[i - 1][:, :, None] + step, axis=1) + emit[i]
+            ahead[i] = np.where(real[i] > 0, moved, ahead[i - 1])  # a page that has ended keeps its sums
+        for i in range(longest - 2, -1, -1):
+            moved = np.logaddexp.reduce(step + (emit[i + 1] + behind[i + 1])[:, None, :], axis=2)
+            behind[i] = np.where(real[i + 1] > 0, moved, 0)
+        total = np.logaddexp.reduce(ahead[-1], axis=1)[:, None]
+        wrong = (truth - np.exp(ahead + behind - total)) * real
+        pairs = np.exp(ahead[:-1, :, :, None] + step + (emit + behind)[1:, :, None, :] - total[:, :, None]) * real[1:, :, :, None]
+        seen = truth[:-1, :, :, None] * truth[1:, :, None, :]
+        slopes = [flat.T @ wrong.reshape(-1, 2), (seen - pairs).sum(axis=(0, 1)), wrong[0].sum(axis=0)]
         for w, g, s in zip(weights, slopes, squares):
+            g -= shrink * len(pages) * w
             s += g * g
             w += rate * g / np.sqrt(s)
-    return field
+    return BlockField(index, *weights)
 
 
-def extract_text(pages: DataFrame, field: BlockField, key: str = "page_id", html: str = "html") -> DataFrame:
-    """Return ``page_id`` and ``text`` for every row: the main text blocks in page order, joined by a blank.
+def extract_text(pages: DataFrame, model: BlockField, key: str = "page_id", url: str = "url",
+                 html: str = "html") -> DataFrame:
+    """Return ``page_id``, ``url`` and ``text`` for every row: the main text blocks in page order, joined by a blank.
 
     A null, empty or wholly secondary page has an empty text.  White space inside a block becomes one
     blank and character references are decoded; nothing is cut off.  Repeated rows and null keys are
@@ -203,8 +225,10 @@ def extract_text(pages: DataFrame, field: BlockField, key: str = "page_id", html
             texts = []
             for page in batch["html"].to_pylist():
                 blocks = page_blocks(page)
-                texts.append(" ".join(b.text for b, main in zip(blocks, field.decode(blocks)) if main))
-            yield pa.record_batch([batch["page_id"], pa.array(texts, pa.string())], names=["page_id", "text"])
+                texts.append(" ".join(b.text for b, main in zip(blocks, model.decode(blocks)) if main))
+            yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())],
+                                  names=["page_id", "url", "text"])
 
-    rows = pages.select(F.col(key).alias("page_id"), F.coalesce(F.col(html), F.lit("")).alias("html"))
-    return rows.mapInArrow(extract, f"page_id {rows.schema['page_id'].dataType.simpleString()}, text string")
+    rows = pages.select(F.col(key).alias("page_id"), F.col(url).alias("url"),
+                        F.coalesce(F.col(html), F.lit("")).alias("html"))
+    return rows.mapInArrow(extract, f"page_id {rows.schema['page_id'].dataType.simpleString()}, url string, text string")

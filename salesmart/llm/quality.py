@@ -153,3 +153,13 @@ def score_quality(docs: DataFrame, forest: Forest, key: str = "doc_id", text: st
 
     rows = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     return rows.mapInArrow(score, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
+
+
+def keep_good(docs: DataFrame, forest: Forest, least: float, text: str = "text") -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text scores ``least`` or more."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, text):
+            x = np.array([text_statistics(t or "") for t in batch[text].to_pylist()], dtype=float)
+            yield batch.filter(pa.array(forest.score(x) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import (bpe_automaton, exact_dedup, quality, source_mix, token_files, url_filter, vector_search)
+from salesmart.llm import (bpe_automaton, exact_dedup, html_text, near_copies, page_layouts, quality, source_mix,
+                           token_files, url_filter, vector_search)
 from salesmart.session import fresh_folder
 
 # Host, path and verdict of the rules that decide which crawled sites are read.
@@ -76,3 +77,15 @@ def byte_pair_round_trip(spark: SparkSession, location: str) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def near_copy_groups(spark: SparkSession, location: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return near_copies.near_copy_groups(_table(spark, location, "documents"))
+
+
+def page_main_text(spark: SparkSession, location: str) -> DataFrame:
+    """The main text of each page."""
+    pages = _table(spark, location, "pages")
+    texts = html_text.extract_text(pages, html_text.train_field(page_layouts.labelled_pages()))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
