@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int
         lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(lengths, dtype=np.int64) // most_bytes
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
-        for start, end in zip(cuts, cuts[1:]):
+        for start, end in pairwise(cuts):
             if end > start:
                 yield batch.slice(start, end - start)
 
@@ -27,3 +28,28 @@ def int_lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     """A list column whose rows are ``values`` cut at ``ends``."""
     offsets = np.concatenate([[0], ends]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int32, copy=False)))
+
+
+def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[dict]]:
+    """Groups of rows with equal ``key`` from sorted batches, as numpy arrays (lists for binary columns).
+
+    Yields the groups that each batch completes.  Keys are never null.
+    """
+    kept: pa.Table | None = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        kept = pa.concat_tables([kept, rows]) if kept else rows
+        keys = kept[key].to_numpy()
+        if len(keys) and keys[0] != keys[-1]:
+            last = int(np.searchsorted(keys, keys[-1]))
+            yield _cut(kept.slice(0, last), keys[:last])
+            kept = kept.slice(last)
+    if kept:
+        yield _cut(kept, kept[key].to_numpy())
+
+
+def _cut(rows: pa.Table, keys: np.ndarray) -> list[dict]:
+    columns = {name: column.to_pylist() if pa.types.is_binary(column.type) else column.to_numpy()
+               for name, column in zip(rows.column_names, rows.columns)}
+    cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
+    return [{name: values[a:b] for name, values in columns.items()} for a, b in pairwise(cuts)]

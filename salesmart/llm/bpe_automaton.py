@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -28,7 +29,7 @@ SPACE = "\t-\r \x85\xa0  -     　"
 # before the last blank of a run.
 STRETCH = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # Encoded stretches that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 500_000
 # A run of these after a letter, at the end of a stretch, is a word of its own for the pre-tokenizer.
 MARKS = ".,;:!?%$#*&|-)"
 
@@ -54,9 +55,16 @@ class MergeAutomaton:
         self.cuts: dict[int, int] = {}  # packed pair of tokens -> gadget that cut the path
         self.open: dict[int, bool] = {}  # packed pair -> whether the finished automaton has the arc
         self.labels = {c: labels[c] for c in byte_alphabet() if c in labels}
-        self.longest = 1
         for number, (u, v) in enumerate(merges):
             self._add_gadget(number, u, v, labels[u + v])
+        self.size = [0] * size
+        self.spelling: dict = {}  # a tree of characters; each leads to (deeper characters, token or -1)
+        for label, token in sorted(self.labels.items(), key=lambda x: len(x[0])):
+            self.size[token] = len(label)
+            node = self.spelling
+            for c in label[:-1]:
+                node = node.setdefault(c, ({}, -1))[0]
+            node[label[-1]] = (node.get(label[-1], ({},))[0], token)
 
     def _add_gadget(self, number: int, u: str, v: str, token: int) -> None:
         first, second = self.labels.get(u), self.labels.get(v)
@@ -66,7 +74,6 @@ class MergeAutomaton:
         if u + v not in self.labels:
             self.labels[u + v] = token
             self.made[token], self.first[token], self.second[token] = number, first, second
-            self.longest = max(self.longest, len(u + v))
 
     def _arc(self, state: int, token: int, before: int = 1 << 62) -> bool:
         """Whether ``token`` can follow ``state`` once all gadgets numbered under ``before`` are in."""
@@ -91,32 +98,39 @@ class MergeAutomaton:
         The longest arc is tried first.  Every prefix has one path at most, so a position from which
         no arc leads on is never entered again, and the time grows with the length of the word.
         """
-        labels, known, n = self.labels, self.open, len(word)
+        known, size, n = self.open, self.size, len(word)
         ids: list[int] = []
-        starts: list[int] = []
+        untried: list[list[int]] = []  # for each step taken, the shorter arcs
         dead: set[int] = set()
-        at, end = 0, min(n, self.longest)
+        at, choices = 0, None
         while at < n:
-            while end > at:
-                token = labels.get(word[at:end])
-                if token is not None and end not in dead:
-                    if not ids:
+            if choices is None:
+                choices, node = [], self.spelling
+                for c in word[at:]:
+                    entry = node.get(c)
+                    if entry is None:
                         break
+                    node, token = entry
+                    if token >= 0:
+                        choices.append(token)
+            while choices:
+                token = choices.pop()
+                if ids:
                     step = ids[-1] << 32 | token
                     follows = known.get(step)
                     if follows is None:
                         follows = known[step] = self._arc(ids[-1], token)
-                    if follows:
-                        break
-                end -= 1
-            if end > at:
+                    if not follows or at + size[token] in dead:
+                        continue
+                elif size[token] in dead:
+                    continue
                 ids.append(token)
-                starts.append(at)
-                at, end = end, min(n, end + self.longest)
+                untried.append(choices)
+                at, choices = at + size[token], None
+                break
             else:
                 dead.add(at)
-                ids.pop()
-                at, end = starts.pop(), at - 1
+                at, choices = at - size[ids.pop()], untried.pop()
         return ids
 
 
@@ -132,14 +146,15 @@ class TextCoder(dict):
         self.split = Tokenizer.from_file(file).pre_tokenizer.pre_tokenize_str
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.marks = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self.alphabet = byte_alphabet()
-        value = {c: b for b, c in enumerate(self.alphabet)}
+        self.alphabet = dict(enumerate(byte_alphabet()))
+        value = {c: b for b, c in self.alphabet.items()}
         self.bytes = {i: bytes(value[c] for c in s) for s, i in spec["model"]["vocab"].items() if s not in self.special}
         self.bytes |= {i: s.encode() for s, i in self.special.items()}
 
     def __missing__(self, stretch: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
+        if len(self.automaton.open) >= 2 * REMEMBERED:
             self.automaton.open.clear()
         word = stretch.rstrip(MARKS)
         if not word.removeprefix(" ").isalpha():
@@ -149,12 +164,12 @@ class TextCoder(dict):
             self[stretch] = out
             return out
         else:
-            ids = self.automaton.encode("".join(map(self.alphabet.__getitem__, word.encode())))
-        self[stretch] = out = np.array(ids, dtype="<i4").tobytes()
+            ids = self.automaton.encode(word.encode().decode("latin-1").translate(self.alphabet))
+        self[stretch] = out = array("i", ids).tobytes()
         return out
 
     def encode(self, text: str) -> bytes:
-        """Ids of ``text`` as little-endian 32-bit integers."""
+        """Ids of ``text`` as 32-bit integers."""
         if not self.special or not any(mark in text for mark in self.special):
             return b"".join([self[s] for s in STRETCH.findall(text)])
         return b"".join(np.array([self.special[part]], dtype="<i4").tobytes() if part in self.special

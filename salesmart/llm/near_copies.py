@@ -6,9 +6,9 @@ A document is the set of its word shingles.  Two kinds of pivots divide the spac
   come first, so its home region is that of its rarest shingle.  The boundary windows follow from the
   distance limit: two sets within it share one of the few rarest shingles of both, so copies of a
   document go to these regions and no others.
-* Inside a region documents are pivots in turn, largest first.  Counts of shingles by hash bucket are
-  distances to fixed sets, and by the triangle inequality their differences bound the distance of two
-  documents from below.  Only pairs within the bound are compared on their full sets.
+* Inside a region documents are pivots in turn, largest first.  By the triangle inequality sizes, which
+  are distances to the empty set, and parities of the shingles in each hash bucket bound the distance
+  of two documents from below.  Only pairs within the bound are compared on their full sets.
 
 Regions are joined twice: first each document with one pivot, then whatever the links found so far
 leave apart.  Pairs that are already in one group need no comparison, so a region of n near copies
@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.batches import text_slices
+from salesmart.llm.batches import runs, text_slices
 from salesmart.llm.components import connected
 from salesmart.llm.storage import stored
 
@@ -73,12 +73,14 @@ def shingle_sets(texts: pa.Array, words: int = 5) -> list[np.ndarray]:
     return sets
 
 
-def bucket_counts(shingles: np.ndarray) -> bytes:
-    """Number of shingles in each hash bucket, at most 255; about four shingles to a bucket."""
-    bits = max(0, (len(shingles) // 4).bit_length())
-    counts = np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(shingles), int),
-                         minlength=1 << bits)
-    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+def bucket_parity(shingles: np.ndarray) -> bytes:
+    """A bit for each hash bucket that holds an odd number of shingles; two to four buckets a shingle.
+
+    Two sets differ in at least as many shingles as these bits differ.
+    """
+    buckets = max(64, 1 << (2 * len(shingles)).bit_length())
+    counts = np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
 
 class FrequentCounter:
@@ -122,7 +124,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = batch["doc_id"].type
         empty = pa.nulls(len(sets), pa.int64())
         yield pa.record_batch([batch["doc_id"], pa.array(list(map(len, sets)), pa.int64()), pa.array(map(set_id, sets), pa.int64()),
-                               pa.array(map(bucket_counts, sets), pa.binary()), empty, empty], names=names)
+                               pa.array(map(bucket_parity, sets), pa.binary()), empty, empty], names=names)
     values, counts = seen.frequent()
     empty = pa.nulls(len(values), pa.int64())
     yield pa.record_batch([pa.nulls(len(values), kind), empty, empty, pa.nulls(len(values), pa.binary()),
@@ -161,71 +163,85 @@ def _windows(percent: int, frequent):
     return send
 
 
-class _Members:
-    """Documents of one region with their bucket counts, for bounds on their distances."""
-
-    def __init__(self, rows: pd.DataFrame, percent: int):
-        self.ids, self.n, self.percent = rows["set_id"].to_numpy(), rows["n"].to_numpy(), percent
-        self.width = rows["buckets"].map(len).to_numpy()
-        self.counts = {w: np.stack([np.frombuffer(b, np.uint8) for b in rows["buckets"][self.width == w]]).astype(np.int16)
-                       for w in np.unique(self.width)}
-        self.place = np.zeros(len(rows), int)
-        for w in self.counts:
-            self.place[self.width == w] = np.arange((self.width == w).sum())
-
-    def near(self, pivot: int, others: np.ndarray) -> np.ndarray:
-        """Those of ``others`` that may lie within the limit of ``pivot``."""
-        low, high = np.minimum(self.n[others], self.n[pivot]), np.maximum(self.n[others], self.n[pivot])
-        others = others[100 * low >= self.percent * high]
-        found = []
-        own = self.counts[self.width[pivot]][self.place[pivot]]
-        for w in np.unique(self.width[others]):
-            part = others[self.width[others] == w]
-            theirs, mine = self.counts[w][self.place[part]], own
-            # Saturated counts are not comparable after adding buckets up, so they give no bound.
-            sure = not (len(mine) != w and (mine.max() == 255 or theirs.max() == 255))
-            if len(mine) > w:
-                mine = mine.reshape(w, -1).sum(axis=1)
-            elif len(mine) < w:
-                theirs = theirs.reshape(len(part), len(mine), -1).sum(axis=2)
-            apart = np.abs(theirs - mine).sum(axis=1, dtype=np.int64) if sure else np.zeros(len(part))
-            found.append(part[(100 + self.percent) * apart <= (100 - self.percent) * (self.n[part] + self.n[pivot])])
-        return np.concatenate(found) if found else others[:0]
-
-
-def _pair_rows(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
-    a, b = (np.concatenate(x) if pairs else np.zeros(0, np.int64) for x in (zip(*pairs) if pairs else ((), ())))
-    return pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+class _Region:
+    """Documents that meet in one region, largest first, with bounds on their distances."""
+
+    def __init__(self, ids: np.ndarray, n: np.ndarray, buckets: list[bytes], percent: int):
+        self.ids, self.n, self.percent = ids, n, percent
+        # The number of buckets follows from the size, so equal widths lie together.
+        widths = np.fromiter(map(len, buckets), int, len(buckets))
+        starts = [0, *(np.flatnonzero(np.diff(widths)) + 1).tolist(), len(widths)]
+        self.parts = [(a, b, np.frombuffer(b"".join(buckets[a:b]), np.uint64).reshape(b - a, -1))
+                      for a, b in pairwise(starts)]
+        # The last document that is large enough to be near each one.
+        self.reach = np.searchsorted(-100 * n, -percent * n, side="right")
+
+    def near(self, pivot: int) -> np.ndarray:
+        """Smaller documents that may lie within the limit of ``pivot``."""
+        reach, found, own = self.reach[pivot], [], None
+        for start, end, counts in self.parts:
+            if start <= pivot < end:
+                own = counts[pivot - start]
+            low, high = max(start, pivot + 1), min(end, reach)
+            if low >= high or own is None:
+                continue
+            theirs, mine = counts[low - start:high - start], own
+            while len(mine) > theirs.shape[1]:
+                mine = mine[:len(mine) // 2] ^ mine[len(mine) // 2:]
+            apart = np.bitwise_count(theirs ^ mine).sum(axis=1, dtype=np.int64)
+            both = self.n[low:high] + self.n[pivot]
+            found.append(low + np.flatnonzero((100 + self.percent) * apart <= (100 - self.percent) * both))
+        return np.concatenate(found) if found else np.zeros(0, int)
+
+
+def _pair_batch(pairs: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    a, b = map(np.concatenate, zip(*pairs)) if pairs else (np.zeros(0, np.int64),) * 2
+    once = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b)], axis=1), axis=0)
+    return pa.record_batch([pa.array(once[:, 0]), pa.array(once[:, 1])], names=["a", "b"])
 
 
 def _to_pivots(percent: int):
     """Pair each member of a region with the first pivot that it may be near to."""
-    def pair(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["n", "set_id"], ascending=False, ignore_index=True)
-        members, left, pairs = _Members(rows, percent), np.arange(len(rows)), []
-        while len(left) > 1:
-            near = members.near(left[0], left[1:])
-            pairs.append((np.full(len(near), members.ids[left[0]]), members.ids[near]))
-            left = np.setdiff1d(left[1:], near, assume_unique=True)
-        return _pair_rows(pairs)
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in runs(batches, "region"):
+            pairs = []
+            for rows in groups:
+                region = _Region(rows["set_id"], rows["n"], rows["buckets"], percent)
+                left = np.ones(len(region.ids), bool)
+                for pivot in range(len(left) - 1):
+                    if left[pivot] and region.reach[pivot] > pivot + 1:
+                        near = region.near(pivot)
+                        near = near[left[near]]
+                        left[near] = False
+                        pairs.append((np.full(len(near), region.ids[pivot]), region.ids[near]))
+            yield _pair_batch(pairs)
     return pair
 
 
 def _across(percent: int):
     """Pair the members of a region that may be near each other but are in different groups."""
-    def pair(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["n", "set_id"], ascending=False, ignore_index=True)
-        members, group, block, pairs = _Members(rows, percent), rows["component"].to_numpy(), rows["block"].to_numpy(), []
-        two = block.min() != block.max()
-        for i in range(len(rows) - 1):
-            later = np.arange(i + 1, len(rows))
-            later = later[(group[later] != group[i]) & ((block[later] != block[i]) | (not two))]
-            near = members.near(i, later)
-            pairs.append((np.full(len(near), members.ids[i]), members.ids[near]))
-        return _pair_rows(pairs)
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for groups in runs(batches, "region"):
+            pairs = []
+            for rows in groups:
+                region = _Region(rows["set_id"], rows["n"], rows["buckets"], percent)
+                group, block = rows["component"], rows["block"]
+                two = block.min() != block.max()  # pairs inside a block meet where the block is alone
+                for pivot in range(len(group) - 1):
+                    if region.reach[pivot] > pivot + 1:
+                        near = region.near(pivot)
+                        near = near[(group[near] != group[pivot]) & ((block[near] != block[pivot]) | (not two))]
+                        pairs.append((np.full(len(near), region.ids[pivot]), region.ids[near]))
+            yield _pair_batch(pairs)
     return pair
 
 
+def _meet(members: DataFrame, *keys: str) -> DataFrame:
+    """Bring the members of each region together, largest first, under one number for ``keys``."""
+    return (members.withColumn("region", F.xxhash64(*keys)).repartition("region")
+            .sortWithinPartitions("region", F.desc("n"), "set_id"))
+
+
 def _compare(percent: int):
     """Keep the pairs whose sets are within the limit."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,19 +287,23 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id", te
     members = regions.join(classes.select("set_id", "buckets"), "set_id")
     blocks = F.ceil(F.count(F.lit(1)).over(whole) / BLOCK).cast("int")
     dealt = members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
-    pairs = stored(dealt.groupBy("region", "block").applyInPandas(_to_pivots(percent), "a long, b long").distinct(), "pairs")
+    pairs = stored(_meet(dealt, "region", "block").select("region", "set_id", "n", "buckets")
+                   .mapInArrow(_to_pivots(percent), "a long, b long").distinct(), "pairs")
     links = stored(_within(rows, classes, pairs, percent), "links")
     groups = connected(links)
 
     grouped = regions.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
         "component", F.coalesce("component", "set_id"))
     apart = (grouped.withColumn("open", F.min("component").over(whole) != F.max("component").over(whole))
-             .withColumn("blocks", blocks).where("open").drop("open")
+             .withColumn("blocks", blocks).withColumn("members", F.count(F.lit(1)).over(whole))
+             .where("open and members > 2")  # two members have met already
              .join(classes.select("set_id", "buckets"), "set_id")
              .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other")))
-    more = stored(apart.groupBy("region", "first", "second").applyInPandas(_across(percent), "a long, b long").distinct()
+    more = stored(_meet(apart, "region", "first", "second")
+                  .select("region", "set_id", "n", "buckets", "component", "block")
+                  .mapInArrow(_across(percent), "a long, b long").distinct()
                   .join(pairs, ["a", "b"], "left_anti"), "pairs")
     groups = connected(links.union(_within(rows, classes, more, percent)))
 
