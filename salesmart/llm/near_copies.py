@@ -10,9 +10,9 @@ A document is the set of its word shingles.  Two kinds of pivots divide the spac
   are distances to the empty set, and parities of the shingles in each hash bucket bound the distance
   of two documents from below.  Only pairs within the bound are compared on their full sets.
 
-Regions are joined twice: first each document with one pivot, then whatever the links found so far
-leave apart.  Pairs that are already in one group need no comparison, so a region of n near copies
-costs n comparisons, not n * n.
+The join is repeated on what its first pass leaves apart.  First each document meets one pivot, which
+puts most near copies in one group.  Groups that may still hold a link then form families, and each
+family is joined on its full sets, skipping pairs that are in one group by then.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ from salesmart.llm.storage import stored
 FREQUENT = 1_000_000
 # Members of a region that meet in one task.
 BLOCK = 1024
+# Hash buckets of keys that tell which texts are read again.
+KEY_BUCKETS = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -218,22 +220,65 @@ def _to_pivots(percent: int):
     return pair
 
 
-def _across(percent: int):
-    """Pair the members of a region that may be near each other but are in different groups."""
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for groups in runs(batches, "region"):
+class _Groups:
+    """Groups of one region or family as links merge them."""
+
+    def __init__(self) -> None:
+        self.above: dict[int, int] = {}
+
+    def top(self, x: int) -> int:
+        while (up := self.above.get(x, x)) != x:
+            self.above[x] = self.above.get(up, up)
+            x = up
+        return x
+
+    def join(self, x: int, y: int) -> bool:
+        """Merge two groups; false if they were one."""
+        x, y = self.top(x), self.top(y)
+        self.above[max(x, y)] = min(x, y)
+        return x != y
+
+
+def _families(percent: int):
+    """Link the groups of a region that have members which may be near each other."""
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for regions in runs(batches, "region"):
             pairs = []
-            for rows in groups:
-                region = _Region(rows["set_id"], rows["n"], rows["buckets"], percent)
-                group, block = rows["component"], rows["block"]
-                two = block.min() != block.max()  # pairs inside a block meet where the block is alone
+            for rows in regions:
+                region, merged = _Region(rows["set_id"], rows["n"], rows["buckets"], percent), _Groups()
+                group = rows["component"]
                 for pivot in range(len(group) - 1):
                     if region.reach[pivot] > pivot + 1:
-                        near = region.near(pivot)
-                        near = near[(group[near] != group[pivot]) & ((block[near] != block[pivot]) | (not two))]
-                        pairs.append((np.full(len(near), region.ids[pivot]), region.ids[near]))
+                        pairs += [(group[[pivot]], np.array([g])) for g in np.unique(group[region.near(pivot)])
+                                  if merged.join(int(group[pivot]), int(g))]
             yield _pair_batch(pairs)
-    return pair
+    return link
+
+
+def _join_family(percent: int):
+    """Compare the full sets of a family's documents until its groups are merged or known to be apart."""
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for families in runs(batches, "region"):
+            pairs = []
+            for rows in families:
+                region, merged = _Region(rows["set_id"], rows["n"], rows["buckets"], percent), _Groups()
+                group = rows["component"].tolist()
+                sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+                for pivot in range(len(group) - 1):
+                    for other in region.near(pivot) if region.reach[pivot] > pivot + 1 else ():
+                        if (merged.top(group[pivot]) != merged.top(group[other])
+                                and _linked(sets[pivot], sets[other], percent)):
+                            merged.join(group[pivot], group[other])
+                            pairs.append((region.ids[[pivot]], region.ids[[other]]))
+            yield _pair_batch(pairs)
+    return join
+
+
+def _linked(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share at least ``percent`` percent of their union."""
+    at = np.minimum(np.searchsorted(x, y), len(x) - 1)
+    both = int((x[at] == y).sum())
+    return 100 * both >= percent * (len(x) + len(y) - both)
 
 
 def _meet(members: DataFrame, *keys: str) -> DataFrame:
@@ -248,9 +293,7 @@ def _compare(percent: int):
         for batch in batches:
             keep = []
             for x, y in zip(batch["set_a"], batch["set_b"]):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                both = len(x) + len(y) - len(np.unique(np.concatenate([x, y])))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
+                keep.append(_linked(*(np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)), percent))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return compare
 
@@ -283,29 +326,35 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id", te
                      .withColumn("same", F.sum(F.xxhash64("set_id").cast("decimal(20,0)")).over(whole))
                      .where("others").select(F.xxhash64("same").alias("region"), "set_id", "n").distinct(), "regions")
     classes = stored(described.where("n > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.any_value("buckets").alias("buckets")), "sets")
+        F.min("doc_id").alias("doc_id"), F.any_value("buckets").alias("buckets"),
+        F.any_value("n").cast("int").alias("n")), "sets")
     members = regions.join(classes.select("set_id", "buckets"), "set_id")
     blocks = F.ceil(F.count(F.lit(1)).over(whole) / BLOCK).cast("int")
     dealt = members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
     pairs = stored(_meet(dealt, "region", "block").select("region", "set_id", "n", "buckets")
                    .mapInArrow(_to_pivots(percent), "a long, b long").distinct(), "pairs")
-    links = stored(_within(rows, classes, pairs, percent), "links")
-    groups = connected(links)
-
-    grouped = regions.join(groups.withColumnRenamed("id", "set_id"), "set_id", "left").withColumn(
-        "component", F.coalesce("component", "set_id"))
-    apart = (grouped.withColumn("open", F.min("component").over(whole) != F.max("component").over(whole))
-             .withColumn("blocks", blocks).withColumn("members", F.count(F.lit(1)).over(whole))
-             .where("open and members > 2")  # two members have met already
-             .join(classes.select("set_id", "buckets"), "set_id")
-             .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-             .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other")))
-    more = stored(_meet(apart, "region", "first", "second")
-                  .select("region", "set_id", "n", "buckets", "component", "block")
-                  .mapInArrow(_across(percent), "a long, b long").distinct()
-                  .join(pairs, ["a", "b"], "left_anti"), "pairs")
-    groups = connected(links.union(_within(rows, classes, more, percent)))
+    ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    sets = _full_sets(rows, classes.join(ends, "set_id"))
+    links = stored(pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("set_a")), "a")
+                   .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("set_b")), "b")
+                   .select("a", "b", "set_a", "set_b").mapInArrow(_compare(percent), "a long, b long"), "links")
+    groups = stored(classes.select("set_id").join(connected(links).withColumnRenamed("id", "set_id"), "set_id", "left")
+                    .select("set_id", F.coalesce("component", "set_id").alias("component")), "groups")
+
+    apart = (_in_blocks(regions.join(groups, "set_id")
+                        .withColumn("open", F.min("component").over(whole) != F.max("component").over(whole))
+                        .withColumn("members", F.count(F.lit(1)).over(whole))
+                        .where("open and members > 2"))  # two members have met already
+             .join(classes.select("set_id", "buckets"), "set_id"))
+    families = connected(_meet(apart, "region", "first", "second").select("region", "set_id", "n", "buckets", "component")
+                         .mapInArrow(_families(percent), "a long, b long"))
+    relatives = stored(groups.join(families.select(F.col("id").alias("component"), F.col("component").alias("region")), "component")
+                       .join(classes, "set_id"), "relatives")
+    members = _in_blocks(relatives).join(_full_sets(rows, relatives), "set_id")
+    more = (_meet(members, "region", "first", "second")
+            .select("region", "set_id", "n", "buckets", "component", "shingles")
+            .mapInArrow(_join_family(percent), "a long, b long"))
+    groups = connected(links.union(more))
 
     named = (classes.select("set_id", "doc_id").join(groups.withColumnRenamed("id", "set_id"), "set_id")
              .withColumn("component_id", F.min("doc_id").over(Window.partitionBy("component")))
@@ -315,16 +364,26 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id", te
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "smallest", "doc_id").alias("component_id")))
 
 
-def _within(rows: DataFrame, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs of sets that full comparison confirms."""
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Deal the members of large regions into blocks, and each block to its meetings with all blocks."""
+    size = F.count(F.lit(1)).over(Window.partitionBy("region"))
+    return (members.withColumn("blocks", F.ceil(size / BLOCK).cast("int"))
+            .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("first", F.least("block", "other")).withColumn("second", F.greatest("block", "other"))
+            .drop("blocks", "block", "other"))
+
+
+def _full_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``set_id`` and ``shingles`` of the documents in ``wanted``, each read from one text."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             sets = [s.tobytes() for s in shingle_sets(batch["text"])]
             yield pa.record_batch([batch["set_id"], pa.array(sets, pa.binary())], names=["set_id", "shingles"])
 
-    asked = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    wanted = stored(classes.select("set_id", "doc_id").join(asked, "set_id"), "wanted")
-    sets = stored(rows.join(wanted, "doc_id").select("set_id", "text").mapInArrow(read, "set_id long, shingles binary"), "sets")
-    return (pairs.join(sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("set_a")), "a")
-            .join(sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("set_b")), "b")
-            .select("a", "b", "set_a", "set_b").mapInArrow(_compare(percent), "a long, b long"))
+    wanted = stored(wanted.select("set_id", "doc_id"), "wanted")
+    # At most KEY_BUCKETS numbers.  They keep most other texts out of the shuffle that the join may need.
+    bucket = F.pmod(F.xxhash64("doc_id"), F.lit(KEY_BUCKETS)).alias("bucket")
+    few = rows.withColumn("bucket", bucket).join(F.broadcast(wanted.select(bucket).distinct()), "bucket", "left_semi")
+    return stored(few.join(wanted, "doc_id").select("set_id", "text")
+                  .mapInArrow(read, "set_id long, shingles binary"), "sets")
