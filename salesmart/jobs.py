@@ -8,11 +8,10 @@ These are the entry points a scheduler calls; the work itself lives in
 from __future__ import annotations
 
 import datetime as dt
-import functools
 import hashlib
-import pathlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.operators import metrics, quality, reports, windows
 from salesmart.plans import data_tests, exports, incremental, refresh
@@ -323,6 +322,15 @@ def returned_orders_threshold(spark: SparkSession, location: str) -> DataFrame:
     return quality.returned_orders_threshold(_models(spark, location).agg_returned_orders_by_month)
 
 
+def check_rows_equal(spark: SparkSession, location: str) -> DataFrame:
+    """Priced lines that the line fact lacks or holds more than once."""
+    m = _models(spark, location)
+    columns = ["order_item_key", "part_key", "supplier_key", "gross_item_sales_amount"]
+    differing = quality.check_rows_equal(m.fct_order_items, m.order_items.select(*columns))
+    return differing.select(F.col("diff").alias("difference"), "order_item_key", "part_key", "supplier_key",
+                            F.col("gross_item_sales_amount").cast("decimal(15,2)").alias("gross_item_sales_amount"))
+
+
 def enforce_customer_contract(spark: SparkSession, location: str) -> DataFrame:
     """Contract violations of the buyer dimension; with none, the dimension is published
     as table dim_customers_contracted in the declared column order and types."""
@@ -375,9 +383,10 @@ def refresh_marts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def refresh_marts_restart(spark: SparkSession, location: str) -> DataFrame:
-    """The whole build in a run folder tied to ``location``: an interrupted earlier run
-    resumes where it stopped, and a finished one is returned as it is."""
-    run = _stable_folder(spark, "refresh-resumable", location)
+    """The whole build in a run folder tied to the files of ``location``: an interrupted earlier
+    run over the same files resumes where it stopped, and a finished one is returned as it is."""
+    files = read_sources(spark, location).version()
+    run = f"{_stable_folder(spark, 'refresh-resumable', location)}/{files}"
     return refresh.refresh_marts(spark, location, run, external_parts_path=f"{run}/external")
 
 
@@ -404,21 +413,14 @@ def export_profit_yoy_by_month(spark: SparkSession, location: str) -> DataFrame:
 
 # Streams and incremental merges ---------------------------------------------------
 
-@functools.cache
-def _code_digest() -> str:
-    """Digest of this library's source, so state kept by another version is never reused."""
-    root = pathlib.Path(__file__).resolve().parent
-    digest = hashlib.sha256()
-    for path in sorted(root.rglob("*.py")) + sorted(root.rglob("*.sql")):
-        digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
+# Raise this when the format or meaning of stored job state changes; older state is then left alone.
+STATE_VERSION = 2
 
 
 def _stable_folder(spark: SparkSession, job: str, location: str) -> str:
-    """A job folder tied to the input ``location`` and this code version, kept across runs
-    so progress survives restarts."""
+    """A job folder tied to the input ``location``, kept across runs so progress survives restarts."""
     key = hashlib.sha256(location.encode()).hexdigest()[:16]
-    return job_folder(spark, job, f"{key}-{_code_digest()}")
+    return job_folder(spark, job, f"{key}-v{STATE_VERSION}")
 
 
 def streaming_line_ingest(spark: SparkSession, location: str) -> DataFrame:
@@ -479,3 +481,8 @@ def return_rate_by_supplier_nation(spark: SparkSession, location: str) -> DataFr
     """Returned lines, keyed lines and return rate per month and supplier nation."""
     return _metric(spark, location, ["returned_lines", "keyed_lines", "return_rate"], "month",
                    ["supplier__supplier_nation"])
+
+
+def late_receipt_rate_by_ship_mode(spark: SparkSession, location: str) -> DataFrame:
+    """Share of lines received after their commit date per order month and ship mode."""
+    return reports.late_receipt_rate_by_ship_mode(_models(spark, location).fct_order_items)

@@ -43,7 +43,7 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
     A left anti join: it never multiplies child rows, however often a parent key
     repeats, and adaptive execution splits a hot child key across tasks.
     """
-    keys = parent.select(F.col(field).alias("_parent_key")).distinct()
+    keys = parent.select(F.col(field).alias("_parent_key"))
     return (child.where(F.col(column).isNotNull())
             .join(keys, F.col(column) == F.col("_parent_key"), "left_anti"))
 

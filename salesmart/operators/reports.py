@@ -70,3 +70,15 @@ def supplier_balance_segments(dim_suppliers: DataFrame) -> DataFrame:
     return dim_suppliers.select(
         "supplier_key", "account_balance",
         supplier_account_balance(F.col("account_balance")).alias("supplier_account_balance"))
+
+
+def late_receipt_rate_by_ship_mode(fact: DataFrame) -> DataFrame:
+    """Lines received, lines received after their commit date, and their ratio, per month and ship mode.
+
+    Lines without both dates count in neither number; the rate is NULL where no line counts.
+    """
+    late = F.col("receipt_date") > F.col("commit_date")  # NULL unless both dates are known
+    counts = fact.groupBy(F.trunc("order_date", "month").alias("metric_time__month"), "ship_mode").agg(
+        F.count(late).alias("received_lines"), F.count_if(late).alias("late_lines"))
+    return counts.withColumn("late_receipt_rate", F.try_divide(F.col("late_lines").cast("double"),
+                                                               F.col("received_lines").cast("double")))

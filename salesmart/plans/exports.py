@@ -7,8 +7,6 @@ from the same input files, a repeated request reads it instead of recomputing.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame
 
 from salesmart.operators import metrics, windows
@@ -19,13 +17,14 @@ METRICS_SCHEMA = "aa_metrics"
 FINGERPRINT_PROPERTY = "salesmart.input_fingerprint"
 
 
-def input_fingerprint(models: Models) -> str:
+# Raise this when the exported metric's definition changes, so older stored copies are not served.
+EXPORT_VERSION = 2
+
+
+def input_fingerprint(models: Models) -> str | None:
     """Digest of the files behind every source, to tell whether a stored result is current."""
-    names = sorted(f for name in ("order_headers", "order_lines", "supply_offers",
-                                  "catalog_parts", "supplier_firms", "buyer_accounts",
-                                  "geo_nations", "geo_regions")
-                   for f in models.sources.table(name).inputFiles())
-    return hashlib.sha256("\n".join(names).encode()).hexdigest()
+    version = models.sources.version()
+    return version and f"{EXPORT_VERSION}:{version}"
 
 
 def _store(frame: DataFrame, name: str, location: str, fingerprint: str | None = None) -> DataFrame:
@@ -59,7 +58,7 @@ def export_sales_metrics_by_region(models: Models, location: str, refresh: bool
     A repeated request over the same input files is served from the stored table.
     """
     fingerprint = input_fingerprint(models)
-    if not refresh:
+    if fingerprint and not refresh:
         cached = _cached(models, "sales_metrics_by_region", fingerprint)
         if cached is not None:
             return cached

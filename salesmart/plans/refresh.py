@@ -114,6 +114,10 @@ def refresh_marts(spark: SparkSession, static_location: str, run_folder: str,
             record(name, "source", "read", None, None, run_tests(name))
     for name, entry in done.items():
         test_results[name] = json.loads(entry["tests"])
+    # Views live in a session, so a resumed build publishes finished ones again.
+    for spec in MODEL_SPECS:
+        if not spec.stored and done.get(spec.name, {}).get("status") == "built":
+            sinks.materialize_view(getattr(models(), spec.name), spec.name)
 
     cached: list[DataFrame] = []
     try:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ByteType, DataType, DateType, DecimalType, DoubleType, FloatType,
@@ -72,31 +74,28 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer tasks than the session has cores.
-
-    A source stored as one unsplittable piece (a single Parquet row group) would
-    run all per-row work before the first shuffle in one task; a round-robin
-    spread lets every core share it.  Scans that already split into enough
-    tasks, as any large source does, are returned unchanged.  Filters and
-    column pruning still reach the scan below the spread.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def source_scan(spark: SparkSession, location: str, table: str = "order_lines") -> DataFrame:
     """Read one raw source from ``location`` with its declared columns and types.
 
     Every stored row is returned: repeats, NULLs and untrimmed text are kept.
     Columns the files hold beyond the declared ones (such as ``loaded_at``)
-    follow the declared columns.  The loaded order tables, which grow without
-    bound, are spread across cores when stored in too few pieces.
+    follow the declared columns.
     """
-    df = conform(spark.read.parquet(source_path(location, table)), table)
-    return spread(df) if table in LOADED_SOURCES else df
+    return conform(spark.read.parquet(source_path(location, table)), table)
+
+
+def files_version(spark: SparkSession, locations: dict[str, str]) -> str:
+    """Digest of the name, size and modification time of every file behind some tables.
+
+    ``locations`` maps table names to folders.  Executors list what each file holds, and only
+    one number reaches the driver, so a file replaced in place changes the digest.
+    """
+    files = [spark.read.parquet(source_path(folder, table)).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        for table, folder in sorted(locations.items())]
+    total = functools.reduce(DataFrame.unionByName, files).agg(
+        F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(20,0)")))
+    return str(total.first()[0])
 
 
 class Sources:
@@ -124,6 +123,14 @@ class Sources:
             self._frames[name] = source_scan(self._spark, location, name)
         return self._frames[name]
 
+    def version(self, *tables: str) -> str | None:
+        """Digest of the files behind ``tables`` (all by default); None for supplied frames."""
+        names = tables or tuple(SOURCE_SCHEMAS)
+        if self._spark is None or self._static is None:
+            return None
+        return files_version(self._spark, {t: self._loaded if t in LOADED_SOURCES else self._static
+                                           for t in names})
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)

@@ -70,8 +70,9 @@ def materialize_external_table(df: DataFrame, name: str, path: str, fmt: str = "
                                database: str | None = None) -> DataFrame:
     """Store ``df`` at an external storage ``path`` in an open format and register it.
 
-    Each run writes a new version inside ``path`` and re-points the table, so a
-    rerun replaces the table instead of doubling it.  Open table formats such as
+    The files lie at ``path`` itself, so other tools can read them there; a rerun
+    overwrites them.  ``df`` must not read from ``path``.  Open table formats such as
     Iceberg need their runtime on the session's classpath; Parquet always works.
     """
-    return materialize_table(df, name, path, (), fmt, database)
+    df.write.format(fmt).mode("overwrite").save(path)
+    return register_table(df.sparkSession, name, path, fmt, database)

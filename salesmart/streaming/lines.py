@@ -9,8 +9,6 @@ and never applies a file twice.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,12 +27,13 @@ LINE_FILE_SCHEMA = StructType(SOURCE_SCHEMAS["order_lines"].fields
 
 def line_stream(spark: SparkSession, landing_location: str, file_pattern: str = "*.parquet",
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Order-line files arriving in ``landing_location`` whose names match ``file_pattern``,
-    read with the declared schema."""
-    reader = spark.readStream.schema(LINE_FILE_SCHEMA).option("pathGlobFilter", file_pattern)
+    """Order lines arriving in ``landing_location``, read with the declared schema.
+
+    ``file_pattern`` names single files or folders of part files."""
+    reader = spark.readStream.schema(LINE_FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return conform(reader.parquet(landing_location), "order_lines")
+    return conform(reader.parquet(f"{landing_location}/{file_pattern}"), "order_lines")
 
 
 def ingest_staged_lines(spark: SparkSession, landing_location: str, table_path: str,
@@ -81,11 +80,6 @@ def latest_result(spark: SparkSession, table_location: str) -> DataFrame | None:
     return spark.read.parquet(commit.totals) if commit else None
 
 
-def _files_digest(frames) -> str:
-    names = sorted(f for df in frames for f in df.inputFiles())
-    return hashlib.sha256("\n".join(names).encode()).hexdigest()
-
-
 def _monthly(facts: DataFrame) -> DataFrame:
     return facts.groupBy(F.trunc("order_date", "month").alias("order_month")).agg(
         F.sum("gross_item_sales_amount").alias("gross_revenue"))
@@ -113,8 +107,7 @@ def _revenue_batches(spark: SparkSession, static_location: str, orders_location:
         orders = sources.order_headers
         offers = incremental.enriched_offers(sources)
         reached = orders.agg(F.max("loaded_at")).first()[0]
-        offer_files = _files_digest([sources.supply_offers, sources.catalog_parts,
-                                     sources.supplier_firms])
+        offer_files = sources.version("supply_offers", "catalog_parts", "supplier_firms")
         delta = incremental.facts_from_staged(batch, orders, offers)
         lines_paths: list[str] = []
         offers_path = prev.offers if prev else None
