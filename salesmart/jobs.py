@@ -414,7 +414,7 @@ def export_profit_yoy_by_month(spark: SparkSession, location: str) -> DataFrame:
 # Streams and incremental merges ---------------------------------------------------
 
 # Raise this when the format or meaning of stored job state changes; older state is then left alone.
-STATE_VERSION = 2
+STATE_VERSION = 3
 
 
 def _stable_folder(spark: SparkSession, job: str, location: str) -> str:

@@ -7,10 +7,11 @@ which grow with the business, are joined by shuffling on their keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import month_start_ntz
+from salesmart.operators.intermediate import price_lines
 
 
 def _nation_region(nations: DataFrame, regions: DataFrame) -> DataFrame:
@@ -88,22 +89,27 @@ FCT_ORDERS_COLUMNS = (
 )
 
 
-def fct_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """One row per order with at least one priced line, with its line totals.
+def fct_orders(orders: DataFrame, line_items: DataFrame) -> DataFrame:
+    """One row per order with at least one line, with the totals of its priced lines.
 
-    Lines are summed per order first (the aggregate keeps the order_key
-    partitioning of the line-to-order join), then joined back to the header.
+    Staged lines are priced and summed per order before they meet the header, so
+    both tables are read and shuffled once.  Where headers repeat an order key,
+    every line counts once for each of them, as in the line-to-order join.
     """
-    totals = order_items.groupBy("order_key").agg(
+    totals = price_lines(line_items).groupBy("order_key").agg(
         F.count_if(F.col("is_return")).alias("return_count"),
         F.sum("gross_item_sales_amount").alias("gross_item_sales_amount"),
         F.sum("item_discount_amount").alias("item_discount_amount"),
         F.sum("item_tax_amount").alias("item_tax_amount"),
         F.sum("net_item_sales_amount").alias("net_item_sales_amount"),
     )
-    header = orders.select("order_key", "order_date", "order_time", "customer_key", "status_code",
-                           "priority_code", "clerk_name", "ship_priority")
+    header = orders.where(F.col("order_key").isNotNull()).select(
+        "order_key", "order_date", "order_time", "customer_key", "status_code", "priority_code",
+        "clerk_name", "ship_priority",
+        F.count(F.lit(1)).over(Window.partitionBy("order_key")).cast("int").alias("_listings"))
     return (header.join(totals, "order_key", "inner")
+            .withColumns({f.name: (F.col(f.name) * F.col("_listings")).cast(f.dataType)
+                          for f in totals.schema.fields if f.name != "order_key"})
             .withColumns({"order_month": month_start_ntz(F.col("order_time")),
                           "order_count": F.lit(1)})
             .select(*FCT_ORDERS_COLUMNS))

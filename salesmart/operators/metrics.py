@@ -10,7 +10,7 @@ from a fact through many-to-one entity links and are named
   balance segment;
 * ``supplier`` (supplier_key -> supplier dimension): nation, region, balance band;
   lines only;
-* ``customer_order`` (order_key -> order fact): status, priority, clerk.
+* ``customer_order`` (order_key -> order fact): status, priority, clerk, month.
 
 A fact is aggregated on its own before it meets a dimension: it is first
 summed per (time bucket, entity key), which collapses hot keys map-side, then
@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegralType
 
-from salesmart.functions.columns import (customer_balance_segment, grain_rank,
+from salesmart.functions.columns import (customer_balance_segment, grain_rank, month_start_ntz,
                                          supplier_account_balance, time_bucket)
 
 
@@ -110,14 +110,14 @@ def _supplier_dims(d: DataFrame) -> dict[str, Column]:
 
 def _order_dims(d: DataFrame) -> dict[str, Column]:
     return {"order_status_code": d["status_code"], "order_priority_code": d["priority_code"],
-            "clerk_on_order": d["clerk_name"]}
+            "clerk_on_order": d["clerk_name"], "order_month": month_start_ntz(d["order_time"])}
 
 
 DIMENSIONS = {
     "customer": ("customer_region", "customer_nation", "customer_market_segment",
                  "customer_balance_segment"),
     "supplier": ("supplier_nation", "supplier_region", "supplier_account_balance"),
-    "customer_order": ("order_status_code", "order_priority_code", "clerk_on_order"),
+    "customer_order": ("order_status_code", "order_priority_code", "clerk_on_order", "order_month"),
 }
 
 

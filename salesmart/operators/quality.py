@@ -55,9 +55,8 @@ def assert_positive_order_price(stg_orders: DataFrame) -> DataFrame:
 
 def returned_orders_threshold(monthly_returns: DataFrame, limit: float = 0.5) -> DataFrame:
     """The latest month and its return rate, when that rate exceeds ``limit``."""
-    latest = monthly_returns.select(F.max("order_month")).scalar()
-    return (monthly_returns.where((F.col("order_month") == latest) & (F.col("return_rate") > limit))
-            .select("order_month", "return_rate"))
+    latest = monthly_returns.agg(F.max(F.struct("order_month", "return_rate")).alias("latest")).select("latest.*")
+    return latest.where(F.col("order_month").isNotNull() & (F.col("return_rate") > limit))
 
 
 # --- Schema contract ---------------------------------------------------------

@@ -139,19 +139,13 @@ def _point_sums(source: MetricSource, dimensions, unit: PointUnit) -> DataFrame:
 
 def _running(sums: DataFrame, dims: list[str], last: Column, unit: PointUnit) -> DataFrame:
     """Dense points per group from its first point to ``last`` with running sums C and N."""
-    bounds = sums.groupBy(*dims).agg(F.min(POINT).alias("_first")) if dims else \
-        sums.agg(F.min(POINT).alias("_first"))
-    grid = (bounds.where(F.col("_first") <= last)
-            .select(*dims, F.explode(unit.sequence(F.col("_first"), last)).alias(POINT)))
-    values = sums.select(*[F.col(c).alias(f"_j_{c}") for c in dims], F.col(POINT).alias("_j_day"),
-                         "_v", "_n")
-    cond = [grid[POINT] == values["_j_day"]] + [grid[c].eqNullSafe(values[f"_j_{c}"]) for c in dims]
-    filled = grid.join(values, cond, "left").select(
-        *dims, POINT, F.coalesce(F.col("_v"), F.lit(0)).alias("_v"),
-        F.coalesce(F.col("_n"), F.lit(0)).alias("_n"))
-    w = (Window.partitionBy(*dims) if dims else Window.partitionBy()).orderBy(POINT) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return filled.select(*dims, POINT, F.sum("_v").over(w).alias("_c"), F.sum("_n").over(w).alias("_cn"))
+    w = Window.partitionBy(*dims).orderBy(POINT)
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = sums.where(F.col(POINT) <= last).select(
+        *dims, POINT, F.sum(F.coalesce(F.col("_v"), F.lit(0))).over(so_far).alias("_c"),
+        F.sum("_n").over(so_far).alias("_cn"),
+        F.coalesce(unit.step(F.lead(POINT).over(w), -1), last).alias("_until"))
+    return levels.select(*dims, F.explode(unit.sequence(F.col(POINT), F.col("_until"))).alias(POINT), "_c", "_cn")
 
 
 def _period_points(frame: DataFrame, grain: str) -> tuple[DataFrame, str]:

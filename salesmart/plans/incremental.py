@@ -9,19 +9,22 @@ the old fact plus three disjoint parts:
 * earlier lines with earlier orders, joined to the offer rows that are new.
 
 New lines and orders are told apart by their load time against the load time
-the last run reached.  Offers, parts and suppliers carry no load time, so each
-run stores the enriched offer table it used, and the new offer rows are the bag
-difference between today's table and that snapshot.  Each merge writes its
+the last run reached in each table.  Offers, parts and suppliers carry no load
+time, so each run stores the offer columns it used, and the new offer rows are
+the bag difference between today's and that snapshot.  Earlier lines are cut
+down to the pairs newly on offer before they meet their orders.  Each merge writes its
 rows as a new batch folder and then commits a one-file record listing every
-batch, the load time reached and the offer snapshot; readers and later runs
+batch, the load times reached and the offer snapshot; readers and later runs
 only follow committed records, so a run cut short is simply redone and no
 batch is ever counted twice.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import ntz_literal
@@ -29,7 +32,8 @@ from salesmart.operators import intermediate, marts, staging
 from salesmart.sources import sinks
 from salesmart.sources.scan import Sources
 
-COMMIT_SCHEMA = "run bigint, watermark timestamp_ntz, batches array<string>, offers string"
+COMMIT_SCHEMA = ("run bigint, lines_reached timestamp_ntz, orders_reached timestamp_ntz, "
+                 "batches array<string>, offers string")
 
 
 def _latest_commit(spark: SparkSession, location: str):
@@ -42,9 +46,17 @@ def _latest_commit(spark: SparkSession, location: str):
 
 
 def enriched_offers(sources: Sources) -> DataFrame:
-    return intermediate.part_suppliers(staging.stg_parts(sources.catalog_parts),
-                                       staging.stg_part_suppliers(sources.supply_offers),
-                                       staging.stg_suppliers(sources.supplier_firms))
+    """The columns of the enriched offers that the line fact reads."""
+    offers = intermediate.part_suppliers(staging.stg_parts(sources.catalog_parts),
+                                         staging.stg_part_suppliers(sources.supply_offers),
+                                         staging.stg_suppliers(sources.supplier_firms))
+    return offers.select("part_key", "supplier_key", "cost", "nation_key")
+
+
+def loaded_after(mark: dt.datetime | None) -> Column:
+    """Whether a row was loaded after ``mark``; rows without a load time were there before."""
+    loaded = F.col("loaded_at")
+    return loaded.isNotNull() if mark is None else F.coalesce(loaded > ntz_literal(mark), F.lit(False))
 
 
 def facts_from_staged(staged_lines: DataFrame, orders: DataFrame, offers: DataFrame) -> DataFrame:
@@ -53,15 +65,15 @@ def facts_from_staged(staged_lines: DataFrame, orders: DataFrame, offers: DataFr
     return marts.fct_order_items(items, offers)
 
 
-def _facts(lines: DataFrame, orders: DataFrame, offers: DataFrame) -> DataFrame:
-    return facts_from_staged(staging.stg_line_items(lines), orders, offers)
+def facts_of_new_offers(staged_lines: DataFrame, orders: DataFrame, added: DataFrame) -> DataFrame:
+    """Line-fact rows that ``added`` offer rows bring: only lines of their pairs meet the orders."""
+    wanted = staged_lines.join(added.select("part_key", "supplier_key"), ["part_key", "supplier_key"], "left_semi")
+    return facts_from_staged(wanted, orders, added)
 
 
-def _reached(sources: Sources):
-    """Greatest load time over orders and lines, as a one-row frame."""
-    return (sources.order_headers.select("loaded_at")
-            .unionByName(sources.order_lines.select("loaded_at"))
-            .agg(F.max("loaded_at").alias("watermark")))
+def _reached(table: DataFrame, before: dt.datetime | None = None) -> dt.datetime | None:
+    """Greatest load time in ``table``, or ``before`` if that is later."""
+    return max(filter(None, [table.agg(F.max("loaded_at")).first()[0], before]), default=None)
 
 
 def stored_facts(spark: SparkSession, location: str) -> DataFrame | None:
@@ -79,28 +91,25 @@ def merge_fct_order_items(spark: SparkSession, sources: Sources, location: str)
     """
     commit = _latest_commit(spark, location)
     offers_now = enriched_offers(sources)
-    watermark = _reached(sources).first().watermark
     lines, orders = sources.order_lines, sources.order_headers
     if commit is None:
-        delta = _facts(lines, orders, offers_now)
+        delta = facts_from_staged(staging.stg_line_items(lines), orders, offers_now)
         batches: list[str] = []
         run = 1
+        reached = [_reached(lines), _reached(orders)]
     else:
-        mark = ntz_literal(commit.watermark)
-        new_lines, old_lines = lines.where(F.col("loaded_at") > mark), lines.where(F.col("loaded_at") <= mark)
-        new_orders, old_orders = orders.where(F.col("loaded_at") > mark), orders.where(F.col("loaded_at") <= mark)
-        offers_before = spark.read.parquet(commit.offers)
-        new_offers = offers_now.exceptAll(offers_before.select(*offers_now.columns))
-        delta = (_facts(new_lines, orders, offers_now)
-                 .unionByName(_facts(old_lines, new_orders, offers_now))
-                 .unionByName(_facts(old_lines, old_orders, new_offers)))
+        new_line, new_order = loaded_after(commit.lines_reached), loaded_after(commit.orders_reached)
+        new_lines, old_lines = (staging.stg_line_items(lines.where(c)) for c in (new_line, ~new_line))
+        added = offers_now.exceptAll(spark.read.parquet(commit.offers))
+        delta = (facts_from_staged(new_lines, orders, offers_now)
+                 .unionByName(facts_from_staged(old_lines, orders.where(new_order), offers_now))
+                 .unionByName(facts_of_new_offers(old_lines, orders.where(~new_order), added)))
         batches = list(commit.batches)
         run = commit.run + 1
-        if watermark is None or (commit.watermark is not None and watermark < commit.watermark):
-            watermark = commit.watermark
+        reached = [_reached(lines, commit.lines_reached), _reached(orders, commit.orders_reached)]
     batch_path = sinks.write_version(delta, f"{location}/batches")
     offers_path = sinks.write_version(offers_now, f"{location}/offers")
-    record = spark.createDataFrame([(run, watermark, batches + [batch_path], offers_path)],
+    record = spark.createDataFrame([(run, *reached, batches + [batch_path], offers_path)],
                                    COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").parquet(sinks.new_version_path(f"{location}/_commits"))
     return stored_facts(spark, location)

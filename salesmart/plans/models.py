@@ -158,7 +158,7 @@ class Models:
 
     @cached_property
     def fct_orders(self):
-        return self._pick("fct_orders", lambda: marts.fct_orders(self.stg_orders, self.order_items))
+        return self._pick("fct_orders", lambda: marts.fct_orders(self.stg_orders, self.stg_line_items))
 
     @cached_property
     def monthly_gross_revenue(self):

@@ -9,12 +9,13 @@ and never applies a file twice.
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampNTZType
 
-from salesmart.functions.columns import ntz_literal
 from salesmart.operators import staging
 from salesmart.plans import incremental
 from salesmart.sources import sinks
@@ -85,66 +86,55 @@ def _monthly(facts: DataFrame) -> DataFrame:
         F.sum("gross_item_sales_amount").alias("gross_revenue"))
 
 
-def _revenue_batches(spark: SparkSession, static_location: str, orders_location: str | None,
-                     table_location: str):
-    """foreachBatch sink: add a micro-batch of staged lines to the monthly totals.
+def _add_revenue(spark: SparkSession, static_location: str, orders_location: str | None,
+                 table_location: str, batch: DataFrame | None = None, batch_id: int | None = None) -> None:
+    """Add a micro-batch of staged lines, and what arrived late for earlier ones, to the monthly totals.
 
     With L the lines counted so far, O the order headers and P the enriched
-    offers as of the previous batch, the batch adds
+    offers as of the previous commit, this adds
       new lines x current headers x current offers
-      + L x headers loaded since (load time after the previous batch's) x current offers
+      + L x headers loaded since (load time after the previous commit's) x current offers
       + L x earlier headers x offer rows added since (bag difference with a snapshot),
     so lines that arrived before their order or offer are counted once those
     arrive, and the totals always equal a batch computation over everything seen.
     The last two terms only run when headers or offer tables changed.  Each
-    batch writes new versions and then one commit record; a replayed batch
+    call writes new versions and then one commit record; a replayed batch
     starts again from the commit before it, so nothing is counted twice.
+    Without a batch only late arrivals are added, under the number of the last batch.
     """
-
-    def add_batch(batch: DataFrame, batch_id: int) -> None:
-        prev = _latest_commit(spark, table_location, before=batch_id)
-        sources = read_sources(spark, static_location, orders_location)
-        orders = sources.order_headers
-        offers = incremental.enriched_offers(sources)
-        reached = orders.agg(F.max("loaded_at")).first()[0]
-        offer_files = sources.version("supply_offers", "catalog_parts", "supplier_firms")
-        delta = incremental.facts_from_staged(batch, orders, offers)
-        lines_paths: list[str] = []
-        offers_path = prev.offers if prev else None
-        if prev is not None:
-            lines_paths = list(prev.lines)
-            earlier = spark.read.parquet(*lines_paths) if lines_paths else None
-            old_orders = orders
-            if earlier is not None and reached is not None and (
-                    prev.orders_reached is None or reached > prev.orders_reached):
-                if prev.orders_reached is None:
-                    new_orders, old_orders = orders, orders.where(F.lit(False))
-                else:
-                    mark = ntz_literal(prev.orders_reached)
-                    new_orders = orders.where(F.col("loaded_at") > mark)
-                    old_orders = orders.where(F.col("loaded_at") <= mark)
-                delta = delta.unionByName(
-                    incremental.facts_from_staged(earlier, new_orders, offers))
-            if earlier is not None and offer_files != prev.offers_files:
-                before_offers = spark.read.parquet(prev.offers)
-                added = offers.exceptAll(before_offers.select(*offers.columns))
-                delta = delta.unionByName(incremental.facts_from_staged(earlier, old_orders, added))
-        if prev is None or offer_files != prev.offers_files:
-            offers_path = sinks.write_version(offers, f"{table_location}/offers")
-        totals = _monthly(delta)
-        if prev is not None:
-            totals = (spark.read.parquet(prev.totals).unionByName(totals)
-                      .groupBy("order_month").agg(F.sum("gross_revenue").alias("gross_revenue")))
-        totals = totals.select("order_month", F.col("gross_revenue").cast("decimal(25,2)"))
-        totals_path = sinks.write_version(totals.coalesce(1), f"{table_location}/totals",
-                                          sort_by=("order_month",))
+    prev = _latest_commit(spark, table_location, before=batch_id)
+    if batch is None and prev is None:
+        return
+    sources = read_sources(spark, static_location, orders_location)
+    orders = sources.order_headers
+    offers = incremental.enriched_offers(sources)
+    reached = orders.agg(F.max("loaded_at")).first()[0]
+    offer_files = sources.version("supply_offers", "catalog_parts", "supplier_firms")
+    lines_paths = list(prev.lines) if prev else []
+    offers_path = prev.offers if prev else None
+    parts = [] if batch is None else [incremental.facts_from_staged(batch, orders, offers)]
+    if lines_paths:
+        earlier, new_order = spark.read.parquet(*lines_paths), incremental.loaded_after(prev.orders_reached)
+        if reached is not None and (prev.orders_reached is None or reached > prev.orders_reached):
+            parts.append(incremental.facts_from_staged(earlier, orders.where(new_order), offers))
+        if offer_files != prev.offers_files:
+            added = offers.exceptAll(spark.read.parquet(prev.offers))
+            parts.append(incremental.facts_of_new_offers(earlier, orders.where(~new_order), added))
+    if not parts:
+        return
+    if prev is None or offer_files != prev.offers_files:
+        offers_path = sinks.write_version(offers, f"{table_location}/offers")
+    totals = _monthly(reduce(DataFrame.unionByName, parts))
+    if prev is not None:
+        totals = (spark.read.parquet(prev.totals).unionByName(totals)
+                  .groupBy("order_month").agg(F.sum("gross_revenue").alias("gross_revenue")))
+    totals = totals.select("order_month", F.col("gross_revenue").cast("decimal(25,2)"))
+    totals_path = sinks.write_version(totals.coalesce(1), f"{table_location}/totals", sort_by=("order_month",))
+    if batch is not None:
         lines_paths.append(sinks.write_version(batch, f"{table_location}/lines"))
-        record = spark.createDataFrame(
-            [(batch_id, totals_path, lines_paths, reached, offers_path, offer_files)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("errorifexists").parquet(
-            sinks.new_version_path(f"{table_location}/_commits"))
-
-    return add_batch
+    record = spark.createDataFrame([(prev.batch_id if batch is None else batch_id, totals_path, lines_paths,
+                                     reached, offers_path, offer_files)], COMMIT_SCHEMA)
+    record.coalesce(1).write.mode("errorifexists").parquet(sinks.new_version_path(f"{table_location}/_commits"))
 
 
 def stream_monthly_gross_revenue(spark: SparkSession, static_location: str, landing_location: str,
@@ -157,18 +147,20 @@ def stream_monthly_gross_revenue(spark: SparkSession, static_location: str, land
     Arriving lines are staged and, per micro-batch, priced and joined to the
     order headers (in ``orders_location``, default ``static_location``) and the
     offer tables (in ``static_location``) as they stand at that batch; see
-    ``_revenue_batches`` for how lines that arrive before their order or offer
-    are caught up.  Late lines for old months are ordinary rows and always
-    count.  Read the result with ``latest_result(spark, table_location)``.
+    ``_add_revenue`` for how lines that arrive before their order or offer are
+    caught up.  With ``wait``, orders and offers that came after the last line file
+    are counted too, once the stream has ended.  Late lines for old months are
+    ordinary rows and always count.  Read the result with ``latest_result(spark, table_location)``.
     """
     lines = staging.stg_line_items(
         line_stream(spark, landing_location, file_pattern, max_files_per_trigger))
-    query = (lines.writeStream.outputMode("append")
-             .foreachBatch(_revenue_batches(spark, static_location, orders_location, table_location))
+    add = partial(_add_revenue, spark, static_location, orders_location, table_location)
+    query = (lines.writeStream.outputMode("append").foreachBatch(lambda batch, number: add(batch, number))
              .option("checkpointLocation", checkpoint_path)
              .trigger(availableNow=True).start())
     if wait:
         query.awaitTermination()
+        add()
     return query
 
 

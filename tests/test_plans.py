@@ -53,6 +53,17 @@ def test_scans_read_only_needed_columns(spark, sf0001):
         assert all(word not in line for line in scans), word
 
 
+@pytest.mark.parametrize("name", ["fct_orders", "returned_orders_threshold", "cumulative_revenue_total",
+                                  "cumulative_revenue_ttm"])
+def test_lines_are_read_once(spark, sf0001, name):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan shows which exchanges are reused
+    try:
+        text = plan_text(getattr(jobs, name)(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert sum("Location" in line and "order_lines" in line for line in text.splitlines()) == 1
+
+
 def test_rejected_requests(spark, sf0001):
     m = Models.from_location(spark, sf0001)
     with pytest.raises(metrics.MetricQueryError):

@@ -40,10 +40,15 @@ def test_ingest_and_monthly_revenue_over_two_waves(spark, sf001):
     first_wave = spark.read.parquet(table).count()
     assert 0 < first_wave < raw.count()
 
-    # The rest arrives: later headers, the missing parts, offers and supplier, and later
-    # line files, including lines loaded long after shipping.
+    # Later headers and the missing parts, offers and supplier arrive, without any line file.
     for name, cond in early.items():
         full.table(name).where(~cond).write.mode("append").parquet(f"{static}/{name}.parquet")
+    line_streams.stream_monthly_gross_revenue(spark, static, landing, f"{work}/monthly", f"{work}/monthly-ckpt")
+    so_far = Models(spark, full, overrides={"stg_line_items": spark.read.parquet(table)})
+    assert_same_bag(line_streams.latest_result(spark, f"{work}/monthly"),
+                    [tuple(r) for r in reports.monthly_gross_revenue(so_far.fct_order_items).collect()])
+
+    # Then the later line files, including lines loaded long after shipping.
     raw.where(raw.loaded_at > cutoff).repartition(2).write.mode("append").parquet(landing)
     for _ in range(2):  # a restart with nothing new changes nothing
         line_streams.ingest_staged_lines(spark, landing, table, ckpt)
