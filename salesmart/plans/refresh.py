@@ -19,13 +19,12 @@ from __future__ import annotations
 
 import json
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import quality
 from salesmart.plans.data_tests import DATA_TESTS, failure_counts, grade
-from salesmart.plans.models import MODEL_SPECS, Models, upstream_closure
+from salesmart.plans.models import MODEL_SPECS, SPEC_BY_NAME, Models, upstream_closure
 from salesmart.sources import sinks
 from salesmart.sources.scan import read_sources
 from salesmart.sources.schemas import SOURCE_SCHEMAS
@@ -85,9 +84,10 @@ def refresh_marts(spark: SparkSession, static_location: str, run_folder: str,
     test_results: dict[str, list[dict]] = {}
 
     # Re-point tables that an earlier run stored, so downstream models read them.
-    for name, record in done.items():
-        if record["version_path"]:
-            stored[name] = sinks.register_table(spark, name, record["version_path"])
+    for name, entry in done.items():
+        if path := entry["version_path"]:
+            stored[name] = (sinks.register_table(spark, name, path) if SPEC_BY_NAME[name].stored
+                            else spark.read.parquet(path))
 
     def models() -> Models:
         return Models(spark, sources, overrides=stored)
@@ -119,23 +119,17 @@ def refresh_marts(spark: SparkSession, static_location: str, run_folder: str,
         if not spec.stored and done.get(spec.name, {}).get("status") == "built":
             sinks.materialize_view(getattr(models(), spec.name), spec.name)
 
-    cached: list[DataFrame] = []
-    try:
-        _build_models(spark, run_folder, done, stored, test_results, overrides, models, run_tests,
-                      record, cached)
-    finally:
-        for frame in cached:
-            frame.unpersist()
+    _build_models(spark, run_folder, done, stored, test_results, overrides, models, run_tests, record)
     return _finish(spark, run_folder, done, test_results, overrides, external_parts_path, sources)
 
 
-# Views that are joins: cached while the build runs, so their row count, their tests and
-# the tables built from them read one computation (Spark matches the plans to the cache).
-CACHED_VIEWS = ("order_items", "part_suppliers")
+# Views that are joins: their rows are stored in the run folder, so their row count, their tests
+# and the tables built from them read one computation, also after a restart.
+STORED_VIEWS = ("order_items", "part_suppliers")
 
 
 def _build_models(spark, run_folder, done, stored, test_results, overrides, models, run_tests,
-                  record, cached) -> None:
+                  record) -> None:
     for spec in MODEL_SPECS:
         if spec.name in done:
             continue
@@ -148,9 +142,9 @@ def _build_models(spark, run_folder, done, stored, test_results, overrides, mode
         frame = getattr(models(), spec.name)
         path = None
         if not spec.stored:
-            if spec.name in CACHED_VIEWS:
-                frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
-                cached.append(frame)
+            if spec.name in STORED_VIEWS:
+                path = sinks.write_version(frame, f"{run_folder}/views/{spec.name}")
+                stored[spec.name] = frame = spark.read.parquet(path)
             sinks.materialize_view(frame, spec.name)
         else:
             if spec.name == "dim_customers":
@@ -170,7 +164,7 @@ def _build_models(spark, run_folder, done, stored, test_results, overrides, mode
             continue
         if spec.stored:
             stored[spec.name] = sinks.register_table(spark, spec.name, path)
-        row_count = stored[spec.name].count() if spec.stored else frame.count()
+        row_count = stored.get(spec.name, frame).count()
         record(spec.name, spec.layer, "built", row_count, path, results)
 
 

@@ -52,8 +52,11 @@ def test_interrupted_build_resumes_without_rebuilding(spark, sf0001, relaxed_run
         refresh.refresh_marts(spark, sf0001, folder, overrides=RELAXED, stop_after="dim_customers")
     before = refresh._read_progress(spark, folder)
     assert "dim_customers" in before and "fct_orders" not in before
-    resumed = status_of(refresh.refresh_marts(spark, sf0001, folder, overrides=RELAXED))
+    later = spark.newSession()  # views of the first session are not visible here
+    resumed = status_of(refresh.refresh_marts(later, sf0001, folder, overrides=RELAXED))
     assert resumed == expected
+    for spec in MODEL_SPECS:
+        assert later.table(spec.name).count() == resumed[spec.name][2]
     after = refresh._read_progress(spark, folder)
     for name, record in before.items():
         assert after[name] == record
