@@ -76,11 +76,11 @@ def shingle_sets(texts: pa.Array, words: int = 5) -> list[np.ndarray]:
 
 
 def bucket_parity(shingles: np.ndarray) -> bytes:
-    """A bit for each hash bucket that holds an odd number of shingles; two to four buckets a shingle.
+    """A bit for each hash bucket that holds an odd number of shingles; one to two buckets a shingle.
 
     Two sets differ in at least as many shingles as these bits differ.
     """
-    buckets = max(64, 1 << (2 * len(shingles)).bit_length())
+    buckets = max(64, 1 << len(shingles).bit_length())
     counts = np.bincount((shingles & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets)
     return np.packbits((counts & 1).astype(np.uint8)).tobytes()
 
@@ -321,16 +321,20 @@ def near_copy_groups(docs: DataFrame, percent: int = 75, key: str = "doc_id", te
 
     whole = Window.partitionBy("region")
     entries = rows.mapInArrow(_windows(percent, frequent), "region long, set_id long, n int")
-    # Many regions have the same members; one of them is enough.
+    # A member stays where the next smaller or larger one is within its reach.  Many regions have the same
+    # members; one of them is enough.
+    by_size = whole.orderBy("n", "set_id")
     regions = stored(entries.withColumn("others", F.min("set_id").over(whole) != F.max("set_id").over(whole))
-                     .withColumn("same", F.sum(F.xxhash64("set_id").cast("decimal(20,0)")).over(whole))
-                     .where("others").select(F.xxhash64("same").alias("region"), "set_id", "n").distinct(), "regions")
+                     .withColumn("same", F.sum(F.xxhash64("set_id").cast("decimal(20,0)")).over(whole)).where("others")
+                     .withColumn("smaller", F.lag("n").over(by_size)).withColumn("larger", F.lead("n").over(by_size))
+                     .where(f"100L * smaller >= {percent}L * n or 100L * n >= {percent}L * larger")
+                     .select(F.xxhash64("same").alias("region"), "set_id", "n").distinct(), "regions")
     classes = stored(described.where("n > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("buckets").alias("buckets"),
         F.any_value("n").cast("int").alias("n")), "sets")
-    members = regions.join(classes.select("set_id", "buckets"), "set_id")
     blocks = F.ceil(F.count(F.lit(1)).over(whole) / BLOCK).cast("int")
-    dealt = members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
+    dealt = (regions.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
+             .join(classes.select("set_id", "buckets"), "set_id"))
     pairs = stored(_meet(dealt, "region", "block").select("region", "set_id", "n", "buckets")
                    .mapInArrow(_to_pivots(percent), "a long, b long").distinct(), "pairs")
     ends = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
