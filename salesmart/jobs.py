@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import metrics, quality, reports, windows
+from salesmart.operators import metric_sets, metrics, quality, reports, windows
 from salesmart.plans import data_tests, exports, incremental, refresh
 from salesmart.plans.models import Models
 from salesmart.session import fresh_folder, job_folder
@@ -486,3 +486,59 @@ def return_rate_by_supplier_nation(spark: SparkSession, location: str) -> DataFr
 def late_receipt_rate_by_ship_mode(spark: SparkSession, location: str) -> DataFrame:
     """Share of lines received after their commit date per order month and ship mode."""
     return reports.late_receipt_rate_by_ship_mode(_models(spark, location).fct_order_items)
+
+
+def line_metrics_by_order_month(spark: SparkSession, location: str) -> DataFrame:
+    """Line metrics by the month dimension of each line's order."""
+    return _metric(spark, location,
+                   ["total_items_sold", "total_gross_sales", "average_gross_sales", "average_items_per_sale",
+                    "total_supplier_revenue", "total_expense"], None, ["customer_order__order_month"])
+
+
+def revenue_per_order_by_clerk_quarter(spark: SparkSession, location: str) -> DataFrame:
+    """Orders, gross revenue and revenue per order for each clerk and quarter."""
+    return reports.revenue_per_order(_metric(spark, location, ["order_count", "total_revenue"], "quarter",
+                                             ["customer_order__clerk_on_order"]))
+
+
+def buyer_retention_by_cohort(spark: SparkSession, location: str) -> DataFrame:
+    """How many buyers of each first-order month come back in later months, and what they spend."""
+    return reports.buyer_retention_by_cohort(_models(spark, location).fct_orders)
+
+
+def revenue_completeness_by_load_month(spark: SparkSession, location: str) -> DataFrame:
+    """How complete each order month's revenue was as late orders and lines arrived."""
+    return reports.revenue_completeness_by_load_month(_source_scan(spark, location, "order_headers"),
+                                                      _source_scan(spark, location, "order_lines"))
+
+
+def parts_ordered_together(spark: SparkSession, location: str) -> DataFrame:
+    """Which parts are bought in the same order, and how much more often than by chance."""
+    return reports.parts_ordered_together(_models(spark, location).fct_order_items)
+
+
+# What the business review reads of each fact.
+REVIEW_COLUMNS = {
+    "fct_orders": ["order_key", "customer_key", "order_time", "order_month", "gross_item_sales_amount"],
+    "fct_order_items": ["order_date", "quantity", "gross_item_sales_amount", "net_item_sales_amount",
+                        "supplier_cost"],
+}
+REVIEW_METRICS = (
+    "total_revenue", "total_customers", "average_revenue_per_customer", "cumulative_revenue_total",
+    "cumulative_revenue_ttm", "weekly_customers", "monthly_customers", "total_items_sold",
+    "total_gross_sales", "total_supplier_gross_revenue", "average_gross_sales", "average_items_per_sale",
+    "total_supplier_revenue", "total_expense", "total_profit", "total_profit_yoy_difference",
+    "total_profit_yoy_pct_change",
+)
+
+
+def monthly_business_review(spark: SparkSession, location: str) -> DataFrame:
+    """Every business metric side by side per month.
+
+    Several metrics read each fact, so the columns they need are stored once in a fresh shared folder.
+    """
+    m = _models(spark, location)
+    folder = fresh_folder(spark, "reviews")
+    facts = {name: spark.read.parquet(sinks.write_version(m.get(name).select(columns), f"{folder}/{name}"))
+             for name, columns in REVIEW_COLUMNS.items()}
+    return metric_sets.metric_set(Models(spark, m.sources, overrides=facts), REVIEW_METRICS, "month")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import customer_balance_segment, supplier_account_balance
@@ -82,3 +82,71 @@ def late_receipt_rate_by_ship_mode(fact: DataFrame) -> DataFrame:
         F.count(late).alias("received_lines"), F.count_if(late).alias("late_lines"))
     return counts.withColumn("late_receipt_rate", F.try_divide(F.col("late_lines").cast("double"),
                                                                F.col("received_lines").cast("double")))
+
+
+def buyer_retention_by_cohort(fct_orders: DataFrame) -> DataFrame:
+    """Buyers of each first-order month who ordered again so many months later, and their revenue.
+
+    Orders without a buyer or an order time are left out.  Orders are summed per buyer and month
+    first, so the window over a buyer holds one row for each month with orders.
+    """
+    monthly = (fct_orders.where("customer_key is not null and order_time is not null")
+               .groupBy("customer_key", F.to_date("order_month").alias("month"))
+               .agg(F.sum("gross_item_sales_amount").alias("revenue"))
+               .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_key"))))
+    since = ((F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month"))
+    cells = monthly.groupBy("cohort_month", since.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_buyers"), F.sum("revenue").cast("decimal(35,2)").alias("total_revenue"))
+    # Every buyer of a cohort is active in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_buyers"))).over(Window.partitionBy("cohort_month"))
+    return cells.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", "active_buyers",
+        (F.col("active_buyers").cast("double") / F.col("cohort_size").cast("double")).alias("retention_rate"),
+        "total_revenue")
+
+
+def revenue_completeness_by_load_month(order_headers: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """Revenue of each order month that was known by the end of each load month.
+
+    A line is known once both it and its order are loaded; lines of unknown orders are left out.
+    The share is NULL for an order month without revenue.
+    """
+    orders = order_headers.select(F.col("o_orderkey").alias("order_key"), F.col("loaded_at").alias("order_loaded"),
+                                  F.to_date(F.trunc("o_orderdate", "month")).alias("order_month"))
+    lines = order_lines.select(F.col("l_orderkey").alias("order_key"), F.col("loaded_at").alias("line_loaded"),
+                               F.col("l_extendedprice").cast("decimal(15,2)").alias("price"))
+    known = F.trunc(F.greatest("order_loaded", "line_loaded"), "month").alias("load_month")
+    arrived = (lines.join(orders, "order_key").groupBy("order_month", known)
+               .agg(F.sum("price").cast("decimal(35,2)").alias("arrived_revenue")))
+    month = Window.partitionBy("order_month")
+    so_far = F.sum("arrived_revenue").over(month.orderBy("load_month")).cast("decimal(35,2)")
+    whole = F.sum("arrived_revenue").over(month).cast("double")
+    return arrived.select("order_month", "load_month", "arrived_revenue", so_far.alias("known_revenue"),
+                          F.when(whole != 0, so_far.cast("double") / whole).alias("known_share"))
+
+
+def parts_ordered_together(fct_order_items: DataFrame) -> DataFrame:
+    """Orders that hold both of two parts, and how many times more often that is than by chance.
+
+    Each pair appears once, under its smaller part key first.  The pairs that meet are those within
+    one order, so work grows with the number of orders.
+    """
+    held = fct_order_items.select("order_key", "part_key").distinct()
+    others = held.withColumnRenamed("part_key", "other_part_key")
+    pairs = (held.join(others, "order_key").where("part_key < other_part_key")
+             .groupBy("part_key", "other_part_key").agg(F.count(F.lit(1)).alias("orders_together")))
+    sizes = held.groupBy("part_key").agg(F.count(F.lit(1)).cast("double").alias("orders"))
+    total = held.select("order_key").distinct().agg(F.count(F.lit(1)).cast("double").alias("all_orders"))
+    return (pairs.join(sizes, "part_key")
+            .join(sizes.select(F.col("part_key").alias("other_part_key"), F.col("orders").alias("other_orders")),
+                  "other_part_key")
+            .withColumn("all_orders", total.scalar())
+            .select("part_key", "other_part_key", "orders_together",
+                    (F.col("orders_together") * F.col("all_orders") / (F.col("orders") * F.col("other_orders")))
+                    .alias("lift")))
+
+
+def revenue_per_order(revenue_and_orders: DataFrame) -> DataFrame:
+    """Add ``revenue_per_order`` to rows with ``total_revenue`` and ``order_count``."""
+    return revenue_and_orders.withColumn(
+        "revenue_per_order", F.col("total_revenue").cast("double") / F.col("order_count").cast("double"))
