@@ -52,17 +52,19 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most_copies: int)
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_copies: int = 3, seed: int = 7,
-                key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+                key: str = "doc_id", text: str = "text", source: str = "source",
+                also: tuple[str, ...] = ()) -> DataFrame:
     """Return ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and ``copies`` for every document.
 
     ``copies`` (0 to ``most_copies``) says how often the mix takes the document.  Runs with the same
     rows and ``seed`` agree, however the rows are partitioned.  A null or blank text has size 0 and a
     null source is a source of its own; a source without words takes no copies.  Rows that repeat a
-    key are separate documents.  An empty table gives an empty result.
+    key are separate documents.  An empty table gives an empty result.  The columns named in ``also``
+    are returned too, and order the rows that repeat a key.
     """
     sized = stored(docs.select(F.col(key).alias("doc_id"), F.col(source).alias("source"),
                                word_count(F.col(text)).alias("size"),
-                               F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(BUCKETS)).alias("bucket")), "sizes")
+                               F.pmod(F.xxhash64(F.col(key), F.lit(seed)), F.lit(BUCKETS)).alias("bucket"), *also), "sizes")
     targets = source_targets(sized, weights, most_copies)
     cells = sized.groupBy("source", "size", "bucket").agg(F.count(F.lit(1)).alias("n"))
     of_size = cells.groupBy("source", "size").agg(F.sum("n").alias("n"))
@@ -73,11 +75,11 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_copi
     starts = (cells.withColumn("earlier", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
               .join(of_size, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z")))
               .select("s", "z", F.col("bucket").alias("b"), (F.col("shorter") + F.col("earlier")).alias("start")))
-    place = F.row_number().over(Window.partitionBy("source", "size", "bucket").orderBy("doc_id"))
+    place = F.row_number().over(Window.partitionBy("source", "size", "bucket").orderBy("doc_id", *also))
     placed = (sized.withColumn("place", place)
               .join(starts, F.col("source").eqNullSafe(F.col("s")) & (F.col("size") == F.col("z"))
                     & (F.col("bucket") == F.col("b")))
-              .select("doc_id", "source", "size", (F.col("start") + F.col("place")).alias("rank")))
+              .select("doc_id", "source", "size", (F.col("start") + F.col("place")).alias("rank"), *also))
     rates = targets.select(F.col("source").alias("s"), "source_size", "target",
                            F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size"))
                            .otherwise(0.0).alias("rate"),
@@ -86,4 +88,4 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_copi
     crossed = (F.floor(F.col("offset") + F.col("rate") * F.col("rank"))
                - F.floor(F.col("offset") + F.col("rate") * (F.col("rank") - 1)))
     return (placed.join(rates, F.col("source").eqNullSafe(F.col("s")))
-            .select("doc_id", "source", "size", "source_size", "target", crossed.cast("int").alias("copies")))
+            .select("doc_id", "source", "size", "source_size", "target", crossed.cast("int").alias("copies"), *also))
