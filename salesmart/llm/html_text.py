@@ -27,6 +27,8 @@ BLOCK_TAGS = frozenset("""address article aside blockquote body button caption c
     pre section select summary table tbody td textarea tfoot th thead title tr ul""".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN_TAGS = frozenset("head iframe noscript object script select style svg template textarea title".split())
+# Any other tag ends a head whose end tag is omitted.
+HEAD_TAGS = frozenset("base head html link meta noscript script style template title".split())
 # An opening tag ends open elements of its own kind, as the HTML standard lets authors omit these end tags.
 ENDS_OPEN = {"body": {"head"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
              "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -60,6 +62,8 @@ class BlockReader(HTMLParser):
         self.pieces, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_TAGS:
+            self.end_head()
         if tag == "br":
             self.pieces.append(" ")
         if tag in VOID_TAGS:
@@ -77,6 +81,12 @@ class BlockReader(HTMLParser):
         self.links += tag == "a"
         self.path += self.open[-1][1]
 
+    def end_head(self) -> None:
+        """Close an open head, unless another hidden element inside it is still open."""
+        if self.hidden == 1 and any(name == "head" for name, _ in self.open):
+            self.end_block()
+            self.leave("head")
+
     def innermost_block(self) -> str | None:
         return next((tag for tag, _ in reversed(self.open) if tag in BLOCK_TAGS), None)
 
@@ -92,9 +102,12 @@ class BlockReader(HTMLParser):
         self.end_block()
 
     def leave(self, tag: str) -> None:
-        """Close elements from the innermost outwards up to ``tag``; an inline end tag stays inside its block."""
+        """Close elements from the innermost outwards up to ``tag``; an inline end tag stays inside its block.
+
+        The end tag of a hidden element closes it with all that it holds.
+        """
         at = max(i for i, (name, _) in enumerate(self.open) if name == tag)
-        if tag not in BLOCK_TAGS and any(name in BLOCK_TAGS for name, _ in self.open[at:]):
+        if tag not in BLOCK_TAGS | HIDDEN_TAGS and any(name in BLOCK_TAGS for name, _ in self.open[at:]):
             return
         for name, words in self.open[at:]:
             self.hidden -= name in HIDDEN_TAGS
@@ -103,6 +116,8 @@ class BlockReader(HTMLParser):
         self.path = tuple(w for _, words in self.open for w in words)
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and not data.isspace():
+            self.end_head()
         if not self.hidden:
             self.pieces.append(data)
             if self.links:

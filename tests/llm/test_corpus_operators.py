@@ -157,6 +157,19 @@ def test_page_text(spark):
     assert right >= 0.97 * sum(len(labels) for _, labels in unseen)
 
 
+@pytest.mark.parametrize("start", [
+    "<html><body><noscript><p>Enable JavaScript</noscript>", "<body><template><li>x</template>", "<body><object><div>x</object>",
+    "<head><title>T</title>", "<head><noscript><div>x</div></noscript><title>T</title><meta name=a>", "<head><title>T</title><img src=a>"])
+def test_hidden_elements_end(start):
+    blocks = html_text.page_blocks(start + "<article><h1>Head</h1><p>Main text.</article>")
+    assert [b.text for b in blocks] == ["Head", "Main text."]
+    assert not {"head", "noscript", "template", "object"} & set(blocks[0].path)
+
+
+def test_text_ends_an_open_head():
+    assert [b.text for b in html_text.page_blocks("<head>\n<title>T</title>\nMain text.<p>More.")] == ["Main text.", "More."]
+
+
 def test_quality_trees():
     pick = random.Random(4)
     good = [" ".join(pick.choices(["this", "is", "plain", "text,", "and", "more."], k=pick.randint(5, 80))) for _ in range(300)]
