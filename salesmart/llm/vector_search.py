@@ -4,7 +4,8 @@ A table of the index turns every unit vector by a fast pseudo-random rotation (s
 Hadamard transforms) and files it under the signed axis it lies nearest to.  A query looks into its
 nearest axes in every table.  Vectors of one axis are dealt into blocks of bounded size; each block
 meets the queries that probe it in one matrix product, and keeps only the best candidates of each
-query.  Scores come from the original vectors in double precision.
+query.  Scores come from the original vectors in double precision.  Queries whose axes hold too few
+candidates then meet all vectors.
 """
 
 from __future__ import annotations
@@ -58,24 +59,30 @@ def usable(vector: Column) -> Column:
 
 
 def _match(k: int):
-    """Score a block of candidates for a block of queries and keep the ``k`` best of each query."""
+    """Score a block of candidates for a block of queries and keep the ``k`` best keys of each query."""
     def match(asked: pd.DataFrame, filed: pd.DataFrame) -> pd.DataFrame:
         if asked.empty or filed.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        filed = filed.sort_values("id")
         queries, vectors = np.stack(asked["asked"]), np.stack(filed["v"])
         own, ids = asked["asker"].to_numpy(), filed["id"].to_numpy()
-        out = []
+        firsts = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1))
+        repeats, out = len(firsts) < len(ids), []
         for start in range(0, len(queries), 256):
             part = queries[start:start + 256]
             near = part @ vectors.T
             near[own[start:start + 256, None] == ids] = -np.inf
-            last = np.partition(near, max(0, near.shape[1] - k), axis=1)[:, max(0, near.shape[1] - k)]
+            by_key = np.maximum.reduceat(near, firsts, axis=1) if repeats else near
+            last = np.partition(by_key, max(0, by_key.shape[1] - k), axis=1)[:, max(0, by_key.shape[1] - k)]
             for i, row in enumerate(near):
                 # A margin for rounding in the matrix product, so that ties are settled by exact scores.
                 pick = np.flatnonzero((row >= last[i] - 1e-9 * max(1.0, abs(last[i]))) & (row > -np.inf)
                                       if last[i] > -np.inf else row > -np.inf)
                 score = (vectors[pick] * part[i]).sum(axis=1)
-                best = np.lexsort([ids[pick], -score])[:k]
+                best = np.lexsort([ids[pick], -score])
+                if repeats:
+                    best = best[np.sort(np.unique(ids[pick][best], return_index=True)[1])]
+                best = best[:k]
                 out.append((np.full(len(best), own[start + i]), ids[pick][best], score[best]))
         query, found, score = map(np.concatenate, zip(*out))
         return pd.DataFrame({"query_id": query, "vec_id": found, "score": score})
@@ -86,6 +93,8 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, tables: in
                     seed: int = 11, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """Return ``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` nearest rows found for each query.
 
+    A query has fewer rows only if there are fewer candidates.
+
     ``queries`` is a condition on column ``id`` (the key) that picks the query rows; a query's candidates
     are all rows with another key.  The score is the inner product.  Vectors are filed by direction, so
     they should be of about one length.  ``tables`` and ``probes`` trade work for recall: random
@@ -111,6 +120,18 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, tables: in
              .select(F.col("id").alias("asker"), F.col("v").alias("asked"), F.posexplode("looks").alias("table", "axes"))
              .select("asker", "asked", "table", F.explode("axes").alias("axis")))
 
+    found = stored(_best(_meet(homes, looks, k), k), "found")
+    complete = found.where(F.col("rank") == k).select("query_id")
+    # The others meet all vectors, which then count as filed under one axis.
+    one = [F.lit(0).alias("table"), F.lit(0).alias("axis")]
+    short = (filed.where("looks is not null").select(F.col("id").alias("asker"), F.col("v").alias("asked"), *one)
+             .join(complete, F.col("asker") == F.col("query_id"), "left_anti"))
+    rest = _best(_meet(filed.select("id", "v", *one), stored(short, "short"), k), k)
+    return found.join(complete, "query_id", "left_semi").union(rest)
+
+
+def _meet(homes: DataFrame, looks: DataFrame, k: int) -> DataFrame:
+    """``query_id``, ``vec_id`` and ``score`` of the best candidates in each block that a query looks into."""
     def blocks(entries: DataFrame, name: str) -> DataFrame:
         return entries.groupBy("table", "axis").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias(name))
 
@@ -127,9 +148,12 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, tables: in
 
     asking = dealt(looks, "look", "home", "asker", "asked").groupBy(*[f"look_{c}" for c in group])
     filed_by_group = dealt(homes, "home", "look", "id", "v").groupBy(*[f"home_{c}" for c in group])
-    found = (asking.cogroup(filed_by_group)
-             .applyInPandas(_match(k), "query_id long, vec_id long, score double")
-             .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
+    return asking.cogroup(filed_by_group).applyInPandas(_match(k), "query_id long, vec_id long, score double")
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best candidates of each query with their ranks."""
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return (found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -132,6 +132,24 @@ def test_nearest_vectors(spark):
     assert len(near & truth) >= 0.9 * len(truth) and max(r.rank for r in found) == 10
 
 
+@pytest.mark.parametrize("n, spread, repeats", [(15, 1.0, 1), (300, 0.01, 1), (30, 0.01, 25)])
+def test_nearest_vectors_fill_all_ranks(spark, n, spread, repeats):
+    # Few candidates, candidates in one tight cluster that most queries lie far from, and repeated rows.
+    pick = np.random.default_rng(1)
+    x = pick.normal(size=64) * (spread < 1) + spread * pick.normal(size=(n, 64))
+    x = np.concatenate([x, pick.normal(size=(10, 64))])
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] * repeats
+    found = vector_search.nearest_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("id") >= n)
+    ranks = {}
+    for r in found.collect():
+        ranks.setdefault(r.query_id, {})[r.rank] = r.vec_id
+        assert r.score == pytest.approx(x[r.query_id] @ x[r.vec_id])
+    assert set(ranks) == set(range(n, n + 10))
+    for query, near in ranks.items():
+        assert sorted(near) == list(range(1, 21)) and len(set(near.values()) - {query}) == 20
+
+
 def test_chats_fold_and_read_back(spark):
     # Made up for the test: streamed pieces, an edit, a regeneration and forged markup.
     log = [(1, 1, "delta", 1, "user", "Hi "), (1, 2, "delta", 1, "user", "there"), (1, 3, "delta", 2, "assistant", "no"),
