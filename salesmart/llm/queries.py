@@ -65,9 +65,7 @@ def stored_token_ids(spark: SparkSession, location: str) -> DataFrame:
     """Write the corpus as token files; return each document's place and checksum as read back."""
     path = fresh_folder(spark, "llm", "tokens")
     token_files.write_token_files(_table(spark, location, "documents"), path, tokenizer_file("word_bpe_49k.json"))
-    places = token_files.read_token_index(spark, path).select("doc_id", "start")
-    return (token_files.token_checksums(spark, path).join(places, "doc_id")
-            .select("doc_id", "start", "n_tokens", "ids_crc32"))
+    return token_files.token_checksums(spark, path)
 
 
 def byte_pair_round_trip(spark: SparkSession, location: str) -> DataFrame:

@@ -108,33 +108,43 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
      .write.options(**WRITER_OPTIONS).parquet(path))
 
 
-def read_token_index(spark: SparkSession, path: str) -> DataFrame:
-    """``shard``, ``doc_id``, ``start`` and ``n_tokens`` of each document, without reading any token.
-
-    ``start`` counts the ids of all documents before it.  Rows that repeat a ``doc_id`` have their
-    order by ``n_tokens``.
-    """
-    rows = spark.read.parquet(path).select("shard", "doc_id", "n_tokens")
-    totals = rows.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
+def _with_starts(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """Add ``start``, the count of all ids before a row, by its ``shard`` and ``position`` in the file."""
+    totals = spark.read.parquet(path).groupBy("shard").agg(F.sum("n_tokens").alias("total"))
     # One row for each file.
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select("shard", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("offset"))
-    inside = Window.partitionBy("shard").orderBy("doc_id", "n_tokens").rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy("shard").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     return (rows.withColumn("inside", F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)))
-            .join(totals, "shard")
-            .select("shard", "doc_id", (F.col("offset") + F.col("inside")).alias("start"), "n_tokens"))
+            .join(totals, "shard").withColumn("start", F.col("offset") + F.col("inside")))
+
+
+def read_token_index(spark: SparkSession, path: str) -> DataFrame:
+    """``shard``, ``doc_id``, ``start`` and ``n_tokens`` of each document, without reading any token.
+
+    ``start`` counts the ids of all documents before it in the files.
+    """
+    rows = spark.read.parquet(path).select("shard", F.col("_metadata.row_index").alias("position"), "doc_id", "n_tokens")
+    return _with_starts(spark, path, rows).select("shard", "doc_id", "start", "n_tokens")
 
 
 def token_checksums(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and ``ids_crc32`` of the stored ids as little-endian 32-bit integers."""
+    """``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` of each document.
+
+    ``start`` is that of :func:`read_token_index`; the checksum is over the stored ids as little-endian
+    32-bit integers.
+    """
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["ids"]
             values = memoryview(np.ascontiguousarray(ids.flatten().to_numpy(), dtype="<i4")).cast("B")
             ends = (ids.offsets.to_numpy() - ids.offsets[0].as_py()) * 4
             sums = [zlib.crc32(values[a:b]) for a, b in zip(ends, ends[1:])]
-            yield pa.record_batch([batch["doc_id"], pc.cast(pc.list_value_length(ids), pa.int64()),
-                                   pa.array(sums, pa.int64())], names=["doc_id", "n_tokens", "ids_crc32"])
+            yield pa.record_batch([batch["shard"], batch["position"], batch["doc_id"],
+                                   pc.cast(pc.list_value_length(ids), pa.int64()), pa.array(sums, pa.int64())],
+                                  names=["shard", "position", "doc_id", "n_tokens", "ids_crc32"])
 
-    rows = spark.read.parquet(path).select("doc_id", "ids")
-    return rows.mapInArrow(check, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids_crc32 long")
+    rows = spark.read.parquet(path).select("shard", F.col("_metadata.row_index").alias("position"), "doc_id", "ids")
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    checked = rows.mapInArrow(check, f"shard int, position long, doc_id {kind}, n_tokens long, ids_crc32 long")
+    return _with_starts(spark, path, checked).select("doc_id", "start", "n_tokens", "ids_crc32")

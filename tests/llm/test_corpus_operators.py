@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from salesmart.llm import (bpe_automaton, chat_format, components, exact_dedup, html_text, near_copies, page_layouts,
-                           quality, source_mix, token_files, url_filter, vector_search)
+                           quality, queries, source_mix, token_files, url_filter, vector_search)
 
 DOCS = "doc_id long, text string, source string"
 
@@ -121,6 +122,17 @@ def test_token_files(spark, docs, tmp_path):
         place += len(ids)
 
 
+def test_stored_token_ids_of_rows_without_or_with_repeated_ids(spark, tmp_path):
+    texts = [(None, "no id"), (4, "a much longer text of one id"), (4, "short"), (None, "also without any id"), (5, "last")]
+    spark.createDataFrame(texts, "doc_id long, text string").coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    ids = [np.array(library.encode(t, add_special_tokens=False).ids + [2], "<i4") for _, t in texts]
+    rows = sorted(queries.stored_token_ids(spark, str(tmp_path)).collect(), key=lambda r: r.start)
+    assert (sorted((r.doc_id or 0, r.n_tokens, r.ids_crc32) for r in rows)
+            == sorted((key or 0, len(i), zlib.crc32(i.tobytes())) for (key, _), i in zip(texts, ids)))
+    assert [r.start for r in rows] == [sum(r.n_tokens for r in rows[:i]) for i in range(len(rows))]
+
+
 def test_nearest_vectors(spark):
     x = np.random.default_rng(0).normal(size=(400, 16))
     x /= np.linalg.norm(x, axis=1)[:, None]
