@@ -26,8 +26,13 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int
 
 def int_lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
     """A list column whose rows are ``values`` cut at ``ends``."""
+    return lists(values.astype(np.int32, copy=False), ends)
+
+
+def lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
+    """A list column of the type of ``values``, cut at ``ends``."""
     offsets = np.concatenate([[0], ends]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.int32, copy=False)))
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
 def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[dict]]:

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import (bpe_automaton, exact_dedup, html_text, near_copies, page_layouts, quality, source_mix,
-                           token_files, url_filter, vector_search)
+from salesmart.llm import (bpe_automaton, chunked_bpe, exact_dedup, html_text, near_copies, page_layouts, quality,
+                           source_mix, token_files, url_filter, vector_search, whitening)
 from salesmart.session import fresh_folder
 
 # Host, path and verdict of the rules that decide which crawled sites are read.
@@ -87,3 +87,17 @@ def page_main_text(spark: SparkSession, location: str) -> DataFrame:
     pages = _table(spark, location, "pages")
     texts = html_text.extract_text(pages, html_text.train_field(page_layouts.labelled_pages()))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, location: str) -> DataFrame:
+    """Every embedding on the four principal components, scaled to unit variance."""
+    return whitening.whiten(_table(spark, location, "embeddings"))
+
+
+def chunked_round_trip(spark: SparkSession, location: str) -> DataFrame:
+    """Digests of each document's byte-level ids, encoded in chunks, and of the bytes that they decode to."""
+    file = tokenizer_file("byte_bpe_50k.tiktoken")
+    coded = chunked_bpe.decode_ids(chunked_bpe.encode_texts(_table(spark, location, "documents"), file), file)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+                        F.sha2("bytes", 256).alias("decoded_sha256"))
