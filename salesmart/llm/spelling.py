@@ -68,8 +68,8 @@ def padded(word: str) -> str:
     return f"^{word}$"
 
 
-def frequent_grams(words: DataFrame) -> frozenset[str]:
-    """Grams of at least two letters that are extended: at most :data:`FREQUENT` of each length."""
+def frequent_grams(words: DataFrame) -> dict[str, int]:
+    """Grams of at least two letters that are extended, and how often they occur: at most :data:`FREQUENT` of each length."""
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _tally((w[p:p + q] for q in range(2, longest_gram(len(w) - 2)) for p in range(len(w) - q + 1))
                           for batch in batches for w in map(padded, batch["word"].to_pylist()))
@@ -77,10 +77,10 @@ def frequent_grams(words: DataFrame) -> frozenset[str]:
     places = words.agg(F.sum(F.length("word") + 1)).first()[0] or 0
     found = (words.select("word").mapInArrow(grams, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
              .where(F.col("n") > places / FREQUENT))
-    return frozenset(row["word"] for row in found.select("word").toLocalIterator())
+    return {row["word"]: row["n"] for row in found.toLocalIterator()}
 
 
-def decompose(word: str, frequent: frozenset[str], longest: int) -> list[tuple[int, int]]:
+def decompose(word: str, frequent: dict[str, int], longest: int) -> list[tuple[int, int]]:
     """Start and end of the gram at each place of a padded word: the shortest that is not frequent, or the longest.
 
     A place where the word ends before its gram does has none.
@@ -108,21 +108,26 @@ def most_affected(grams: list[tuple[int, int]], n: int) -> int:
     return most
 
 
-def listings(word: str, frequent: frozenset[str]) -> Iterator[tuple[int, str, int, bool]]:
-    """Lists of the index that hold ``word``: letters of the shorter words, gram, its place, and if this word is longer.
+def listings(word: str, frequent: dict[str, int]) -> set[tuple[int, bool, str]]:
+    """Lists of the index that hold ``word``: letters of the shorter words there, if this word is longer, and shared text.
 
-    Words of equal length and words of one more letter meet in different lists.  Places count from the start, or
-    from the end (negative): an edit moves the grams on one side of it only.
+    An edit that leaves a gram alone lies on one side of it, so the list of a gram is divided by all that lies on its
+    other side.  Of the side with the edit one half is left alone as well, which divides the lists of frequent grams again.
     """
-    w = padded(word)
+    w, lists = padded(word), set()
     for longer in (False, True):
         letters = len(word) - longer
         grams = decompose(w, frequent, longest_gram(letters))
-        # Frequent grams come last: they are those of the longest kind that could not be extended.
-        order = sorted((w[a:b] in frequent, a - b, w[a:b], a) for a, b in grams)
-        for _, _, gram, place in order[:most_affected(grams, len(w)) + 1]:
-            yield letters, gram, place, longer
-            yield letters, gram, place - len(w), longer
+        order = sorted((frequent.get(w[a:b], 0), a - b, w[a:b], a) for a, b in grams)
+        for often, length, _, start in order[:most_affected(grams, len(w)) + 1]:
+            end = start - length
+            shared = [w[:end], w[start:]]
+            if often:
+                after, before = letters + 2 - end, letters + 2 - (len(w) - start)
+                shared = [w[:end + after // 2], f"{w[:end]} {w[len(w) - (after - after // 2):]}",
+                          w[start - before // 2:], f"{w[:before - before // 2]} {w[start:]}"]
+            lists.update((letters, longer, text) for text in shared)
+    return lists
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -137,17 +142,17 @@ def near_words(words: DataFrame) -> DataFrame:
             for part in range(0, len(batch), 2000):
                 some = batch.slice(part, 2000)
                 rows = [(i, *listing) for i, word in enumerate(some["word"].to_pylist()) for listing in listings(word, frequent)]
-                at, letters, grams, places, longer = zip(*rows)
+                at, letters, longer, shared = zip(*rows)
                 at = pa.array(at)
-                yield pa.record_batch([some["word"].take(at), some["n"].take(at), pa.array(letters, pa.int32()), pa.array(grams),
-                                       pa.array(places, pa.int32()), pa.array(longer)],
-                                      names=["word", "n", "letters", "gram", "place", "longer"])
+                yield pa.record_batch([some["word"].take(at), some["n"].take(at), pa.array(letters, pa.int32()), pa.array(longer),
+                                       pa.array(shared)], names=["word", "n", "letters", "longer", "shared"])
 
-    lists = (words.select("word", "n").mapInArrow(index, "word string, n long, letters int, gram string, place int, longer boolean")
-             .select(F.xxhash64("letters", "gram", "place").alias("list"), "word", "n", "longer", (F.col("place") >= 0).alias("left")))
+    lists = (words.select("word", "n").mapInArrow(index, "word string, n long, letters int, longer boolean, shared string")
+             .select(F.xxhash64("letters", "shared").alias("list"), "word", "n", "longer"))
+    lists = stored(lists, "word-lists")
     a, b = lists.where("not longer").alias("a"), lists.alias("b")
-    meet = (F.col("a.list") == F.col("b.list")) & (F.col("b.longer") | (F.col("b.left") & (F.col("a.word") < F.col("b.word"))))
-    pairs = (a.join(b, meet & (F.levenshtein("a.word", "b.word", 1) == 1))
+    near = (F.col("b.longer") | (F.col("a.word") < F.col("b.word"))) & (F.levenshtein("a.word", "b.word", 1) == 1)
+    pairs = (a.join(b, (F.col("a.list") == F.col("b.list")) & near)
              .select(F.col("a.word").alias("word"), F.col("a.n").alias("n"), F.col("b.word").alias("near"), F.col("b.n").alias("near_n"))
              .distinct())
     pairs = stored(pairs, "near-words")
