@@ -9,10 +9,10 @@ ids of a text are put together in order.  Decoding joins the bytes of the tokens
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,9 @@ OVERLAP = 1 << 10
 # A pattern may look this many characters beyond the end of a piece.
 LOOKAHEAD = 16
 # Encoded pieces that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
+# Bytes of a piece from which on a heap finds the next pair faster than a search through all pairs.
+LONG = 100
 
 
 def read_ranks(file: str) -> dict[bytes, int]:
@@ -45,6 +47,22 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Ids of one piece: of all neighbours the pair of the lowest rank is joined first, the leftmost of equals."""
     if piece in ranks:
         return [ranks[piece]]
+    if len(piece) >= LONG:
+        return _merge_by_heap(piece, ranks)
+    never = len(ranks) << 8
+    cuts = list(range(len(piece) + 1))
+    pairs = [ranks.get(piece[i:i + 2], never) for i in range(len(piece) - 1)]
+    while pairs and (lowest := min(pairs)) != never:
+        i = pairs.index(lowest)
+        del cuts[i + 1], pairs[i]
+        if i < len(pairs):
+            pairs[i] = ranks.get(piece[cuts[i]:cuts[i + 2]], never)
+        if i:
+            pairs[i - 1] = ranks.get(piece[cuts[i - 1]:cuts[i + 1]], never)
+    return [ranks[piece[start:end]] for start, end in pairwise(cuts)]
+
+
+def _merge_by_heap(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     n = len(piece)
     # Parts are known by where they start; a part that was joined to the one before it ends nowhere.
     ends = list(range(1, n + 1))
@@ -80,7 +98,7 @@ class PieceCoder(dict):
         ids = self[piece] = np.array(merge_pairs(piece.encode(), self.ranks), dtype="<i4").tobytes()
         return ids
 
-    def encode(self, texts: list[list[str]]) -> pa.ListArray:
+    def encode(self, texts: Iterable[list[str]]) -> pa.ListArray:
         """Ids of texts that are given as lists of pieces."""
         if len(self) > REMEMBERED:
             self.clear()
@@ -96,6 +114,7 @@ def coder(file: str) -> PieceCoder:
 
 @cache
 def token_bytes(file: str) -> dict[int, bytes]:
+    """The bytes of each token id, kept by a worker process between tasks."""
     return {rank: token for token, rank in read_ranks(file).items()}
 
 
@@ -104,7 +123,7 @@ def _encode_whole(texts: DataFrame, file: str, pattern: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split, code = regex.compile(pattern).findall, coder(file)
         for batch in text_slices(batches, "text"):
-            ids = code.encode([split(text) for text in batch["text"].to_pylist()])
+            ids = code.encode(map(split, batch["text"].to_pylist()))
             yield pa.record_batch([batch["doc_id"], ids], names=["doc_id", "ids"])
 
     kind = texts.schema["doc_id"].dataType.simpleString()
@@ -141,8 +160,7 @@ def _encode_between(pieces: DataFrame, file: str) -> DataFrame:
         for batch in text_slices(batches, "text"):
             texts = []
             for text, starts, first, last in zip(*(batch[c].to_pylist() for c in ("text", "starts", "first", "last"))):
-                cuts = [s for s in starts if first <= s <= last]
-                texts.append([text[a:b] for a, b in zip(cuts, cuts[1:])])
+                texts.append([text[a:b] for a, b in pairwise(s for s in starts if first <= s <= last)])
             yield pa.record_batch([batch["row"], batch["n"], code.encode(texts)], names=["row", "n", "ids"])
 
     return pieces.select("row", "n", "text", "starts", "first", "last").mapInArrow(encode, "row long, n int, ids array<int>")
@@ -186,7 +204,8 @@ def decode_ids(coded: DataFrame, ranks_file: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = token_bytes(ranks_file).__getitem__
         for batch in batches:
-            spelled = [None if ids is None else b"".join(map(token, ids)) for ids in batch["ids"].to_pylist()]
+            # One text at a time: Python's integers take ten times the memory of the column.
+            spelled = [b"".join(map(token, ids.values.to_pylist())) if ids.is_valid else None for ids in batch["ids"]]
             yield pa.record_batch([*batch.columns, pa.array(spelled, pa.binary())], names=[*batch.schema.names, "bytes"])
 
     rest = coded.drop("bytes")
