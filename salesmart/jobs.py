@@ -9,17 +9,20 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import metric_sets, metrics, quality, reports, windows
-from salesmart.plans import data_tests, exports, incremental, refresh
+from salesmart.operators import (bundles, markets, metric_sets, metrics, price_ranking, quality, reports, summaries, visits,
+                                 windows)
+from salesmart.plans import data_tests, exports, incremental, quarantine, refresh
 from salesmart.plans.models import Models
 from salesmart.session import fresh_folder, job_folder
 from salesmart.sources import sinks
-from salesmart.sources.scan import read_sources
+from salesmart.sources.scan import read_sources, source_path
 from salesmart.sources.scan import source_scan as _source_scan
+from salesmart.streaming import corrections
 from salesmart.streaming import lines as line_streams
 
 
@@ -542,3 +545,70 @@ def monthly_business_review(spark: SparkSession, location: str) -> DataFrame:
     facts = {name: spark.read.parquet(sinks.write_version(m.get(name).select(columns), f"{folder}/{name}"))
              for name, columns in REVIEW_COLUMNS.items()}
     return metric_sets.metric_set(Models(spark, m.sources, overrides=facts), REVIEW_METRICS, "month")
+
+
+# Builds on dirty data and corrected streams ------------------------------------------
+
+def refresh_marts_with_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    """The whole build from the rows that keep the rules, into a new run folder; returns rows kept and set aside."""
+    run = fresh_folder(spark, "refresh-quarantine")
+    return quarantine.refresh_with_quarantine(spark, read_sources(spark, location), run, f"{run}/external")
+
+
+def streaming_corrected_revenue(spark: SparkSession, location: str) -> DataFrame:
+    """Stream the order-line files of ``location`` into monthly revenue in which corrections replace what they correct."""
+    folder = _stable_folder(spark, "streaming-corrected-revenue", location)
+    corrections.stream_corrected_revenue(spark, location, location, folder, file_pattern="order_lines*.parquet")
+    return corrections.corrected_revenue(spark, folder)
+
+
+# Stored summaries ------------------------------------------------------------------------
+
+def _store_in(spark: SparkSession, *parts: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that writes tables under a new shared folder and reads them back."""
+    folder = fresh_folder(spark, *parts)
+    return lambda df: spark.read.parquet(sinks.write_version(df, folder))
+
+
+def buyers_won_kept_lost(spark: SparkSession, location: str) -> DataFrame:
+    """Buyers that each month wins, keeps and loses, from one stored summary for each month."""
+    months = summaries.buyers_by_month(_models(spark, location).fct_orders)
+    return summaries.buyers_won_kept_lost(_store_in(spark, "summaries", "buyers")(months))
+
+
+def order_value_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    """Small, typical and large orders per month and buyer region, from one stored summary for each day and region."""
+    m = _models(spark, location)
+    days = summaries.order_values_by_day(m.fct_orders, m.dim_customers)
+    return summaries.order_value_quantiles(_store_in(spark, "summaries", "order-values")(days))
+
+
+# Visits, bundles, suppliers and markets ----------------------------------------------------
+
+def visit_funnel(spark: SparkSession, location: str) -> DataFrame:
+    """Visits per day, and how many of them went from viewing to clicking to buying."""
+    return visits.visit_funnel(spark.read.parquet(source_path(location, "events")))
+
+
+def part_groups_ordered_together(spark: SparkSession, location: str) -> DataFrame:
+    """Groups of three or more parts that at least two orders hold."""
+    return bundles.part_groups(_models(spark, location).fct_order_items, _store_in(spark, "part-groups"))
+
+
+def supplier_price_ranking(spark: SparkSession, location: str) -> DataFrame:
+    """Suppliers by how well they undercut rivals on the same parts."""
+    return price_ranking.supplier_price_ranking(read_sources(spark, location).supply_offers, _store_in(spark, "price-ranking"))
+
+
+def revenue_subtotals_by_market(spark: SparkSession, location: str) -> DataFrame:
+    """Yearly revenue and buyers with subtotals by region, nation and market segment."""
+    m = _models(spark, location)
+    return markets.revenue_subtotals(m.fct_orders, m.dim_customers)
+
+
+def revenue_forecast_by_region(spark: SparkSession, location: str) -> DataFrame:
+    """Monthly revenue of each buyer region with forecasts for the coming year and past months that were out of line."""
+    monthly = revenue_by_customer_region_month(spark, location).where("metric_time__month is not null").select(
+        F.col("metric_time__month").alias("month"), F.col("customer__customer_region").alias("region"), "total_revenue")
+    forecast = markets.revenue_forecast(_store_in(spark, "region-months")(monthly))
+    return forecast.withColumnsRenamed({"month": "metric_time__month", "region": "customer__customer_region"})

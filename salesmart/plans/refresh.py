@@ -26,7 +26,7 @@ from salesmart.operators import quality
 from salesmart.plans.data_tests import DATA_TESTS, failure_counts, grade
 from salesmart.plans.models import MODEL_SPECS, SPEC_BY_NAME, Models, upstream_closure
 from salesmart.sources import sinks
-from salesmart.sources.scan import read_sources
+from salesmart.sources.scan import Sources, read_sources
 from salesmart.sources.schemas import SOURCE_SCHEMAS
 
 STATUS_COLUMNS = ("layer", "model_name", "status", "row_count")
@@ -70,6 +70,13 @@ def refresh_marts(spark: SparkSession, static_location: str, run_folder: str,
                   loaded_location: str | None = None, overrides: dict | None = None,
                   external_parts_path: str | None = None, stop_after: str | None = None
                   ) -> DataFrame:
+    """Build, test and publish every model of the raw tables; see :func:`build_marts`."""
+    return build_marts(spark, read_sources(spark, static_location, loaded_location), run_folder, overrides,
+                       external_parts_path, stop_after)
+
+
+def build_marts(spark: SparkSession, sources: Sources, run_folder: str, overrides: dict | None = None,
+                external_parts_path: str | None = None, stop_after: str | None = None) -> DataFrame:
     """Build, test and publish every model; return the stored status table.
 
     ``overrides`` maps (table, column, check) to a severity ('warn' or
@@ -78,7 +85,6 @@ def refresh_marts(spark: SparkSession, static_location: str, run_folder: str,
     ``stop_after`` ends the run after that node is recorded.
     """
     overrides = dict(overrides or {})
-    sources = read_sources(spark, static_location, loaded_location)
     done = _read_progress(spark, run_folder)
     stored: dict[str, DataFrame] = {}
     test_results: dict[str, list[dict]] = {}

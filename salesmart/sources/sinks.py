@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -76,3 +78,14 @@ def materialize_external_table(df: DataFrame, name: str, path: str, fmt: str = "
     """
     df.write.format(fmt).mode("overwrite").save(path)
     return register_table(df.sparkSession, name, path, fmt, database)
+
+
+def stored_once(spark: SparkSession, location: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The rows of ``build()``, written under ``location`` unless an earlier run has finished that."""
+    done = f"{location}/_done"
+    try:
+        path = spark.read.schema("path string").option("recursiveFileLookup", "true").parquet(done).first()["path"]
+    except AnalysisException:
+        path = write_version(build(), location)
+        spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("errorifexists").parquet(new_version_path(done))
+    return spark.read.parquet(path)
