@@ -32,7 +32,7 @@ OVERLAP = 1 << 10
 # A pattern may look this many characters beyond the end of a piece.
 LOOKAHEAD = 16
 # Encoded pieces that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 700_000
 # Bytes of a piece from which on a heap finds the next pair faster than a search through all pairs.
 LONG = 100
 
@@ -205,7 +205,7 @@ def decode_ids(coded: DataFrame, ranks_file: str) -> DataFrame:
         token = token_bytes(ranks_file).__getitem__
         for batch in batches:
             # One text at a time: Python's integers take ten times the memory of the column.
-            spelled = [b"".join(map(token, ids.values.to_pylist())) if ids.is_valid else None for ids in batch["ids"]]
+            spelled = [b"".join(map(token, ids.values.to_numpy().tolist())) if ids.is_valid else None for ids in batch["ids"]]
             yield pa.record_batch([*batch.columns, pa.array(spelled, pa.binary())], names=[*batch.schema.names, "bytes"])
 
     rest = coded.drop("bytes")

@@ -1,8 +1,8 @@
 """Exact duplicates found by exchanging compressed fingerprints instead of texts.
 
-Each part of the table sorts short fingerprints of its texts and sends them, Golomb-coded, to the
-owners of fingerprint ranges.  An owner returns to each sender a bitmap of the fingerprints that
-another part holds too.  Only documents with a marked fingerprint are suspects; their texts are
+Each sender, some parts of the table, sorts short fingerprints of its texts and sends them, Golomb-coded, to
+the owners of fingerprint ranges.  An owner returns to each sender a bitmap of the fingerprints that
+another sender holds too.  Only documents with a marked fingerprint are suspects; their texts are
 grouped byte by byte, so a fingerprint shared by different texts does no harm.
 """
 
@@ -41,11 +41,22 @@ def golomb_decode(n: int, width: int, unary: bytes, rest: bytes) -> np.ndarray:
     return np.cumsum((quotients << width) + bits @ (1 << np.arange(width, dtype=np.int64)))
 
 
-def _send(owners: int, bits: int):
-    """Split one part's fingerprints by owner and code them."""
+def deal(rows: int, parts: int) -> tuple[int, int, int]:
+    """Bits of a fingerprint, bits of it that name its owner, and number of senders.
+
+    An owner gets about 16 million fingerprints and a sender has 4 million, but small tables are dealt among 16
+    owners and up to 64 senders.  So messages hold about a thousand fingerprints in a table of 50 billion rows,
+    and more in smaller ones, in however many parts it lies.
+    """
+    owner_bits = max(4, (rows >> 24).bit_length())
+    return min(48, max(owner_bits, rows.bit_length() + SPARE_BITS)), owner_bits, min(parts, max(64, -(-rows >> 22)))
+
+
+def _send(owner_bits: int, bits: int):
+    """Split one sender's fingerprints by owner and code them."""
     def send(rows: pd.DataFrame) -> pd.DataFrame:
         values = np.unique(rows["print"].to_numpy())
-        owner = (values * owners) >> bits
+        owner = values >> (bits - owner_bits)
         out = []
         for k in np.unique(owner):
             own = values[owner == k]
@@ -55,7 +66,7 @@ def _send(owners: int, bits: int):
 
 
 def _reply(messages: pd.DataFrame) -> pd.DataFrame:
-    """Mark, for each sender, the fingerprints that more than one part sent."""
+    """Mark, for each sender, the fingerprints that another one sent too."""
     sent = [golomb_decode(m.n, m.width, m.unary, m.rest) for m in messages.itertuples()]
     values, counts = np.unique(np.concatenate(sent), return_counts=True)
     shared = values[counts > 1]
@@ -64,7 +75,7 @@ def _reply(messages: pd.DataFrame) -> pd.DataFrame:
 
 
 def _suspects(rows: pd.DataFrame, replies: pd.DataFrame) -> pd.DataFrame:
-    """Fingerprints of one part that it holds twice itself or that an owner has marked."""
+    """Fingerprints of one sender that it holds twice itself or that an owner has marked."""
     values, counts = np.unique(rows["print"].to_numpy(), return_counts=True)
     marks, start = np.zeros(len(values), dtype=bool), 0
     for reply in replies.sort_values("owner").itertuples():
@@ -86,14 +97,14 @@ def find_exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text")
     keys = stored(docs.select(F.col(key).alias("doc_id"), F.sha2(body, 256).alias("text_sha256"),
                               F.xxhash64(body).alias("hash"), F.spark_partition_id().alias("part")), "fingerprints")
     rows, parts = keys.agg(F.count(F.lit(1)), F.coalesce(F.max("part"), F.lit(0)) + 1).first()
-    bits = min(48, max(1, rows).bit_length() + SPARE_BITS)
+    bits, owner_bits, senders = deal(rows, parts)
 
     def fingerprint(hashed):
         return F.shiftrightunsigned(hashed, 64 - bits)
 
-    prints = keys.select("part", fingerprint(F.col("hash")).alias("print"))
+    prints = keys.select((F.col("part") % senders).alias("part"), fingerprint(F.col("hash")).alias("print"))
     sent = stored(prints.groupBy("part").applyInPandas(
-        _send(parts, bits), "part int, owner int, n int, width int, unary binary, rest binary"), "messages")
+        _send(owner_bits, bits), "part int, owner int, n int, width int, unary binary, rest binary"), "messages")
     replies = sent.groupBy("owner").applyInPandas(_reply, "part int, owner int, marks binary")
     answered = sent.select("part", "owner", "n").join(replies, ["part", "owner"])
     suspects = stored(prints.groupBy("part").cogroup(answered.groupBy("part"))

@@ -37,6 +37,8 @@ FREQUENT = 1_000_000
 BLOCK = 1024
 # Hash buckets of keys that tell which texts are read again.
 KEY_BUCKETS = 1 << 20
+# Bytes of text that a task divides into shingles at once.
+SLICE = 1_000_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -97,7 +99,7 @@ class FrequentCounter:
         self.waiting.append(shingles)
         self.size += len(shingles)
         self.total += len(shingles)
-        if self.size > 2 * FREQUENT:
+        if self.size > FREQUENT // 2:
             self.merge()
 
     def merge(self) -> None:
@@ -119,7 +121,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     names = ["doc_id", "n", "set_id", "buckets", "shingle", "count"]
     seen = FrequentCounter()
     kind = pa.int64()
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", SLICE):
         sets = shingle_sets(batch["text"])
         for s in sets:
             seen.add(s)
@@ -143,7 +145,7 @@ def _windows(percent: int, frequent):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, counts = frequent.value
         sent: set[int] = set()
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE):
             regions, ids, sizes = [], [], []
             for s in shingle_sets(batch["text"]):
                 own = set_id(s)
@@ -381,7 +383,7 @@ def _in_blocks(members: DataFrame) -> DataFrame:
 def _full_sets(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """``set_id`` and ``shingles`` of the documents in ``wanted``, each read from one text."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE):
             sets = [s.tobytes() for s in shingle_sets(batch["text"])]
             yield pa.record_batch([batch["set_id"], pa.array(sets, pa.binary())], names=["set_id", "shingles"])
 

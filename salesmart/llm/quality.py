@@ -125,6 +125,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, key
     labels = labels.select(F.col(key).alias("doc_id"), F.col(label).cast("int").alias("label")).dropna()
     share = min(1.0, 1.05 * most_rows / max(1, labels.count()))
     labels = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    # The same rows in whatever order they come: the sample is a little too large, and the hash decides which stay.
+    labels = labels.orderBy(F.xxhash64("doc_id", F.lit("last")), "doc_id", "label").limit(most_rows)
     rows = (docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
             .join(labels, "doc_id").select("text", "label"))
 
@@ -133,7 +135,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000, key
             values = [text_statistics(t) for t in batch["text"].to_pylist()]
             yield pa.record_batch([pa.array(values, pa.list_(pa.float64())), batch["label"]], names=["x", "label"])
 
-    found = rows.mapInArrow(measure, "x array<double>, label int").limit(most_rows).toArrow()
+    found = rows.mapInArrow(measure, "x array<double>, label int").toArrow()
     x = np.array(found["x"].to_pylist(), dtype=float).reshape(-1, len(STATISTICS))
     y = found["label"].to_numpy().astype(float)
     order = np.lexsort([*x.T, y])  # the same forest in whatever order Spark returns the rows
@@ -157,9 +159,11 @@ def score_quality(docs: DataFrame, forest: Forest, key: str = "doc_id", text: st
 
 def keep_good(docs: DataFrame, forest: Forest, least: float, text: str = "text") -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text scores ``least`` or more."""
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, text):
-            x = np.array([text_statistics(t or "") for t in batch[text].to_pylist()], dtype=float)
-            yield batch.filter(pa.array(forest.score(x) >= least))
-
-    return docs.mapInArrow(keep, docs.schema)
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = text_slices(iter([pa.record_batch([texts], names=["text"])]), "text")
+        return pa.concat_arrays([pa.array(forest.score(np.array([text_statistics(t) for t in part["text"].to_pylist()], dtype=float)))
+                                 for part in parts])
+
+    # Python gets the text alone and returns a number, so whole rows stay in the JVM.
+    return docs.where(score(F.coalesce(F.col(text), F.lit(""))) >= least)

@@ -11,6 +11,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,11 @@ from pyspark.sql import functions as F
 from salesmart.llm.batches import int_lists, text_slices
 
 # Punctuation between a letter and white space is always a token of its own, and so is the word
-# before it.  Parting them leaves fewer different words to encode.
-END_OF_WORD = r"(\pL)([.,!?;:%$#*&]+)([ \t-\r])"
+# before it.  Parting them leaves fewer different words to encode.  Only ASCII letters surely stay letters
+# when the tokenizer normalises them; others may end in a mark that it joins to the punctuation.
+END_OF_WORD = r"([A-Za-z])([.,!?;:%$#*&]+)([ \t-\r])"
 # Encoded words that a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 
 WRITER_OPTIONS = {
     "parquet.writer.version": "v2",  # delta encoding for columns without a dictionary
@@ -48,15 +50,27 @@ class WordCoder(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
 
+        # Words are encoded many at a time with a special token between them, which the tokenizer treats
+        # like an end of text.
+        self.divider, self.divider_id = min((t.content, i) for i, t in self.tokenizer.get_added_tokens_decoder().items())
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(coded.ids, dtype="<i4") for coded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def encode_words(self, words: list[str]) -> list[bytes]:
         new = list({w for w in words if w not in self})
         if len(self) + len(new) > REMEMBERED:
             self.clear()
             new = list(set(words))
-        for start in range(0, len(new), 10_000):
-            part = new[start:start + 10_000]
-            for word, coded in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self[word] = np.array(coded.ids, dtype="<i4").tobytes()
+        special = [w for w in new if "<|" in w]
+        self.update(zip(special, map(np.ndarray.tobytes, self._ids(special))))
+        plain = [w for w in new if "<|" not in w]
+        for start in range(0, len(plain), 1000):
+            part = plain[start:start + 1000]
+            ids, = self._ids([self.divider.join(part)])
+            ends = np.flatnonzero(ids == self.divider_id).tolist()
+            coded = ids.tobytes()
+            self.update((w, coded[4 * a + 4:4 * b]) for w, a, b in zip(part, [-1, *ends], [*ends, len(ids)]))
         return [self[w] for w in words]
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
@@ -67,16 +81,11 @@ class WordCoder(dict):
         spelled = words.dictionary
         # The tokenizer ignores case, except in the strings of its special tokens.
         spelled = pc.if_else(pc.match_substring(spelled, "<|"), spelled, pc.ascii_lower(spelled))
-        coded = self.encode_words(spelled.to_pylist())
-        sizes = np.array([len(c) // 4 for c in coded], dtype=np.int64)
-        ids, starts = np.frombuffer(b"".join(coded), "<i4"), np.cumsum(sizes) - sizes
-        at = words.indices.to_numpy()
-        n = sizes[at]
-        ends = np.cumsum(n)
-        tokens = ids[np.arange(n.sum()) + np.repeat(starts[at] - ends + n, n)]
-        offsets = lists.offsets.to_numpy()
-        text_ends = np.concatenate([[0], ends])[offsets[1:] - offsets[0]]
-        return int_lists(np.insert(tokens, text_ends, end_id), text_ends + np.arange(1, len(texts) + 1))
+        word = self.encode_words(spelled.to_pylist()).__getitem__
+        at, offsets, end = words.indices.to_numpy(), lists.offsets.to_numpy(), np.array([end_id], dtype="<i4").tobytes()
+        offsets = offsets - offsets[0]
+        coded = [b"".join(map(word, at[a:b].tolist())) + end for a, b in pairwise(offsets.tolist())]
+        return int_lists(np.frombuffer(b"".join(coded), "<i4"), np.cumsum([len(c) // 4 for c in coded], dtype=np.int64))
 
 
 @cache

@@ -6,6 +6,7 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -209,3 +210,42 @@ def test_quality_trees():
     forest = quality.train_forest(x[::2], y[::2])
     assert ((forest.score(x[1::2]) > 0.5) == y[1::2]).mean() > 0.98
     assert quality.train_forest(x[:0], y[:0]).score(np.array([quality.text_statistics("")])) == pytest.approx(0.5)
+
+
+@pytest.mark.parametrize("rows, parts", [(5 * 10**10, 800_000), (10**12, 10**6), (300, 5), (0, 1)])
+def test_shared_fingerprints_of_tables_of_any_size_are_found(rows, parts):
+    bits, owner_bits, senders = exact_dedup.deal(rows, parts)
+    assert senders * 2**owner_bits <= max(1024, rows / 50)  # messages that hold many fingerprints
+    random = np.random.default_rng(6)
+    prints = [np.unique(random.integers(0, 2**bits, 500)) for _ in range(3)]
+    shared = random.integers(0, 2**bits, 40)
+    prints = [np.concatenate([own, shared, own[:5]]) for own in prints]
+    send = exact_dedup._send(owner_bits, bits)
+    frames = [pd.DataFrame({"part": k, "print": own}) for k, own in enumerate(prints)]
+    sent = pd.concat(map(send, frames))
+    replies = pd.concat([exact_dedup._reply(group) for _, group in sent.groupby("owner")]).merge(sent[["part", "owner", "n"]])
+    for k, frame in enumerate(frames):
+        values, counts = np.unique(np.concatenate(prints), return_counts=True)
+        found = exact_dedup._suspects(frame, replies[replies["part"] == k])["print"]
+        assert set(found) == set(values[counts > 1]) & set(prints[k])
+
+
+def test_quality_scores_do_not_depend_on_row_order(spark):
+    pick = random.Random(8)
+    texts = [" ".join(pick.choices(["plain", "words,", "MORE!", "12", "a."], k=pick.randint(1, 20))) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.select("doc_id", (F.length("text") % 2).alias("quality"))
+    forests = [quality.fit_quality(docs.repartition(n), labels.repartition(n + 2), most_rows=150) for n in (1, 5)]
+    assert (forests[0].value == forests[1].value).all() and len(forests[0].value)
+    scores = by_id(quality.score_quality(docs, forests[0]))
+    kept = quality.keep_good(docs.withColumn("score", F.lit("x")), forests[0], 0.5)
+    assert {r["doc_id"] for r in kept.collect()} == {k for k, r in scores.items() if r["score"] >= 0.5}
+    assert kept.columns == ["doc_id", "text", "score"]
+
+
+def test_token_ids_equal_the_library_for_every_letter_before_punctuation():
+    coder = token_files.WordCoder(tokenizer("word_bpe_49k.json"))
+    library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
+    texts = [f"a{chr(i)}. {chr(i)}, b" for i in range(0x2FFFF) if chr(i).isalpha()] + ["x<|endoftext|>. <|y"]
+    found = coder.encode(pa.array(texts), 2).to_pylist()
+    assert found == [coded.ids + [2] for coded in library.encode_batch_fast(texts, add_special_tokens=False)]
