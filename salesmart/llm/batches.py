@@ -22,6 +22,12 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int
         for start, end in pairwise(cuts):
             if end > start:
                 yield batch.slice(start, end - start)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system.  Spark keeps a worker process for later tasks, and other ones need it meanwhile."""
+    pa.default_memory_pool().release_unused()
 
 
 def int_lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:
@@ -51,6 +57,7 @@ def runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[list[dict]]:
             kept = kept.slice(last)
     if kept:
         yield _cut(kept, kept[key].to_numpy())
+    release_memory()
 
 
 def _cut(rows: pa.Table, keys: np.ndarray) -> list[dict]:
