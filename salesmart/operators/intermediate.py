@@ -45,22 +45,29 @@ ORDER_ITEM_COLUMNS = (
 )
 
 
-def order_items(orders: DataFrame, line_items: DataFrame) -> DataFrame:
+# What a line may take along from its order, and the prefix of these columns.
+ORDER_ATTRIBUTES = ("status_code", "priority_code", "clerk_name", "order_time")
+OF_ORDER = "of_order_"
+
+
+def order_items(orders: DataFrame, line_items: DataFrame, attributes: tuple[str, ...] = ()) -> DataFrame:
     """Each staged line whose order exists, with its order's buyer and date, priced.
 
     Lines of unknown orders drop out of the inner join; repeated lines all stay.
     Both sides are shuffled on order_key; the order fact later aggregates on the
-    same key and reuses that partitioning.
+    same key and reuses that partitioning.  ``attributes`` of the order follow as
+    further columns, so that lines need not meet their orders again.
     """
+    taken = [F.col(name).alias(OF_ORDER + name) for name in attributes]
     order_side = orders.select("order_key", "customer_key", "order_date",
-                               F.col("status_code").alias("order_status_code"))
+                               F.col("status_code").alias("order_status_code"), *taken)
     lines = line_items.select(
         "order_item_key", "order_key", "part_key", "supplier_key", "is_return", "line_number",
         F.col("status_code").alias("order_item_status_code"), "ship_date", "commit_date",
         "receipt_date", "ship_mode", "extended_price", "quantity", "discount_percentage",
         "tax_rate")
     joined = lines.join(order_side, "order_key", "inner")
-    return price_lines(joined).select(*ORDER_ITEM_COLUMNS)
+    return price_lines(joined).select(*ORDER_ITEM_COLUMNS, *[OF_ORDER + name for name in attributes])
 
 
 def part_suppliers(parts: DataFrame, part_suppliers_: DataFrame, suppliers: DataFrame) -> DataFrame:

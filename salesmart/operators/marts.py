@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import month_start_ntz
-from salesmart.operators.intermediate import price_lines
+from salesmart.operators.intermediate import OF_ORDER, price_lines
 
 
 def _nation_region(nations: DataFrame, regions: DataFrame) -> DataFrame:
@@ -71,6 +71,8 @@ FCT_ORDER_ITEMS_COLUMNS = (
 def fct_order_items(order_items: DataFrame, part_suppliers: DataFrame) -> DataFrame:
     """Priced lines whose (part, supplier) pair is on offer, with unit cost and supplier nation.
 
+    Attributes that the lines took along from their orders follow the fact's own columns.
+
     The join shuffles on (part_key, supplier_key).  A dominant supplier or part
     makes some of those partitions far larger than the rest; adaptive execution
     splits such partitions and replicates the matching offer rows.
@@ -79,7 +81,7 @@ def fct_order_items(order_items: DataFrame, part_suppliers: DataFrame) -> DataFr
                                    F.col("cost").alias("supplier_cost"), "nation_key")
     return (order_items.join(offers, ["part_key", "supplier_key"], "inner")
             .withColumn("order_item_count", F.lit(1))
-            .select(*FCT_ORDER_ITEMS_COLUMNS))
+            .select(*FCT_ORDER_ITEMS_COLUMNS, *[c for c in order_items.columns if c.startswith(OF_ORDER)]))
 
 
 FCT_ORDERS_COLUMNS = (

@@ -32,6 +32,7 @@ from pyspark.sql.types import DecimalType, IntegralType
 
 from salesmart.functions.columns import (customer_balance_segment, grain_rank, month_start_ntz,
                                          supplier_account_balance, time_bucket)
+from salesmart.operators.intermediate import OF_ORDER
 
 
 class MetricSource(Protocol):
@@ -108,9 +109,9 @@ def _supplier_dims(d: DataFrame) -> dict[str, Column]:
             "supplier_account_balance": supplier_account_balance(d["account_balance"])}
 
 
-def _order_dims(d: DataFrame) -> dict[str, Column]:
-    return {"order_status_code": d["status_code"], "order_priority_code": d["priority_code"],
-            "clerk_on_order": d["clerk_name"], "order_month": month_start_ntz(d["order_time"])}
+def _order_dims(d: DataFrame, prefix: str = "") -> dict[str, Column]:
+    return {"order_status_code": d[f"{prefix}status_code"], "order_priority_code": d[f"{prefix}priority_code"],
+            "clerk_on_order": d[f"{prefix}clerk_name"], "order_month": month_start_ntz(d[f"{prefix}order_time"])}
 
 
 DIMENSIONS = {
@@ -139,7 +140,7 @@ def _entity_table(source: MetricSource, entity: str) -> tuple[DataFrame, dict[st
     if entity == "supplier":
         d = source.dim_suppliers
         return d, _supplier_dims(d)
-    # Order attributes for lines come from the order header: every line in the line
+    # For a stored line fact, order attributes come from the order header: every line in the line
     # fact has its order there, so this equals the order fact without re-aggregating lines.
     d = getattr(source, "stg_orders", None)
     if d is None:
@@ -212,8 +213,15 @@ def aggregate_fact(source: MetricSource, fact: str, metrics: list[Metric], grain
 
     own: dict[str, Column] = {}
     joins: dict[str, list[tuple[str, str]]] = {}
+    of_order = fact == "lines" and any(_split_dimension(name)[0] == "customer_order" for name in dimensions)
+    with_order = getattr(source, "lines_with_order", None) if of_order else None
+    if with_order is not None:
+        fact_df = with_order
     for name in dimensions:
         entity, dim = _split_dimension(name)
+        if entity == "customer_order" and with_order is not None:
+            own[name] = _order_dims(with_order, OF_ORDER)[dim]
+            continue
         if entity not in FACT_LINKS[fact]:
             raise MetricQueryError(
                 f"{name} is not reachable from the {fact} fact through many-to-one links")

@@ -120,17 +120,21 @@ def _failure_count(test: DataTest, lookup) -> DataFrame:
 
 
 def _row_level_counts(table: str, tests: list[DataTest], lookup) -> DataFrame:
-    """not_null and accepted_values failures of one table from a single aggregate."""
-    df = lookup(table)
-    aggs = []
+    """not_null and accepted_values failures of one table from a single scan.
+
+    Only rows that fail leave the scan, once for each test; they are counted per test and value first.
+    """
+    failures = []
     for i, t in enumerate(tests):
-        col = F.col(t.column)
-        if t.check == "not_null":
-            aggs.append(F.count_if(col.isNull()).alias(f"c{i}"))
-        else:
-            bad = F.when(col.isNotNull() & ~col.isin(list(t.values)), col)
-            aggs.append(F.count_distinct(bad).alias(f"c{i}"))
-    counts = df.agg(*aggs)
+        value = F.col(t.column)
+        fails = value.isNull() if t.check == "not_null" else value.isNotNull() & ~value.isin(list(t.values))
+        failures.append(F.when(fails, F.struct(F.lit(i).alias("test"), value.cast("string").alias("value"))))
+    failed = (lookup(table).select(F.explode(F.array_compact(F.array(*failures))).alias("f"))
+              .groupBy("f.test", "f.value").agg(F.count(F.lit(1)).alias("n")))
+    # A missing value fails once for each row, a value outside the list once in all.
+    rows = [F.coalesce(F.sum(F.when(F.col("test") == i, F.col("n") if t.check == "not_null" else 1)), F.lit(0)).alias(f"c{i}")
+            for i, t in enumerate(tests)]
+    counts = failed.agg(*rows)
     rows = F.array(*[F.struct(F.lit(t.table).alias("table_name"),
                               F.lit(t.column).cast("string").alias("column_name"),
                               F.lit(t.check).alias("check_name"),

@@ -13,8 +13,8 @@ the last run reached in each table.  Offers, parts and suppliers carry no load
 time, so each run stores the offer columns it used, and the new offer rows are
 the bag difference between today's and that snapshot.  Earlier lines are cut
 down to the pairs newly on offer before they meet their orders.  Each merge writes its
-rows as a new batch folder and then commits a one-file record listing every
-batch, the load times reached and the offer snapshot; readers and later runs
+rows as a new batch folder, merges small batches from time to time, and then
+commits a one-file record listing the batches, the load times reached and the offer snapshot; readers and later runs
 only follow committed records, so a run cut short is simply redone and no
 batch is ever counted twice.
 """
@@ -107,9 +107,9 @@ def merge_fct_order_items(spark: SparkSession, sources: Sources, location: str)
         batches = list(commit.batches)
         run = commit.run + 1
         reached = [_reached(lines, commit.lines_reached), _reached(orders, commit.orders_reached)]
-    batch_path = sinks.write_version(delta, f"{location}/batches")
+    batches = sinks.add_batch(delta, f"{location}/batches", batches)
     offers_path = sinks.write_version(offers_now, f"{location}/offers")
-    record = spark.createDataFrame([(run, *reached, batches + [batch_path], offers_path)],
+    record = spark.createDataFrame([(run, *reached, batches, offers_path)],
                                    COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").parquet(sinks.new_version_path(f"{location}/_commits"))
     return stored_facts(spark, location)

@@ -156,6 +156,14 @@ class Models:
         return self._pick("fct_order_items",
                           lambda: marts.fct_order_items(self.order_items, self.part_suppliers))
 
+    @cached_property
+    def lines_with_order(self) -> DataFrame | None:
+        """The line fact with attributes of each line's order, or None where a stored table replaces it."""
+        if {"order_items", "fct_order_items"} & set(self._overrides):
+            return None
+        items = intermediate.order_items(self.stg_orders, self.stg_line_items, intermediate.ORDER_ATTRIBUTES)
+        return marts.fct_order_items(items, self.part_suppliers)
+
     @cached_property
     def fct_orders(self):
         return self._pick("fct_orders", lambda: marts.fct_orders(self.stg_orders, self.stg_line_items))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ByteType, DataType, DateType, DecimalType, DoubleType, FloatType,
@@ -87,14 +85,12 @@ def source_scan(spark: SparkSession, location: str, table: str = "order_lines")
 def files_version(spark: SparkSession, locations: dict[str, str]) -> str:
     """Digest of the name, size and modification time of every file behind some tables.
 
-    ``locations`` maps table names to folders.  Executors list what each file holds, and only
-    one number reaches the driver, so a file replaced in place changes the digest.
+    ``locations`` maps table names to folders.  Files are listed, not read, one row for each, and only one
+    number reaches the driver.  A file replaced in place changes the digest.
     """
-    files = [spark.read.parquet(source_path(folder, table)).select(
-        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-        for table, folder in sorted(locations.items())]
-    total = functools.reduce(DataFrame.unionByName, files).agg(
-        F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(20,0)")))
+    paths = [source_path(folder, table) for table, folder in sorted(locations.items())]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    total = files.agg(F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")))
     return str(total.first()[0])
 
 

@@ -131,7 +131,7 @@ def _add_revenue(spark: SparkSession, static_location: str, orders_location: str
     totals = totals.select("order_month", F.col("gross_revenue").cast("decimal(25,2)"))
     totals_path = sinks.write_version(totals.coalesce(1), f"{table_location}/totals", sort_by=("order_month",))
     if batch is not None:
-        lines_paths.append(sinks.write_version(batch, f"{table_location}/lines"))
+        lines_paths = sinks.add_batch(batch, f"{table_location}/lines", lines_paths)
     record = spark.createDataFrame([(prev.batch_id if batch is None else batch_id, totals_path, lines_paths,
                                      reached, offers_path, offer_files)], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").parquet(sinks.new_version_path(f"{table_location}/_commits"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from salesmart.plans import incremental
 from salesmart.plans.models import Models
+from salesmart.sources import sinks
 from salesmart.sources.scan import read_sources
 from tests.compare import assert_same_bag
 
@@ -37,3 +38,11 @@ def test_merge_equals_full_build(spark, sf001):
     assert_same_bag(merged, expected)
     again = incremental.merge_fct_order_items(spark, read_sources(spark, sf001), state)
     assert_same_bag(again, expected)
+
+
+def test_many_batches_stay_a_short_list(spark, tmp_path):
+    batches = []
+    for i in range(50):
+        batches = sinks.add_batch(spark.range(i, i + 1).coalesce(1), str(tmp_path), batches)
+    assert len(batches) < 16
+    assert sorted(r.id for r in spark.read.parquet(*batches).collect()) == list(range(50))

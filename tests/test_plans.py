@@ -7,6 +7,7 @@ import pytest
 
 from salesmart import jobs
 from salesmart.operators import metrics
+from salesmart.plans import data_tests
 from salesmart.plans.models import Models
 
 PLANNED = [
@@ -64,6 +65,16 @@ def test_lines_are_read_once(spark, sf0001, name):
     assert sum("Location" in line and "order_lines" in line for line in text.splitlines()) == 1
 
 
+def test_order_attributes_travel_with_lines(spark, sf0001):
+    text = plan_text(jobs.line_metrics_by_order_priority(spark, sf0001))
+    assert sum("Location" in line and "order_headers" in line for line in text.splitlines()) == 1
+
+
+def test_data_tests_copy_no_rows_for_distinct_counts(spark, sf0001):
+    m = Models.from_location(spark, sf0001)
+    assert "Expand" not in plan_text(data_tests.failure_counts(data_tests.tests_on("order_lines"), m.get))
+
+
 def test_rejected_requests(spark, sf0001):
     m = Models.from_location(spark, sf0001)
     with pytest.raises(metrics.MetricQueryError):

@@ -11,8 +11,8 @@ from salesmart.operators import quality
 from salesmart.plans import exports
 from salesmart.plans.models import Models
 from salesmart.sources import sinks
-from salesmart.sources.scan import SourceSchemaError, source_scan
-from tests.builders import buyer, make_models, nation, order, region
+from salesmart.sources.scan import SourceSchemaError, files_version, source_scan
+from tests.builders import buyer, frame, make_models, nation, order, region
 from tests.compare import assert_same_bag
 
 
@@ -84,3 +84,15 @@ def test_contract_publishes_only_clean_tables(spark):
 def test_contract_job_reports_segment_variants(spark, sf001):
     got = {(r.column_name, r.rule) for r in jobs.enforce_customer_contract(spark, sf001).collect()}
     assert got == {("market_segment", "length")}
+
+
+def test_a_file_replaced_in_place_is_noticed(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def write(rows):
+        frame(spark, "geo_regions", rows).coalesce(1).toPandas().to_parquet(f"{folder}/geo_regions.parquet")
+        return files_version(spark, {"geo_regions": folder})
+
+    first = write([region(1)])
+    assert files_version(spark, {"geo_regions": folder}) == first
+    assert write([region(1), region(2, "ASIA")]) != first
