@@ -9,9 +9,9 @@ the exact gradient of their likelihood, and pages are decoded by the Viterbi alg
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import lru_cache
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import numpy as np
@@ -35,12 +35,35 @@ ENDS_OPEN = {"body": {"head"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "d
 _NAME = re.compile(r"[a-z]+")
 
 
+class Element:
+    """An open element: its tag and the words of its class, id and role, and the element around it.
+
+    Blocks share the elements above them, so a page takes memory in proportion to its length, however deeply it is nested.
+    """
+
+    __slots__ = ("tag", "names", "new", "above")
+
+    def __init__(self, tag: str, names: tuple[str, ...], new: tuple[str, ...], above: Element | None):
+        self.tag, self.names, self.above = tag, names, above
+        self.new = new  # names that no element further out has
+
+    def __iter__(self) -> Iterator[str]:
+        """All different names of this element and those around it."""
+        element: Element | None = self
+        while element:
+            yield from element.new
+            element = element.above
+
+
+PAGE = Element("", ("",), (), None)
+
+
 @dataclass
 class Block:
-    """A leaf block: its text, the tags open around it with the words of their class and id, and link letters."""
+    """A leaf block: its text, the innermost element that is open around it, and link letters."""
 
     text: str
-    path: tuple[str, ...]
+    path: Element
     linked: int
 
 
@@ -50,15 +73,18 @@ class BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, tuple[str, ...]]] = []
-        self.path: tuple[str, ...] = ()
+        self.open: list[Element] = []
+        # Where in ``open`` the elements of each tag are, and the blocks; and how many elements have each name.
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.open_blocks: list[int] = []
+        self.named: Counter[str] = Counter()
         self.pieces: list[str] = []
         self.linked = self.links = self.hidden = 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            self.blocks.append(Block(text, self.path, self.linked))
+            self.blocks.append(Block(text, self.open[-1] if self.open else PAGE, self.linked))
         self.pieces, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -76,24 +102,29 @@ class BlockReader(HTMLParser):
             while (inner := self.innermost_block()) == "p" or inner in ENDS_OPEN.get(tag, ()):
                 self.leave(inner)
         words = {w for name, value in attrs if name in ("class", "id", "role") for w in _NAME.findall((value or "").lower())}
-        self.open.append((tag, (tag, *(f".{w}" for w in sorted(words)))))
+        names = (tag, *(f".{w}" for w in sorted(words)))
+        new = tuple(name for name in names if not self.named[name])
+        self.named.update(names)
+        self.places[tag].append(len(self.open))
+        if tag in BLOCK_TAGS:
+            self.open_blocks.append(len(self.open))
+        self.open.append(Element(tag, names, new, self.open[-1] if self.open else None))
         self.hidden += tag in HIDDEN_TAGS
         self.links += tag == "a"
-        self.path += self.open[-1][1]
 
     def end_head(self) -> None:
         """Close an open head, unless another hidden element inside it is still open."""
-        if self.hidden == 1 and any(name == "head" for name, _ in self.open):
+        if self.hidden == 1 and self.places["head"]:
             self.end_block()
             self.leave("head")
 
     def innermost_block(self) -> str | None:
-        return next((tag for tag, _ in reversed(self.open) if tag in BLOCK_TAGS), None)
+        return self.open[self.open_blocks[-1]].tag if self.open_blocks else None
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
-        if any(tag == name for name, _ in self.open):
+        if self.places[tag]:
             self.leave(tag)
 
     def finish(self) -> None:
@@ -106,14 +137,17 @@ class BlockReader(HTMLParser):
 
         The end tag of a hidden element closes it with all that it holds.
         """
-        at = max(i for i, (name, _) in enumerate(self.open) if name == tag)
-        if tag not in BLOCK_TAGS | HIDDEN_TAGS and any(name in BLOCK_TAGS for name, _ in self.open[at:]):
+        at = self.places[tag][-1]
+        if tag not in BLOCK_TAGS | HIDDEN_TAGS and self.open_blocks and self.open_blocks[-1] >= at:
             return
-        for name, words in self.open[at:]:
-            self.hidden -= name in HIDDEN_TAGS
-            self.links -= name == "a"
-        del self.open[at:]
-        self.path = tuple(w for _, words in self.open for w in words)
+        while len(self.open) > at:
+            element = self.open.pop()
+            self.places[element.tag].pop()
+            if element.tag in BLOCK_TAGS:
+                self.open_blocks.pop()
+            self.named.subtract(element.names)
+            self.hidden -= element.tag in HIDDEN_TAGS
+            self.links -= element.tag == "a"
 
     def handle_data(self, data: str) -> None:
         if self.hidden and not data.isspace():
@@ -131,10 +165,9 @@ def page_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
-@lru_cache(100_000)
-def path_features(path: tuple[str, ...]) -> tuple[str, ...]:
+def path_features(path: Element) -> tuple[str, ...]:
     """What stands above a block: each tag and each word of a class, id or role, and the last of them."""
-    return (*sorted({f"in {name}" for name in path}), f"last {path[-1] if path else ''}")
+    return (*(f"in {name}" for name in path), f"last {path.names[-1]}")
 
 
 def text_features(block: Block) -> tuple[str, ...]:
@@ -153,15 +186,29 @@ class BlockField:
     emit: np.ndarray  # features x 2
     step: np.ndarray  # label before x label
     begin: np.ndarray
-    known: dict[tuple[str, ...], tuple[float, float]] = field(default_factory=dict)
 
-    def score(self, features: tuple[str, ...]) -> tuple[float, float]:
-        """Summed weights of some features; the same few combinations recur on most pages."""
-        if len(self.known) > 100_000:
-            self.known.clear()
-        rows = [self.index[f] for f in features if f in self.index]
-        self.known[features] = out = tuple(self.emit[rows].sum(axis=0).tolist())
-        return out
+    def __post_init__(self) -> None:
+        self.weights = {name: tuple(self.emit[i].tolist()) for name, i in self.index.items()}
+
+    def score(self, features: Iterable[str], start: tuple[float, float] = (0.0, 0.0)) -> tuple[float, float]:
+        """``start`` and the weights of some features; unknown ones have none."""
+        x, y = start
+        for name in features:
+            if weight := self.weights.get(name):
+                x, y = x + weight[0], y + weight[1]
+        return x, y
+
+    def score_paths(self, blocks: list[Block]) -> Iterator[tuple[float, float]]:
+        """Summed weights of what stands above each block; each element is added once to the sum of those around it."""
+        sums: dict[Element | None, tuple[float, float]] = {None: (0.0, 0.0)}
+        for block in blocks:
+            element, inner = block.path, []
+            while element not in sums:
+                inner.append(element)
+                element = element.above
+            for element in reversed(inner):
+                sums[element] = self.score([f"in {name}" for name in element.new], sums[element.above])
+            yield self.score([f"last {block.path.names[-1]}"], sums[block.path])
 
     def decode(self, blocks: list[Block]) -> list[bool]:
         """The likeliest labels of a page's blocks (Viterbi)."""
@@ -169,14 +216,12 @@ class BlockField:
             return []
         (a, b), back = self.begin.tolist(), []
         (stay_a, to_b), (to_a, stay_b) = self.step.tolist()
-        for at, block in enumerate(blocks):
-            above, own = path_features(block.path), text_features(block)
-            x, y = self.known.get(above) or self.score(above)
-            v, w = self.known.get(own) or self.score(own)
+        for at, (block, above) in enumerate(zip(blocks, self.score_paths(blocks))):
+            x, y = self.score(text_features(block), above)
             if at:
                 back.append((int(b + to_a > a + stay_a), int(a + to_b <= b + stay_b)))
                 a, b = max(a + stay_a, b + to_a), max(a + to_b, b + stay_b)
-            a, b = a + x + v, b + y + w
+            a, b = a + x, b + y
         labels = [int(b > a)]
         for before in reversed(back):
             labels.append(before[labels[-1]])

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -249,3 +250,16 @@ def test_token_ids_equal_the_library_for_every_letter_before_punctuation():
     texts = [f"a{chr(i)}. {chr(i)}, b" for i in range(0x2FFFF) if chr(i).isalpha()] + ["x<|endoftext|>. <|y"]
     found = coder.encode(pa.array(texts), 2).to_pylist()
     assert found == [coded.ids + [2] for coded in library.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+@pytest.mark.parametrize("page", ["<div>x", "<p><font>x", "<font>x", "<b>a<div class='c d'>b</b>"])
+def test_nested_and_unclosed_tags_take_memory_in_proportion(page):
+    def peak(times):
+        tracemalloc.start()
+        blocks = html_text.page_blocks(page * times)
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert "".join(b.text for b in blocks).count("x" if "x" in page else "b") == times
+        return most
+
+    assert peak(20_000) < 3 * peak(10_000) < 60_000_000
