@@ -26,7 +26,9 @@ from salesmart.llm.batches import int_lists, text_slices
 # when the tokenizer normalises them; others may end in a mark that it joins to the punctuation.
 END_OF_WORD = r"([A-Za-z])([.,!?;:%$#*&]+)([ \t-\r])"
 # Encoded words that a worker remembers before it starts afresh.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
+# Bytes of text that are encoded at once; the more, the fewer words are looked up twice.
+SLICE = 12_000_000
 
 WRITER_OPTIONS = {
     "parquet.writer.version": "v2",  # delta encoding for columns without a dictionary
@@ -58,10 +60,10 @@ class WordCoder(dict):
         return [np.array(coded.ids, dtype="<i4") for coded in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_words(self, words: list[str]) -> list[bytes]:
-        new = list({w for w in words if w not in self})
+        new = [w for w in words if w not in self]
         if len(self) + len(new) > REMEMBERED:
             self.clear()
-            new = list(set(words))
+            new = words
         special = [w for w in new if "<|" in w]
         self.update(zip(special, map(np.ndarray.tobytes, self._ids(special))))
         plain = [w for w in new if "<|" not in w]
@@ -104,7 +106,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = coder(tokenizer_file)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", SLICE):
             ids = code.encode(batch["text"], end_id)
             yield pa.record_batch([batch["doc_id"], pc.list_value_length(ids), ids], names=["doc_id", "n_tokens", "ids"])
 
