@@ -4,8 +4,8 @@ Every source gets a share of all words by weight, limited to a number of copies
 Within a source the documents stand in order of size, each with the same expected number of copies.
 The running sum of these expectations, shifted by one random offset, crosses integers; a document
 is taken once for each integer that its step crosses.  Ordering by size spreads the sample evenly
-over short and long documents, so the words taken stay within about one long document of the
-target.  Everything runs in built-in Spark functions.
+over short and long documents.  Very long ones are settled first, and the others then share what is
+left of the target, so the words taken stay close to it.  Everything runs in built-in Spark functions.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from salesmart.llm.storage import stored
 # Documents of one source and size are numbered within this many hash buckets, so that no task
 # has to order a large group of equal documents by itself.
 BUCKETS = 256
+# Documents of over one in this many of a source's target words are settled first.
+LONG = 200
 
 
 def word_count(text: Column) -> Column:
@@ -85,7 +87,19 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most_copi
                            .otherwise(0.0).alias("rate"),
                            # A multiple of 2**-20, so that whole rates cross exactly as many integers.
                            (F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)).alias("offset"))
-    crossed = (F.floor(F.col("offset") + F.col("rate") * F.col("rank"))
-               - F.floor(F.col("offset") + F.col("rate") * (F.col("rank") - 1)))
-    return (placed.join(rates, F.col("source").eqNullSafe(F.col("s")))
-            .select("doc_id", "source", "size", "source_size", "target", crossed.cast("int").alias("copies"), *also))
+
+    def crossed(rate: str) -> Column:
+        """Integers between the running sums of expected copies before and after a document."""
+        before, after = (F.floor(F.col("offset") + F.col(rate) * rank) for rank in (F.col("rank") - 1, F.col("rank")))
+        return (after - before).cast("int")
+
+    dealt = stored(placed.join(rates, F.col("source").eqNullSafe(F.col("s"))).withColumn("copies", crossed("rate")), "copies")
+    # One very long document more or less would miss the target, so the shorter ones make up for what the long ones took.
+    long = F.col("size") * LONG > F.col("target")
+    short_size = F.sum(F.when(~long, F.col("size")))
+    rest = dealt.groupBy(F.col("source").alias("r")).agg(F.when(short_size > 0, F.greatest(F.lit(0.0), F.least(
+        F.lit(float(most_copies)), (F.first("target") - F.coalesce(F.sum(F.when(long, F.col("size") * F.col("copies"))), F.lit(0))) / short_size)))
+        .otherwise(0.0).alias("rest"))
+    return (dealt.join(rest, F.col("source").eqNullSafe(F.col("r")))
+            .select("doc_id", "source", "size", "source_size", "target",
+                    F.when(long, F.col("copies")).otherwise(crossed("rest")).alias("copies"), *also))

@@ -263,3 +263,13 @@ def test_nested_and_unclosed_tags_take_memory_in_proportion(page):
         return most
 
     assert peak(20_000) < 3 * peak(10_000) < 60_000_000
+
+
+def test_mixture_meets_targets_despite_very_long_documents(spark):
+    pick = random.Random(9)
+    rows = [(i, "w " * (pick.randint(2000, 9000) if i % 60 == 0 else pick.randint(1, 90)), f"s{i % 3}") for i in range(1800)]
+    found = source_mix.mix_sources(spark.createDataFrame(rows, DOCS)).collect()
+    for source in ("s0", "s1", "s2"):
+        own = [r for r in found if r.source == source]
+        assert sum(r["size"] * r.copies for r in own) == pytest.approx(own[0].target, rel=0.01)
+        assert all(0 <= r.copies <= 3 for r in own)
