@@ -612,3 +612,9 @@ def revenue_forecast_by_region(spark: SparkSession, location: str) -> DataFrame:
         F.col("metric_time__month").alias("month"), F.col("customer__customer_region").alias("region"), "total_revenue")
     forecast = markets.revenue_forecast(_store_in(spark, "region-months")(monthly))
     return forecast.withColumnsRenamed({"month": "metric_time__month", "region": "customer__customer_region"})
+
+
+def savings_by_supplier(spark: SparkSession, location: str) -> DataFrame:
+    """What buying each part at its lowest offered cost would have saved, per year and supplier."""
+    m = _models(spark, location)
+    return reports.savings_by_supplier(m.fct_order_items, m.part_suppliers)

@@ -150,3 +150,18 @@ def revenue_per_order(revenue_and_orders: DataFrame) -> DataFrame:
     """Add ``revenue_per_order`` to rows with ``total_revenue`` and ``order_count``."""
     return revenue_and_orders.withColumn(
         "revenue_per_order", F.col("total_revenue").cast("double") / F.col("order_count").cast("double"))
+
+
+def savings_by_supplier(fct_order_items: DataFrame, part_suppliers: DataFrame) -> DataFrame:
+    """What each part's lowest offered cost would have saved, per year and supplier.
+
+    Unit cost counts once for each line, as in the metric ``total_expense``; lines without a cost add nothing.  Lines are
+    summed per year, supplier and part before they meet the parts' lowest costs.
+    """
+    lowest = part_suppliers.groupBy("part_key").agg(F.min("cost").alias("lowest"))
+    spent = (fct_order_items.groupBy(F.trunc("order_date", "year").alias("metric_time__year"), "supplier_key", "part_key")
+             .agg(F.sum("supplier_cost").alias("expense"), F.count("supplier_cost").alias("lines")))
+    totals = (spent.join(lowest, "part_key", "left").groupBy("metric_time__year", "supplier_key")
+              .agg(F.sum("expense").cast("decimal(25,2)").alias("total_expense"),
+                   F.sum(F.when(F.col("lines") > 0, F.col("lowest") * F.col("lines"))).cast("decimal(25,2)").alias("lowest_expense")))
+    return totals.withColumn("possible_saving", (F.col("total_expense") - F.col("lowest_expense")).cast("decimal(26,2)"))

@@ -13,11 +13,14 @@ from pathlib import Path
 
 _ROOT = Path(__file__).resolve().parent
 _PRELUDE = _ROOT / "operators" / "star_schema.sql"
+# Queries that return what another one does.
+SAME_RESULT = {"refresh_marts_restart": "refresh_marts"}
 
 
 @cache
 def _index() -> dict[str, Path]:
-    return {p.stem: p for p in _ROOT.rglob("*.sql") if p != _PRELUDE}
+    found = {p.stem: p for p in _ROOT.rglob("*.sql") if p != _PRELUDE}
+    return found | {name: found[other] for name, other in SAME_RESULT.items()}
 
 
 def statement_names() -> list[str]:

@@ -44,6 +44,6 @@ def sf0001():
 def duck_for(location: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for table in SOURCE_SCHEMAS:
+    for table in [*SOURCE_SCHEMAS, "events"]:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{location}/{table}.parquet')")
     return con
