@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.columns import money, yes_no
+from salesmart.functions.columns import money, surrogate_key, yes_no
 
 
 def price_lines(lines: DataFrame) -> DataFrame:
@@ -45,6 +45,22 @@ ORDER_ITEM_COLUMNS = (
 )
 
 
+# What the other columns of a priced line are computed from.
+PLACED_LINE_COLUMNS = (
+    "order_key", "customer_key", "part_key", "supplier_key", "order_date", "order_status_code",
+    "is_return", "line_number", "order_item_status_code", "ship_date", "commit_date",
+    "receipt_date", "ship_mode", "extended_price", "quantity", "discount_percentage", "tax_rate",
+)
+
+
+def complete_lines(placed: DataFrame) -> DataFrame:
+    """Add the line key and the pricing columns.
+
+    They follow from columns that are far smaller, so lines are joined and stored first and completed last.
+    """
+    return price_lines(placed).withColumn("order_item_key", surrogate_key("order_key", "line_number"))
+
+
 # What a line may take along from its order, and the prefix of these columns.
 ORDER_ATTRIBUTES = ("status_code", "priority_code", "clerk_name", "order_time")
 OF_ORDER = "of_order_"
@@ -62,12 +78,12 @@ def order_items(orders: DataFrame, line_items: DataFrame, attributes: tuple[str,
     order_side = orders.select("order_key", "customer_key", "order_date",
                                F.col("status_code").alias("order_status_code"), *taken)
     lines = line_items.select(
-        "order_item_key", "order_key", "part_key", "supplier_key", "is_return", "line_number",
+        "order_key", "part_key", "supplier_key", "is_return", "line_number",
         F.col("status_code").alias("order_item_status_code"), "ship_date", "commit_date",
         "receipt_date", "ship_mode", "extended_price", "quantity", "discount_percentage",
         "tax_rate")
     joined = lines.join(order_side, "order_key", "inner")
-    return price_lines(joined).select(*ORDER_ITEM_COLUMNS, *[OF_ORDER + name for name in attributes])
+    return complete_lines(joined).select(*ORDER_ITEM_COLUMNS, *[OF_ORDER + name for name in attributes])
 
 
 def part_suppliers(parts: DataFrame, part_suppliers_: DataFrame, suppliers: DataFrame) -> DataFrame:

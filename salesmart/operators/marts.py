@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.columns import month_start_ntz
-from salesmart.operators.intermediate import OF_ORDER, price_lines
+from salesmart.operators.intermediate import OF_ORDER, PLACED_LINE_COLUMNS, complete_lines, price_lines
 
 
 def _nation_region(nations: DataFrame, regions: DataFrame) -> DataFrame:
@@ -73,15 +73,17 @@ def fct_order_items(order_items: DataFrame, part_suppliers: DataFrame) -> DataFr
 
     Attributes that the lines took along from their orders follow the fact's own columns.
 
-    The join shuffles on (part_key, supplier_key).  A dominant supplier or part
+    The join shuffles on (part_key, supplier_key), and keys and amounts of the lines are computed after it.  A dominant supplier or part
     makes some of those partitions far larger than the rest; adaptive execution
     splits such partitions and replicates the matching offer rows.
     """
     offers = part_suppliers.select("part_key", "supplier_key",
                                    F.col("cost").alias("supplier_cost"), "nation_key")
-    return (order_items.join(offers, ["part_key", "supplier_key"], "inner")
+    attributes = [c for c in order_items.columns if c.startswith(OF_ORDER)]
+    placed = order_items.select(*PLACED_LINE_COLUMNS, *attributes)
+    return (complete_lines(placed.join(offers, ["part_key", "supplier_key"], "inner"))
             .withColumn("order_item_count", F.lit(1))
-            .select(*FCT_ORDER_ITEMS_COLUMNS, *[c for c in order_items.columns if c.startswith(OF_ORDER)]))
+            .select(*FCT_ORDER_ITEMS_COLUMNS, *attributes))
 
 
 FCT_ORDERS_COLUMNS = (

@@ -75,6 +75,26 @@ def test_data_tests_copy_no_rows_for_distinct_counts(spark, sf0001):
     assert "Expand" not in plan_text(data_tests.failure_counts(data_tests.tests_on("order_lines"), m.get))
 
 
+def moved_columns(spark, df_of) -> list[str]:
+    """The columns of each shuffle of a plan, as text."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(df_of())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    blocks = [block.splitlines() for block in text.split("\n\n") if ") Exchange" in block]
+    return [line for block in blocks for line in block if line.startswith("Input")]
+
+
+@pytest.mark.parametrize("name", ["order_items", "fct_order_items"])
+def test_keys_and_amounts_are_computed_after_joins(spark, sf0001, name):
+    moved = moved_columns(spark, lambda: getattr(jobs, name)(spark, sf0001))
+    assert moved
+    assert not [line for line in moved if "order_item_key" in line or "net_item_sales_amount" in line]
+
+
 def test_rejected_requests(spark, sf0001):
     m = Models.from_location(spark, sf0001)
     with pytest.raises(metrics.MetricQueryError):
