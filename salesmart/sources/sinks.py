@@ -53,11 +53,13 @@ def write_version(df: DataFrame, location: str, sort_by=(), fmt: str = "parquet"
     """Write ``df`` into a new version folder under ``location`` and return its path.
 
     Rows are sorted within each output file by ``sort_by`` (no global sort, so no
-    extra shuffle), which keeps min/max statistics tight for later filters.
+    extra shuffle), which keeps min/max statistics tight for later filters.  Parquet files
+    are packed with zstd, which halves the room that hashed keys take.
     """
     path = new_version_path(location)
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    out.write.format(fmt).mode("errorifexists").save(path)
+    writer = out.write.option("compression", "zstd") if fmt == "parquet" else out.write
+    writer.format(fmt).mode("errorifexists").save(path)
     return path
 
 

@@ -1,5 +1,6 @@
 """Source schema checks, stored and external tables, export caching and contract publishing."""
 
+import glob
 import contextlib
 import io
 import tempfile
@@ -96,3 +97,8 @@ def test_a_file_replaced_in_place_is_noticed(spark, tmp_path):
     first = write([region(1)])
     assert files_version(spark, {"geo_regions": folder}) == first
     assert write([region(1), region(2, "ASIA")]) != first
+
+
+def test_stored_tables_are_packed(spark, tmp_path):
+    path = sinks.write_version(spark.range(3), str(tmp_path))
+    assert glob.glob(f"{path}/*.zstd.parquet")
