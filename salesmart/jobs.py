@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesmart.functions.columns import surrogate_key
 from salesmart.operators import (bundles, markets, metric_sets, metrics, price_ranking, quality, reports, summaries, visits,
                                  windows)
 from salesmart.plans import data_tests, exports, incremental, quarantine, refresh
@@ -326,11 +327,15 @@ def returned_orders_threshold(spark: SparkSession, location: str) -> DataFrame:
 
 
 def check_rows_equal(spark: SparkSession, location: str) -> DataFrame:
-    """Priced lines that the line fact lacks or holds more than once."""
+    """Priced lines that the line fact lacks or holds more than once.
+
+    Lines are compared by the two columns that their key is made of, and only those that differ get the key.
+    """
     m = _models(spark, location)
-    columns = ["order_item_key", "part_key", "supplier_key", "gross_item_sales_amount"]
+    columns = ["order_key", "line_number", "part_key", "supplier_key", "gross_item_sales_amount"]
     differing = quality.check_rows_equal(m.fct_order_items, m.order_items.select(*columns))
-    return differing.select(F.col("diff").alias("difference"), "order_item_key", "part_key", "supplier_key",
+    return differing.select(F.col("diff").alias("difference"), surrogate_key("order_key", "line_number").alias("order_item_key"),
+                            "part_key", "supplier_key",
                             F.col("gross_item_sales_amount").cast("decimal(15,2)").alias("gross_item_sales_amount"))
 
 

@@ -183,7 +183,8 @@ def check_rows_equal(actual: DataFrame, expected: DataFrame) -> DataFrame:
     means the tables agree.
     """
     cols = expected.columns
-    got = actual.select(*cols)
-    missing = expected.exceptAll(got).withColumn("diff", F.lit("missing"))
-    surplus = got.exceptAll(expected.select(*cols)).withColumn("diff", F.lit("surplus"))
-    return missing.unionByName(surplus)
+    # Both tables are counted together, so each row is moved once.
+    both = expected.withColumn("_missing", F.lit(1)).union(actual.select(*cols, F.lit(-1)))
+    counts = both.groupBy(*cols).agg(F.sum("_missing").alias("_missing")).where("_missing != 0")
+    return (counts.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.abs("_missing"))))
+            .select(*cols, F.when(F.col("_missing") > 0, "missing").otherwise("surplus").alias("diff")))

@@ -88,7 +88,7 @@ def moved_columns(spark, df_of) -> list[str]:
     return [line for block in blocks for line in block if line.startswith("Input")]
 
 
-@pytest.mark.parametrize("name", ["order_items", "fct_order_items"])
+@pytest.mark.parametrize("name", ["order_items", "fct_order_items", "check_rows_equal"])
 def test_keys_and_amounts_are_computed_after_joins(spark, sf0001, name):
     moved = moved_columns(spark, lambda: getattr(jobs, name)(spark, sf0001))
     assert moved
