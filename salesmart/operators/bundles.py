@@ -19,24 +19,27 @@ def part_groups(fct_order_items: DataFrame, store: Callable[[DataFrame], DataFra
     with the subsets of an order.  ``store`` keeps a table between levels.
     """
     orders = store(fct_order_items.where("part_key is not null").groupBy("order_key")
-                   .agg(F.array_sort(F.collect_set("part_key")).alias("parts")))
-    # Each group (``held``) beside each order that holds it; further parts come after the one added last.
+                   .agg(F.array_sort(F.collect_set("part_key")).alias("parts"))
+                   .select(F.monotonically_increasing_id().alias("basket"), "parts"))
+    # Each group (``held``) beside the parts of each order that holds it; further parts come after the one added last.
     members = orders.withColumns({"held": F.array().cast("array<bigint>"), "added": F.lit(None).cast("bigint")})
     found = []
     while True:
-        wider = members.select("order_key", "parts", "held", F.explode(F.filter(
+        wider = members.select("basket", "held", F.explode(F.filter(
             F.array_except("parts", "held"), lambda p: F.coalesce(p > F.col("added"), F.lit(True)))).alias("part"))
-        shared = (wider.select("held", "part", F.explode("parts").alias("other")).groupBy("held", "part", "other").agg(F.count(F.lit(1)).alias("n"))
-                  .groupBy("held", "part").agg(F.max("n").alias("orders"), F.collect_list(F.struct("n", "other")).alias("counts"))
-                  .where(F.col("orders") >= min_orders)
-                  .select("held", "part", "orders", F.array_sort(F.transform(F.filter(
-                      "counts", lambda c: c["n"] == F.col("orders")), lambda c: c["other"])).alias("closed")))
+        # Most additions are too rare to count.  They go before the other parts of their orders are looked at.
+        often = wider.groupBy("held", "part").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
+        wider = store(wider.join(often, ["held", "part"]).join(orders, "basket"))
+        shared = (wider.select("held", "part", "orders", F.explode("parts").alias("other"))
+                  .groupBy("held", "part", "orders", "other").agg(F.count(F.lit(1)).alias("n")).where("n = orders")
+                  .groupBy("held", "part", "orders").agg(F.array_sort(F.collect_list("other")).alias("closed")))
         before = [F.size(F.filter(c, lambda p: p < F.col("part"))) for c in ("closed", "held")]
         groups = store(shared.where(before[0] == before[1]))
         if groups.isEmpty():
             break
         found.append(groups.where(F.size("closed") >= min_parts).select(F.col("closed").alias("part_keys"), F.col("orders").alias("orders_together")))
-        members = store(wider.join(groups, ["held", "part"]).select("order_key", "parts", F.col("closed").alias("held"), F.col("part").alias("added")))
+        members = store(wider.join(groups.drop("orders"), ["held", "part"])
+                        .select("basket", "parts", F.col("closed").alias("held"), F.col("part").alias("added")))
     result = found[0] if found else orders.select(F.col("parts").alias("part_keys"), F.lit(0).cast("bigint").alias("orders_together")).limit(0)
     for level in found[1:]:
         result = result.union(level)

@@ -99,6 +99,20 @@ def test_part_groups_equal_all_subsets(spark, store, parts, most, count):
     assert {tuple(r["part_keys"]): r["orders_together"] for r in found} == {tuple(sorted(c)): n for c, n in closed.items()}
 
 
+def test_rare_additions_to_groups_are_dropped_first(spark, store):
+    kept = []
+
+    def keep(df):
+        kept.append(store(df))
+        return kept[-1]
+
+    rows = [(order, part) for order in (1, 2) for part in (7, 8, 9, 10 * order, 10 * order + 1)]
+    found = bundles.part_groups(spark.createDataFrame(rows, "order_key long, part_key long"), keep).collect()
+    assert [(r["part_keys"], r["orders_together"]) for r in found] == [([7, 8, 9], 2)]
+    looked_at = [df for df in kept if {"part", "parts"} <= set(df.columns)]
+    assert looked_at and all(r["part"] in (7, 8, 9) for df in looked_at for r in df.collect())
+
+
 def test_no_part_groups(spark, store):
     assert bundles.part_groups(spark.createDataFrame([], "order_key long, part_key long"), store).collect() == []
 
