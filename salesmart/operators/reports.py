@@ -129,21 +129,23 @@ def parts_ordered_together(fct_order_items: DataFrame) -> DataFrame:
     """Orders that hold both of two parts, and how many times more often that is than by chance.
 
     Each pair appears once, under its smaller part key first.  The pairs that meet are those within
-    one order, so work grows with the number of orders.
+    one order, so work grows with the number of orders.  Parts take their number of orders along into the pairs.
+    Nearly all pairs are rare, so they go straight to where they are counted: counting them before as well would
+    hold all pairs of a task in memory.
     """
     held = fct_order_items.select("order_key", "part_key").distinct()
-    others = held.withColumnRenamed("part_key", "other_part_key")
-    pairs = (held.join(others, "order_key").where("part_key < other_part_key")
-             .groupBy("part_key", "other_part_key").agg(F.count(F.lit(1)).alias("orders_together")))
-    sizes = held.groupBy("part_key").agg(F.count(F.lit(1)).cast("double").alias("orders"))
+    sizes = held.groupBy("part_key").agg(F.count(F.lit(1)).alias("orders"))
     total = held.select("order_key").distinct().agg(F.count(F.lit(1)).cast("double").alias("all_orders"))
-    return (pairs.join(sizes, "part_key")
-            .join(sizes.select(F.col("part_key").alias("other_part_key"), F.col("orders").alias("other_orders")),
-                  "other_part_key")
+    baskets = held.join(sizes, "part_key").groupBy("order_key").agg(F.collect_list(F.struct("part_key", "orders")).alias("parts"))
+    pairs = (baskets.select("parts", F.explode("parts").alias("one"))
+             .select("one", F.explode(F.filter("parts", lambda p: p["part_key"] > F.col("one.part_key"))).alias("other"))
+             .select("one.part_key", "one.orders", F.col("other.part_key").alias("other_part_key"), F.col("other.orders").alias("other_orders"))
+             .repartition("part_key", "other_part_key"))
+    return (pairs.groupBy("part_key", "other_part_key", "orders", "other_orders").agg(F.count(F.lit(1)).alias("orders_together"))
             .withColumn("all_orders", total.scalar())
             .select("part_key", "other_part_key", "orders_together",
-                    (F.col("orders_together") * F.col("all_orders") / (F.col("orders") * F.col("other_orders")))
-                    .alias("lift")))
+                    (F.col("orders_together") * F.col("all_orders")
+                     / (F.col("orders").cast("double") * F.col("other_orders").cast("double"))).alias("lift")))
 
 
 def revenue_per_order(revenue_and_orders: DataFrame) -> DataFrame:

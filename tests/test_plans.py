@@ -95,6 +95,11 @@ def test_keys_and_amounts_are_computed_after_joins(spark, sf0001, name):
     assert not [line for line in moved if "order_item_key" in line or "net_item_sales_amount" in line]
 
 
+def test_pairs_of_parts_meet_no_further_table(spark, sf0001):
+    text = plan_text(jobs.parts_ordered_together(spark, sf0001))
+    assert not [line for line in text.splitlines() if "keys [1]: [other_part_key" in line]
+
+
 def test_rejected_requests(spark, sf0001):
     m = Models.from_location(spark, sf0001)
     with pytest.raises(metrics.MetricQueryError):
