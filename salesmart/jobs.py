@@ -360,24 +360,23 @@ def source_freshness(spark: SparkSession, location: str) -> DataFrame:
     return quality.source_freshness(lines, "order_lines", "loaded_at", 12.0, FRESHNESS_NOW)
 
 
-# The line-grain joins that several tests and later models read, in lineage order.  They
-# grow with the order lines, so they are stored once instead of recomputed per test; the
-# smaller order- and offer-grain models are recomputed.
-SHARED_MODELS = ("order_items", "fct_order_items")
+# What the tests and the tested reports read of the line fact.  The fact grows with the order lines and takes two
+# joins, so these columns are stored once instead of computed for each test; its key is made again from its parts.
+# Other models take less to compute than to store.
+TESTED_FACT_COLUMNS = ("order_key", "line_number", "order_date", "is_return", "nation_key", "gross_item_sales_amount")
 
 
 def data_test_report(spark: SparkSession, location: str) -> DataFrame:
     """Run and grade all 61 declared tests, store the report, return it.
 
-    The joins that several tests read are written once, in lineage order, as
-    Parquet tables in a fresh shared folder; the tests and later models read
-    those (pruned to the columns each needs) instead of recomputing the joins.
+    The columns of the line fact that several tests read are written once, as a
+    Parquet table in a fresh shared folder, instead of repeating its joins.
     """
     m = _models(spark, location)
     folder = fresh_folder(spark, "reports")
-    for name in SHARED_MODELS:
-        path = sinks.write_version(m.get(name), f"{folder}/{name}")
-        m = Models(spark, m.sources, overrides={**m.overrides, name: spark.read.parquet(path)})
+    path = sinks.write_version(m.fct_order_items.select(*TESTED_FACT_COLUMNS), f"{folder}/fct_order_items")
+    fact = spark.read.parquet(path).withColumn("order_item_key", surrogate_key("order_key", "line_number"))
+    m = Models(spark, m.sources, overrides={"fct_order_items": fact})
     report = data_tests.data_test_report(m.get)
     return sinks.materialize_table(report, "data_test_report", f"{folder}/data_test_report")
 

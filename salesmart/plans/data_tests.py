@@ -109,9 +109,26 @@ def violations(test: DataTest, lookup) -> DataFrame:
     raise ValueError(f"unknown check {test.check!r}")
 
 
+# The columns that hashed keys are made of.  Keys repeat exactly where these do, and these are far smaller to move.
+KEY_PARTS = {"order_item_key": ("order_key", "line_number"), "part_supplier_key": ("part_key", "supplier_key")}
+
+
+def _count_violations(test: DataTest, lookup) -> DataFrame:
+    """The number of rows of :func:`violations`, from rows that are counted before they are moved."""
+    if test.check == "unique" and test.column in KEY_PARTS:
+        repeated = lookup(test.table).groupBy(*KEY_PARTS[test.column]).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        return repeated.agg(F.count(F.lit(1)).alias("failures"))
+    if test.check == "relationships":
+        parent, field_ = test.parent
+        values = lookup(test.table).groupBy(test.column).agg(F.count(F.lit(1)).alias("n"))
+        orphans = quality.check_relationships(values, test.column, lookup(parent), field_)
+        return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))
+    return violations(test, lookup).agg(F.count(F.lit(1)).alias("failures"))
+
+
 def _failure_count(test: DataTest, lookup) -> DataFrame:
     """A one-row frame: the test's identity and its number of violation rows."""
-    return violations(test, lookup).agg(F.count(F.lit(1)).alias("failures")).select(
+    return _count_violations(test, lookup).select(
         F.lit(test.table).alias("table_name"),
         F.lit(test.column).cast("string").alias("column_name"),
         F.lit(test.check).alias("check_name"),

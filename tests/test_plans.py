@@ -95,6 +95,14 @@ def test_keys_and_amounts_are_computed_after_joins(spark, sf0001, name):
     assert not [line for line in moved if "order_item_key" in line or "net_item_sales_amount" in line]
 
 
+def test_repeated_keys_are_found_by_their_parts(spark, sf0001):
+    m = Models.from_location(spark, sf0001)
+    unique = [t for t in data_tests.DATA_TESTS if t.check == "unique" and t.column in data_tests.KEY_PARTS]
+    assert not [line for line in moved_columns(spark, lambda: data_tests.failure_counts(unique, m.get)) if "_key_" in line or "item_key" in line]
+    counts = {(r["table_name"], r["column_name"]): r["failures"] for r in data_tests.failure_counts(unique, m.get).collect()}
+    assert counts == {(t.table, t.column): data_tests.violations(t, m.get).count() for t in unique}
+
+
 def test_pairs_of_parts_meet_no_further_table(spark, sf0001):
     text = plan_text(jobs.parts_ordered_together(spark, sf0001))
     assert not [line for line in text.splitlines() if "keys [1]: [other_part_key" in line]
