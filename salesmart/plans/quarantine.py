@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.operators.quality import DIM_CUSTOMERS_CONTRACT
+from salesmart.operators.quality import DIM_CUSTOMERS_CONTRACT, check_relationships
 from salesmart.plans.models import SPEC_BY_NAME
 from salesmart.plans.refresh import build_marts
 from salesmart.sources import sinks
@@ -28,6 +28,13 @@ def _known(df: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame
     return df.join(keys, column, "left").withColumn(f"{column}_known", F.coalesce(f"{column}_known", F.lit(False)))
 
 
+def _known_but(df: DataFrame, column: str, unknown: DataFrame) -> DataFrame:
+    """Like :func:`_known`, from the few values of ``column`` that are unknown."""
+    marked = unknown.select(column).withColumn("_unknown", F.lit(True))
+    return (df.join(marked, column, "left")
+            .withColumn(f"{column}_known", F.col(column).isNotNull() & F.col("_unknown").isNull()).drop("_unknown"))
+
+
 def _judge(df: DataFrame, columns: list[str], rules: dict[str, Column], one_per: tuple[str, ...] = (),
            best: tuple[Column, ...] = ()) -> DataFrame:
     """``columns`` and the first of ``rules`` that holds.  Of the kept rows with equal ``one_per`` only the ``best`` stays."""
@@ -92,8 +99,13 @@ def judge(sources: Sources, store) -> dict[str, DataFrame]:
                        "unknown buyer": F.col("o_custkey").isNotNull() & ~F.col("o_custkey_known")})
 
     def lines(df):
-        # The order comes last, so that the search for repeated lines reuses its shuffle.
-        known = _known(_known(df, "l_partkey", kept("catalog_parts"), "p_partkey"), "l_suppkey", kept("supplier_firms"), "s_suppkey")
+        # Whole lines move once, to their orders, and the search for repeated lines reuses that.  Parts and suppliers that
+        # are not known are listed and stored first: such a list is short as a rule, and then comes to the lines.
+        known = df
+        for column, parent, key in (("l_partkey", "catalog_parts", "p_partkey"), ("l_suppkey", "supplier_firms", "s_suppkey")):
+            unknown = store(f"unknown_{column}", lambda column=column, parent=parent, key=key: check_relationships(
+                df.select(column).distinct(), column, kept(parent), key))
+            known = _known_but(known, column, unknown)
         known = _known(known, "l_orderkey", kept("order_headers"), "o_orderkey")
         latest = F.col("loaded_at").desc_nulls_last() if "loaded_at" in df.columns else F.lit(0)
         return _judge(known, df.columns,

@@ -23,6 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.operators import quality
+from salesmart.operators.intermediate import ORDER_ITEM_COLUMNS, PLACED_LINE_COLUMNS, complete_lines
 from salesmart.plans.data_tests import DATA_TESTS, failure_counts, grade
 from salesmart.plans.models import MODEL_SPECS, SPEC_BY_NAME, Models, upstream_closure
 from salesmart.sources import sinks
@@ -93,7 +94,7 @@ def build_marts(spark: SparkSession, sources: Sources, run_folder: str, override
     for name, entry in done.items():
         if path := entry["version_path"]:
             stored[name] = (sinks.register_table(spark, name, path) if SPEC_BY_NAME[name].stored
-                            else spark.read.parquet(path))
+                            else _stored_view(spark, name, path))
 
     def models() -> Models:
         return Models(spark, sources, overrides=stored)
@@ -134,6 +135,12 @@ def build_marts(spark: SparkSession, sources: Sources, run_folder: str, override
 STORED_VIEWS = ("order_items", "part_suppliers")
 
 
+def _stored_view(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The rows of a stored view; order lines are stored without what :func:`complete_lines` computes."""
+    rows = spark.read.parquet(path)
+    return complete_lines(rows).select(*ORDER_ITEM_COLUMNS) if name == "order_items" else rows
+
+
 def _build_models(spark, run_folder, done, stored, test_results, overrides, models, run_tests,
                   record) -> None:
     for spec in MODEL_SPECS:
@@ -149,8 +156,9 @@ def _build_models(spark, run_folder, done, stored, test_results, overrides, mode
         path = None
         if not spec.stored:
             if spec.name in STORED_VIEWS:
-                path = sinks.write_version(frame, f"{run_folder}/views/{spec.name}")
-                stored[spec.name] = frame = spark.read.parquet(path)
+                rows = frame.select(*PLACED_LINE_COLUMNS) if spec.name == "order_items" else frame
+                path = sinks.write_version(rows, f"{run_folder}/views/{spec.name}")
+                stored[spec.name] = frame = _stored_view(spark, spec.name, path)
             sinks.materialize_view(frame, spec.name)
         else:
             if spec.name == "dim_customers":

@@ -6,9 +6,11 @@ import pytest
 
 from salesmart.plans import quarantine
 from salesmart.plans.models import MODEL_SPECS
+from salesmart.sources import sinks
 from salesmart.sources.scan import Sources, read_sources
 from salesmart.sources.schemas import SOURCE_SCHEMAS
 from tests import builders as b
+from tests.test_plans import plan_text
 
 
 def test_each_rule(spark, tmp_path):
@@ -51,6 +53,31 @@ def test_each_rule(spark, tmp_path):
     assert status["fct_order_items"] == ("core", 3, None) and len(status) == len(SOURCE_SCHEMAS) + len(MODEL_SPECS)
 
 
+def test_whole_lines_move_once(spark, tmp_path):
+    tables = {name: [] for name in SOURCE_SCHEMAS} | {
+        "geo_regions": [b.region(0)], "geo_nations": [b.nation(0)], "supplier_firms": [b.supplier(n) for n in range(3000)],
+        "catalog_parts": [b.part(n) for n in range(3000)], "buyer_accounts": [b.buyer(1)],
+        "order_headers": [b.order(n, 1, "2024-01-05") for n in range(3000)], "order_lines": [b.line(n) for n in range(3000)]}
+    sources = Sources(frames={name: b.frame(spark, name, tables[name]) for name in SOURCE_SCHEMAS})
+    texts = []
+
+    def store(name, build):
+        df = build()
+        if name == "order_lines":
+            texts.append(plan_text(df))
+        return sinks.stored_once(spark, f"{tmp_path}/{name}", lambda: df)
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "5k")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        quarantine.judge(sources, store)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    moves = [block for block in texts[0].split("\n\n") if ") Exchange" in block and "l_comment" in block]
+    assert len(moves) == 1
+
+
 @pytest.fixture(scope="module")
 def build(spark, sf0001, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("quarantine"))
