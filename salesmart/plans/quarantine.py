@@ -142,7 +142,9 @@ def refresh_with_quarantine(spark: SparkSession, sources: Sources, run_folder: s
     status = build_marts(spark, kept, run_folder, external_parts_path=external_parts_path)
     rows = [("source", name, *counts[name]) for name in SOURCE_SCHEMAS]
     rows += [(SPEC_BY_NAME[r["model_name"]].layer, r["model_name"], r["row_count"], None) for r in status.collect()]
-    return sinks.materialize_table(spark.createDataFrame(rows, STATUS_SCHEMA), "quarantine_status", f"{run_folder}/quarantine_status")
+    # One file keeps the rows in order, so that a build that is run again returns the same table.
+    status = spark.createDataFrame(rows, STATUS_SCHEMA).coalesce(1)
+    return sinks.materialize_table(status, "quarantine_status", f"{run_folder}/quarantine_status")
 
 
 def set_aside(judged: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Source schema checks, stored and external tables, export caching and contract publishing."""
 
-import glob
 import contextlib
+import glob
 import io
 import tempfile
 
