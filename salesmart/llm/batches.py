@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -15,9 +16,17 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int
 
     Memory then depends on the longest text, not on how many long texts Spark puts in a batch.
     """
+    return _slices(batches, lambda batch: pc.binary_length(batch[column]), most_bytes)
+
+
+def list_slices(batches: Iterator[pa.RecordBatch], column: str, most_values: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """Like :func:`text_slices`, for a list column: each slice holds about ``most_values`` list entries."""
+    return _slices(batches, lambda batch: pc.list_value_length(batch[column]), most_values)
+
+
+def _slices(batches: Iterator[pa.RecordBatch], lengths: Callable[[pa.RecordBatch], pa.Array], most: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(lengths, dtype=np.int64) // most_bytes
+        part = np.cumsum(pc.fill_null(lengths(batch), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // most
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]
         for start, end in pairwise(cuts):
             if end > start:
@@ -28,6 +37,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int
 def release_memory() -> None:
     """Give freed memory back to the system.  Spark keeps a worker process for later tasks, and other ones need it meanwhile."""
     pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # what numpy and Python objects have freed; only glibc has this
+        trim(0)
 
 
 def int_lists(values: np.ndarray, ends: np.ndarray) -> pa.ListArray:

@@ -17,19 +17,20 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from salesmart.llm.batches import int_lists, text_slices
+from salesmart.llm.batches import int_lists, list_slices, text_slices
 
 # White space as Unicode defines it, which is what pre-tokenizers split at.
 SPACE = "\t-\r \x85\xa0  -     　"
 # Stretches that no token crosses: a word with the blank before it, or white space that stands
 # before the last blank of a run.
 STRETCH = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-# Encoded stretches that a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+# Encoded stretches that a worker remembers before it forgets those that it has not met lately.
+REMEMBERED = 200_000
 # A run of these after a letter, at the end of a stretch, is a word of its own for the pre-tokenizer.
 MARKS = ".,;:!?%$#*&|-)"
 
@@ -58,13 +59,14 @@ class MergeAutomaton:
         for number, (u, v) in enumerate(merges):
             self._add_gadget(number, u, v, labels[u + v])
         self.size = [0] * size
-        self.spelling: dict = {}  # a tree of characters; each leads to (deeper characters, token or -1)
+        self.shorter = [-1] * size  # the longest other token that a token begins with; -1 if there is none
+        self.spelling: dict = {}  # a tree of characters; each leads to (deeper characters, longest token so far or -1)
         for label, token in sorted(self.labels.items(), key=lambda x: len(x[0])):
-            self.size[token] = len(label)
-            node = self.spelling
+            node, longest = self.spelling, -1
             for c in label[:-1]:
-                node = node.setdefault(c, ({}, -1))[0]
-            node[label[-1]] = (node.get(label[-1], ({},))[0], token)
+                node, longest = node.setdefault(c, ({}, longest))
+            node[label[-1]] = ({}, token)
+            self.size[token], self.shorter[token] = len(label), longest
 
     def _add_gadget(self, number: int, u: str, v: str, token: int) -> None:
         first, second = self.labels.get(u), self.labels.get(v)
@@ -98,44 +100,40 @@ class MergeAutomaton:
         The longest arc is tried first.  Every prefix has one path at most, so a position from which
         no arc leads on is never entered again, and the time grows with the length of the word.
         """
-        known, size, n = self.open, self.size, len(word)
+        known, size, shorter, n = self.open, self.size, self.shorter, len(word)
         ids: list[int] = []
-        untried: list[list[int]] = []  # for each step taken, the shorter arcs
+        untried: list[int] = []  # for each step taken, the next shorter arc
         dead: set[int] = set()
-        at, choices = 0, None
+        at, token = 0, None
         while at < n:
-            if choices is None:
-                choices, node = [], self.spelling
+            if token is None:
+                node, token = self.spelling, -1
                 for c in word[at:]:
                     entry = node.get(c)
                     if entry is None:
                         break
                     node, token = entry
-                    if token >= 0:
-                        choices.append(token)
-            while choices:
-                token = choices.pop()
+            while token >= 0:
+                follows = True
                 if ids:
                     step = ids[-1] << 32 | token
                     follows = known.get(step)
                     if follows is None:
                         follows = known[step] = self._arc(ids[-1], token)
-                    if not follows or at + size[token] in dead:
-                        continue
-                elif size[token] in dead:
-                    continue
-                ids.append(token)
-                untried.append(choices)
-                at, choices = at + size[token], None
-                break
+                if follows and at + size[token] not in dead:
+                    ids.append(token)
+                    untried.append(shorter[token])
+                    at, token = at + size[token], None
+                    break
+                token = shorter[token]
             else:
                 dead.add(at)
-                at, choices = at - size[ids.pop()], untried.pop()
+                at, token = at - size[ids.pop()], untried.pop()
         return ids
 
 
 class TextCoder(dict):
-    """Encodes and decodes texts by a byte-level tokenizer file; as a dict, it remembers stretches."""
+    """Encodes texts by a byte-level tokenizer file; as a dict, it remembers stretches."""
 
     def __init__(self, file: str):
         super().__init__()
@@ -143,19 +141,23 @@ class TextCoder(dict):
             spec = json.load(f)
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in spec["model"]["merges"]]
         self.automaton = MergeAutomaton(spec["model"]["vocab"], merges)
-        self.split = Tokenizer.from_file(file).pre_tokenizer.pre_tokenize_str
+        # Words are split without the vocabulary, which the automaton holds already.
+        splitter = spec | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
+        self.split = Tokenizer.from_str(json.dumps(splitter)).pre_tokenizer.pre_tokenize_str
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.marks = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.alphabet = dict(enumerate(byte_alphabet()))
-        value = {c: b for b, c in self.alphabet.items()}
-        self.bytes = {i: bytes(value[c] for c in s) for s, i in spec["model"]["vocab"].items() if s not in self.special}
-        self.bytes |= {i: s.encode() for s, i in self.special.items()}
+        self.earlier: dict[str, bytes] = {}  # what was remembered before; stretches met again come back from here
 
     def __missing__(self, stretch: str) -> bytes:
         if len(self) >= REMEMBERED:
+            self.earlier = dict(self)
             self.clear()
         if len(self.automaton.open) >= 2 * REMEMBERED:
             self.automaton.open.clear()
+        if out := self.earlier.get(stretch):
+            self[stretch] = out
+            return out
         word = stretch.rstrip(MARKS)
         if not word.removeprefix(" ").isalpha():
             ids = [i for part, _ in self.split(stretch) for i in self.automaton.encode(part)]
@@ -175,9 +177,6 @@ class TextCoder(dict):
         return b"".join(np.array([self.special[part]], dtype="<i4").tobytes() if part in self.special
                         else b"".join([self[s] for s in STRETCH.findall(part)]) for part in self.marks.split(text))
 
-    def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", errors="replace")
-
 
 @cache
 def coder(tokenizer_file: str) -> TextCoder:
@@ -185,6 +184,34 @@ def coder(tokenizer_file: str) -> TextCoder:
     return TextCoder(tokenizer_file)
 
 
+@cache
+def token_bytes(tokenizer_file: str) -> pa.BinaryArray:
+    """The bytes that each token stands for, at the place of its id; null where there is no token."""
+    with open(tokenizer_file, encoding="utf-8") as f:
+        spec = json.load(f)
+    value = {c: b for b, c in enumerate(byte_alphabet())}
+    special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+    known = {i: bytes(value[c] for c in s) for s, i in spec["model"]["vocab"].items() if s not in special}
+    known |= {i: s.encode() for s, i in special.items()}
+    return pa.array([known.get(i) for i in range(max(known) + 1)], pa.binary())
+
+
+def spell(ids: pa.ListArray, tokens: pa.BinaryArray) -> pa.StringArray:
+    """The text of each list of ids; null lists give an empty text, bytes that are no valid UTF-8 become U+FFFD."""
+    parts = tokens.take(ids.flatten())
+    if parts.null_count:
+        raise ValueError("ids that the tokenizer file does not have")
+    # The bytes of the parts lie one after another, so a text begins where its first part does.
+    _, starts, data = parts.buffers()
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    starts = np.frombuffer(starts, np.int32)[np.concatenate([[0], ends])]
+    texts = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(starts), data])
+    try:
+        return texts.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([t.decode("utf-8", errors="replace") for t in texts.to_pylist()], pa.string())
+
+
 def encode_texts(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Return ``doc_id`` and ``ids`` (array of int) for every row, as the tokenizer file encodes its text.
 
@@ -210,13 +237,9 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     Null ids give an empty text; bytes that are no valid UTF-8 become U+FFFD.
     """
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code = coder(tokenizer_file)
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                texts = [code.decode(ids or []) for ids in part["ids"].to_pylist()]
-                yield pa.record_batch([part["doc_id"], part["ids"], pa.array(texts, pa.string())],
-                                      names=["doc_id", "ids", "text"])
+        tokens = token_bytes(tokenizer_file)
+        for part in list_slices(batches, "ids"):
+            yield pa.record_batch([part["doc_id"], part["ids"], spell(part["ids"], tokens)], names=["doc_id", "ids", "text"])
 
     rows = encoded.select("doc_id", "ids")
     return rows.mapInArrow(decode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string")

@@ -5,6 +5,7 @@ import os
 import random
 import tracemalloc
 import zlib
+from unittest.mock import MagicMock
 
 import numpy as np
 import pandas as pd
@@ -113,6 +114,38 @@ def test_byte_pairs_match_the_library(docs):
         assert np.frombuffer(coder.encode(text), "<i4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
+def test_decoding_needs_little_memory():
+    file = tokenizer("byte_bpe_50k.json")
+    library = Tokenizer.from_file(file)
+    some = library.encode("A gr\u00fcn \U0001f600 word<|endoftext|>", add_special_tokens=False).ids
+    # The lists without their fifth token end a character early.
+    ids = [some * 20, None, [], *(some[:n] + some[n + 1:] for n in range(len(some)))] * 300
+    rows = pa.record_batch([pa.array(range(len(ids))), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
+    encoded = MagicMock()  # only takes the function that a worker process would run
+    bpe_automaton.coder.cache_clear()
+    bpe_automaton.decode_ids(encoded, file)
+    decode = encoded.select.return_value.mapInArrow.call_args.args[0]
+    tracemalloc.start()
+    try:
+        found = [text for part in decode(iter([rows.slice(0, 7), rows.slice(7)])) for text in part["text"].to_pylist()]
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found == [library.decode(i or [], skip_special_tokens=False) for i in ids]
+    assert any("\ufffd" in text for text in found)
+    assert most < 30_000_000
+
+
+def test_words_are_encoded_alike_after_they_were_forgotten(monkeypatch):
+    file = tokenizer("byte_bpe_50k.json")
+    monkeypatch.setattr(bpe_automaton, "REMEMBERED", 20)
+    coder, library, pick = bpe_automaton.TextCoder(file), Tokenizer.from_file(file), random.Random(3)
+    for _ in range(300):
+        text = " ".join(pick.choice(["the", "there,", "gr\u00fcn!", "x1", "ending"]) + pick.choice("abcdefgh") * pick.randrange(4) for _ in range(9))
+        assert np.frombuffer(coder.encode(text), "<i4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(coder) + len(coder.earlier) <= 2 * 20 + 2
+
+
 def test_token_files(spark, docs, tmp_path):
     file, path = tokenizer("word_bpe_49k.json"), str(tmp_path / "tokens")
     token_files.write_token_files(docs, path, file)
