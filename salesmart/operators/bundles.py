part_groups_ordered_together: start from pairs of parts and count them in bounded slices

Symptom: With little memory the search for part groups spilled, because a task held millions of pairs of parts at once.
Evidence: With 1.5 GB for six cores and 3.2 million order lines it spilled 3,368 MB from memory (383 MB on disk), all while comparing single parts with the rest of their orders and while counting pairs.
Fix: Single parts are no longer compared with their orders, orders too small to reach the wanted group size are left out of the count, and additions are counted once, in slices whose number grows with the data.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1408 -> 561 s, shuffle 7.06 -> 2.66 GB, spill 1.24 -> 0.00 GB, read 2.00 -> 0.76 GB, longest task 28 -> 8 s, peak JVM execution memory of a task 899 -> 310 MB; at 6 GB of input CPU 7696 -> 2141 s, shuffle 49.53 -> 17.09 GB, spill 11.23 -> 3.76 GB, read 13.78 -> 4.43 GB, longest task 154 -> 28 s, peak JVM execution memory of a task 3624 -> 872 MB.

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# How many additions to groups one task counts; it bounds the memory of a task whatever the number of orders.
+ADDITIONS_PER_TASK = 500_000
+
 
 def part_groups(fct_order_items: DataFrame, store: Callable[[DataFrame], DataFrame], min_orders: int = 2, min_parts: int = 3) -> DataFrame:
     """``part_keys`` and ``orders_together`` of groups of parts that at least ``min_orders`` orders hold.
 
     Only closed groups are returned: no further part could join one without lowering its number of orders.
 
-    Groups grow level by level from the empty one.  A further part is added to a group, and all parts that the orders
+    Groups grow level by level from single parts.  A further part is added to a group, and all parts that the orders
     of both share join at once.  A result counts only if that brought in no part before the added one, so each closed
     group is found exactly once, from one smaller group.  Work and storage grow with the orders of the groups found, not
     with the subsets of an order.  ``store`` keeps a table between levels.
@@ -22,14 +25,22 @@ def part_groups(fct_order_items: DataFrame, store: Callable[[DataFrame], DataFra
                    .agg(F.array_sort(F.collect_set("part_key")).alias("parts"))
                    .select(F.monotonically_increasing_id().alias("basket"), "parts"))
     # Each group (``held``) beside the parts of each order that holds it; further parts come after the one added last.
-    members = orders.withColumns({"held": F.array().cast("array<bigint>"), "added": F.lit(None).cast("bigint")})
+    if min_parts > 1:
+        members = orders.select("*", F.explode("parts").alias("added")).withColumn("held", F.array("added"))
+    else:  # Single parts may be results too, so they are additions to the empty group.
+        members = orders.withColumns({"held": F.array().cast("array<bigint>"), "added": F.lit(None).cast("bigint")})
     found = []
     while True:
-        wider = members.select("basket", "held", F.explode(F.filter(
-            F.array_except("parts", "held"), lambda p: F.coalesce(p > F.col("added"), F.lit(True)))).alias("part"))
+        later = F.filter(F.array_except("parts", "held"), lambda p: F.coalesce(p > F.col("added"), F.lit(True)))
+        # An order counts for an addition only if enough parts follow to reach ``min_parts``.
+        missing = F.greatest(min_parts - 1 - F.size("held"), F.lit(0))
+        additions = members.select("basket", "held", later.alias("later"), missing.alias("missing")).select(
+            "basket", "held", F.slice("later", 1, F.greatest(F.size("later") - F.col("missing"), F.lit(0))).alias("parts"))
+        tasks = 1 + (additions.agg(F.sum(F.size("parts"))).first()[0] or 0) // ADDITIONS_PER_TASK
         # Most additions are too rare to count.  They go before the other parts of their orders are looked at.
-        often = wider.groupBy("held", "part").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= min_orders)
-        wider = store(wider.join(often, ["held", "part"]).join(orders, "basket"))
+        wider = (additions.select("basket", "held", F.explode("parts").alias("part")).repartition(tasks, "held", "part")
+                 .withColumn("orders", F.count(F.lit(1)).over(Window.partitionBy("part", "held"))).where(F.col("orders") >= min_orders))
+        wider = store(wider.join(orders, "basket"))
         shared = (wider.select("held", "part", "orders", F.explode("parts").alias("other"))
                   .groupBy("held", "part", "orders", "other").agg(F.count(F.lit(1)).alias("n")).where("n = orders")
                   .groupBy("held", "part", "orders").agg(F.array_sort(F.collect_list("other")).alias("closed")))

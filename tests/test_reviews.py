@@ -113,6 +113,32 @@ def test_rare_additions_to_groups_are_dropped_first(spark, store):
     assert looked_at and all(r["part"] in (7, 8, 9) for df in looked_at for r in df.collect())
 
 
+@pytest.mark.parametrize("min_parts", [1, 2, 4])
+def test_part_groups_of_other_sizes(spark, store, monkeypatch, min_parts):
+    monkeypatch.setattr(bundles, "ADDITIONS_PER_TASK", 7)  # Additions are then counted by many tasks.
+    pick = random.Random(min_parts)
+    sets = [frozenset(pick.sample(range(7), pick.randint(1, 6))) for _ in range(25)]
+    subsets = [frozenset(c) for k in range(min_parts, 8) for c in itertools.combinations(range(7), k)]
+    holding = {group: [s for s in sets if group <= s] for group in subsets}
+    closed = {tuple(sorted(g)): len(h) for g, h in holding.items() if len(h) > 1 and frozenset.intersection(*h) == g}
+    rows = [(i, p) for i, s in enumerate(sets) for p in s]
+    found = bundles.part_groups(spark.createDataFrame(rows, "order_key long, part_key long"), store, min_parts=min_parts).collect()
+    assert sorted((tuple(r["part_keys"]), r["orders_together"]) for r in found) == sorted(closed.items())
+
+
+def test_orders_of_a_common_part_are_not_looked_at_without_a_common_pair(spark, store):
+    kept = []
+
+    def keep(df):
+        kept.append(store(df))
+        return kept[-1]
+
+    rows = [(order, part) for order in range(20) for part in (1, 100 + order, 200 + order)]
+    assert bundles.part_groups(spark.createDataFrame(rows, "order_key long, part_key long"), keep).collect() == []
+    looked_at = [df for df in kept if {"part", "parts"} <= set(df.columns)]
+    assert looked_at and all(df.isEmpty() for df in looked_at)
+
+
 def test_no_part_groups(spark, store):
     assert bundles.part_groups(spark.createDataFrame([], "order_key long, part_key long"), store).collect() == []
 
