@@ -58,6 +58,12 @@ def ingest_staged_lines(spark: SparkSession, landing_location: str, table_path:
     return query
 
 
+# The columns of staged lines that the line fact reads.  Hashed line keys and comments are most of the rest.
+FACT_LINE_COLUMNS = (
+    "order_key", "part_key", "supplier_key", "is_return", "line_number", "status_code", "ship_date", "commit_date",
+    "receipt_date", "ship_mode", "extended_price", "quantity", "discount_percentage", "tax_rate",
+)
+
 COMMIT_SCHEMA = ("batch_id bigint, totals string, lines array<string>, "
                  "orders_reached timestamp_ntz, offers string, offers_files string")
 
@@ -97,7 +103,9 @@ def _add_revenue(spark: SparkSession, static_location: str, orders_location: str
       + L x earlier headers x offer rows added since (bag difference with a snapshot),
     so lines that arrived before their order or offer are counted once those
     arrive, and the totals always equal a batch computation over everything seen.
-    The last two terms only run when headers or offer tables changed.  Each
+    The last two terms only run when headers or offer tables changed.  New lines
+    and offers are stored first and read back with the few columns that revenue
+    needs, so a batch is staged once.  Each
     call writes new versions and then one commit record; a replayed batch
     starts again from the commit before it, so nothing is counted twice.
     Without a batch only late arrivals are added, under the number of the last batch.
@@ -107,12 +115,14 @@ def _add_revenue(spark: SparkSession, static_location: str, orders_location: str
         return
     sources = read_sources(spark, static_location, orders_location)
     orders = sources.order_headers
-    offers = incremental.enriched_offers(sources)
     reached = orders.agg(F.max("loaded_at")).first()[0]
     offer_files = sources.version("supply_offers", "catalog_parts", "supplier_firms")
     lines_paths = list(prev.lines) if prev else []
     offers_path = prev.offers if prev else None
-    parts = [] if batch is None else [incremental.facts_from_staged(batch, orders, offers)]
+    if prev is None or offer_files != prev.offers_files:
+        offers_path = sinks.write_version(incremental.enriched_offers(sources), f"{table_location}/offers")
+    offers = spark.read.parquet(offers_path)
+    parts = []
     if lines_paths:
         earlier, new_order = spark.read.parquet(*lines_paths), incremental.loaded_after(prev.orders_reached)
         if reached is not None and (prev.orders_reached is None or reached > prev.orders_reached):
@@ -120,18 +130,17 @@ def _add_revenue(spark: SparkSession, static_location: str, orders_location: str
         if offer_files != prev.offers_files:
             added = offers.exceptAll(spark.read.parquet(prev.offers))
             parts.append(incremental.facts_of_new_offers(earlier, orders.where(~new_order), added))
+    if batch is not None:
+        lines_paths = sinks.add_batch(batch, f"{table_location}/lines", lines_paths)
+        parts.append(incremental.facts_from_staged(spark.read.parquet(lines_paths[-1]), orders, offers))
     if not parts:
         return
-    if prev is None or offer_files != prev.offers_files:
-        offers_path = sinks.write_version(offers, f"{table_location}/offers")
     totals = _monthly(reduce(DataFrame.unionByName, parts))
     if prev is not None:
         totals = (spark.read.parquet(prev.totals).unionByName(totals)
                   .groupBy("order_month").agg(F.sum("gross_revenue").alias("gross_revenue")))
     totals = totals.select("order_month", F.col("gross_revenue").cast("decimal(25,2)"))
     totals_path = sinks.write_version(totals.coalesce(1), f"{table_location}/totals", sort_by=("order_month",))
-    if batch is not None:
-        lines_paths = sinks.add_batch(batch, f"{table_location}/lines", lines_paths)
     record = spark.createDataFrame([(prev.batch_id if batch is None else batch_id, totals_path, lines_paths,
                                      reached, offers_path, offer_files)], COMMIT_SCHEMA)
     record.coalesce(1).write.mode("errorifexists").parquet(sinks.new_version_path(f"{table_location}/_commits"))
@@ -153,7 +162,7 @@ def stream_monthly_gross_revenue(spark: SparkSession, static_location: str, land
     ordinary rows and always count.  Read the result with ``latest_result(spark, table_location)``.
     """
     lines = staging.stg_line_items(
-        line_stream(spark, landing_location, file_pattern, max_files_per_trigger))
+        line_stream(spark, landing_location, file_pattern, max_files_per_trigger)).select(*FACT_LINE_COLUMNS)
     add = partial(_add_revenue, spark, static_location, orders_location, table_location)
     query = (lines.writeStream.outputMode("append").foreachBatch(lambda batch, number: add(batch, number))
              .option("checkpointLocation", checkpoint_path)

@@ -44,5 +44,6 @@ def test_many_batches_stay_a_short_list(spark, tmp_path):
     batches = []
     for i in range(50):
         batches = sinks.add_batch(spark.range(i, i + 1).coalesce(1), str(tmp_path), batches)
+        assert [r.id for r in spark.read.parquet(batches[-1]).collect()] == [i]
     assert len(batches) < 16
     assert sorted(r.id for r in spark.read.parquet(*batches).collect()) == list(range(50))

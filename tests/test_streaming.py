@@ -1,7 +1,9 @@
 """Streaming jobs: line files arriving in two waves while the other tables are still
 loading, restarts, and the final tables."""
 
+import datetime as dt
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from salesmart.operators import reports
 from salesmart.plans.models import Models
 from salesmart.sources.scan import read_sources
 from salesmart.streaming import lines as line_streams
+from tests import builders as b
 from tests.compare import assert_same_bag
 
 
@@ -60,3 +63,21 @@ def test_ingest_and_monthly_revenue_over_two_waves(spark, sf001):
     expected = reports.monthly_gross_revenue(models.fct_order_items)
     assert_same_bag(line_streams.latest_result(spark, f"{work}/monthly"),
                     [tuple(r) for r in expected.collect()])
+
+
+def test_monthly_revenue_stores_only_what_it_reads(spark, tmp_path):
+    tables = {
+        "catalog_parts": [b.part(1), b.part(2)], "supplier_firms": [b.supplier(1)],
+        "supply_offers": [b.offer(1, 1), b.offer(2, 1), b.offer(2, 1, cost=2)],  # the second pair is on offer twice
+        "order_headers": [b.order(1, 1, "2024-01-05"), b.order(2, None, "2024-02-05")],
+        "order_lines": [b.line(1, price=10), b.line(1, price=10), b.line(2, part_key=2, price=5), b.line(None, price=100),
+                        b.line(1, part_key=None, price=100), b.line(2, price=None), b.line(3, price=100)],
+    }
+    for name, rows in tables.items():
+        b.frame(spark, name, rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    result = f"{tmp_path}/result"
+    line_streams.stream_monthly_gross_revenue(spark, str(tmp_path), str(tmp_path), result, f"{tmp_path}/checkpoint", file_pattern="order_lines*.parquet")
+    assert_same_bag(line_streams.latest_result(spark, result), [(dt.date(2024, 1, 1), Decimal(20)), (dt.date(2024, 2, 1), Decimal(10))])
+    stored = spark.read.option("recursiveFileLookup", "true").parquet(f"{result}/lines")
+    assert stored.count() == len(tables["order_lines"])
+    assert set(stored.columns) == set(line_streams.FACT_LINE_COLUMNS)
